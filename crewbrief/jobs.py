@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 
 from crewbrief.functions.text import login_base as login_base_expr
 from crewbrief.functions.text import transliterate as transliterate_expr
-from crewbrief.operators import dedupe, merge, reports
+from crewbrief.operators import assign, dedupe, grade, merge, reports
+from crewbrief.operators import history as history_ops
 from crewbrief.operators.keys import allocate_logins as allocate_logins_op
 from crewbrief.operators.personnel import upsert_personnel_with_actions
+from crewbrief.plans import assignment as assignment_plan
+from crewbrief.plans import grading as grading_plan
 from crewbrief.plans import master_sync as sync_plan
 from crewbrief.plans.replay import replay_personnel_days
 from crewbrief.session import workspace
-from crewbrief.sources import snapshots
-from crewbrief.sources.tables import read_table, write_version
+from crewbrief.sources import lms, orders, outbox, settings, snapshots
+from crewbrief.sources.tables import INPUT_TABLES, read_table, write_version
 from crewbrief.specs import CREWS, ENTERPRISES, LINKS, PERSONNEL, RAILWAYS
 
 RUN_TS = datetime(2024, 1, 30, 20, 30, 0)
@@ -196,3 +199,315 @@ def scoped_children(spark: SparkSession, root: str) -> DataFrame:
     scoped = reports.org_scope(read_table(spark, root, "enterprise_mirror"))
     return staff.join(scoped.select("pred_id"), "pred_id", "left_semi").select(
         "pred_id", "sotr_id", "podr_id", "login")
+
+
+def _publish(spark: SparkSession, job: str, table: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as table ``table`` of a fresh run of ``job`` and return it re-read."""
+    return write_version(df, f"{workspace(spark, job)}/{table}")
+
+
+# ------------------------------------------------------------ payload decoders
+
+def _orders_decoded(spark: SparkSession, root: str) -> DataFrame:
+    return orders.work_orders_decode(read_table(spark, root, "order_replies"))
+
+
+def work_orders_decode(spark: SparkSession, root: str) -> DataFrame:
+    """One row per landed work order; faulted and malformed replies are quarantined."""
+    decoded = _orders_decoded(spark, root)
+    out = workspace(spark, "work_orders_decode")
+    written = write_version(decoded, f"{out}/orders")
+    write_version(written.filter(F.col("reject_reason").isNotNull()), f"{out}/quarantine")
+    return written
+
+
+def lms_person_decode(spark: SparkSession, root: str) -> DataFrame:
+    """LMS person lookups: email and LMS person id per payroll number reply."""
+    return lms.lms_person_decode(read_table(spark, root, "lms_replies"))
+
+
+def lms_result_decode(spark: SparkSession, root: str) -> DataFrame:
+    """LMS result replies: status, scores, duration and times per enrolment."""
+    return lms.lms_result_decode(read_table(spark, root, "lms_replies"))
+
+
+def lms_ack_decode(spark: SparkSession, root: str) -> DataFrame:
+    """New LMS session and enrolment ids from acknowledgements."""
+    return lms.lms_ack_decode(read_table(spark, root, "lms_replies"))
+
+
+def xml_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Settings values by path from every settings version; malformed documents rejected."""
+    return settings.xml_extract(read_table(spark, root, "settings_docs"))
+
+
+def group_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Railway codes and time zone of every enabled work-order group, per settings version."""
+    return settings.group_routes(read_table(spark, root, "settings_docs"))
+
+
+def section_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which settings sections changed since the previous version, and enabled flips."""
+    return settings.section_changes(read_table(spark, root, "settings_docs"))
+
+
+# --------------------------------------------------------------------- grading
+
+def _grading_inputs(spark: SparkSession, root: str):
+    return (read_table(spark, root, "briefings"), read_table(spark, root, "job_plans"),
+            lms.lms_result_decode(read_table(spark, root, "lms_replies")))
+
+
+def pending_briefings(spark: SparkSession, root: str) -> DataFrame:
+    """Enrolled briefings without an evaluation, with their plan's content designer."""
+    briefings, plans, _ = _grading_inputs(spark, root)
+    return grade.pending_briefings(briefings, plans)
+
+
+def _attached(spark: SparkSession, root: str, run_ts: datetime) -> DataFrame:
+    briefings, plans, results = _grading_inputs(spark, root)
+    return grade.attach_results(grade.pending_briefings(briefings, plans), results, run_ts)
+
+
+def attach_results(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Each open briefing with its current LMS result, if any."""
+    return _attached(spark, root, run_ts).select("jp_instructions_id", "found", *grade.RESULT_COLUMNS)
+
+
+def expiry_flag(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Whether each open briefing's time ran out."""
+    return _attached(spark, root, run_ts).select("jp_instructions_id", grade.expired(run_ts).alias("expired"))
+
+
+def grade_results(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """New status and persist flag of each open briefing."""
+    return grade.grade(_attached(spark, root, run_ts), run_ts).select(
+        "jp_instructions_id", "old_status", "new_status", "persist")
+
+
+def status_transitions(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Open briefings whose status changes, with report and store flags."""
+    return grading_plan.transitions(*_grading_inputs(spark, root), run_ts).select(
+        "jp_instructions_id", "new_status", "report", "store")
+
+
+def apply_results(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Next briefings version with stored grading outcomes written in."""
+    briefings, plans, results = _grading_inputs(spark, root)
+    changes = grading_plan.transitions(briefings, plans, results, run_ts)
+    return _publish(spark, "apply_results", "briefings", grade.apply_results(briefings, changes))
+
+
+def append_status_history(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """History rows appended for stored grading changes (the new rows only)."""
+    changes = grading_plan.transitions(*_grading_inputs(spark, root), run_ts).filter("store")
+    history = read_table(spark, root, "status_history")
+    rows = history_ops.append_status_history(history, changes, run_ts)
+    out = workspace(spark, "append_status_history")
+    written = write_version(rows, f"{out}/new_rows")
+    write_version(history_ops.append_rows(history, written), f"{out}/status_history")
+    return written.select("jp_instructions_id", "index", "status", "lms_status", "date_set", "date_sent")
+
+
+def grade_briefings(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Grade every open briefing, store outcomes and queue status messages."""
+    briefings, plans, results = _grading_inputs(spark, root)
+    result = grading_plan.grade_briefings(briefings, plans, results, read_table(spark, root, "status_history"),
+                                          run_ts, out=workspace(spark, "grade_briefings"))
+    return result.transitions
+
+
+def grading_replay(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """The sequence of grading outcomes the ten-minute polls produce for open briefings."""
+    return grading_plan.grading_replay(*_grading_inputs(spark, root), run_ts)
+
+
+def delivery_stamp(spark: SparkSession, root: str) -> DataFrame:
+    """Undelivered history rows stamped with the arrival of their delivery receipt."""
+    receipts = orders.delivery_receipts(read_table(spark, root, "order_replies"))
+    return history_ops.delivery_stamp(read_table(spark, root, "status_history"), receipts)
+
+
+def current_briefing_status(spark: SparkSession, root: str) -> DataFrame:
+    """Each briefing's current work status from its history."""
+    return history_ops.current_status(read_table(spark, root, "status_history"))
+
+
+def status_message_encode(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Status message outbox for undelivered history rows."""
+    rows = history_ops.one_per_index(history_ops.undelivered(read_table(spark, root, "status_history")))
+    return _publish(spark, "status_message_encode", "status_outbox", outbox.status_message_encode(rows, run_ts))
+
+
+def lms_request_sign(spark: SparkSession, root: str, base: str = assignment_plan.LMS_BASE,
+                     app_id: str = assignment_plan.LMS_APP_ID,
+                     secret: str = assignment_plan.LMS_SECRET) -> DataFrame:
+    """Signed result-fetch request outbox for every open briefing."""
+    briefings, plans, _ = _grading_inputs(spark, root)
+    pending = grade.pending_briefings(briefings, plans)
+    return _publish(spark, "lms_request_sign", "lms_outbox",
+                    outbox.result_fetch_requests(pending, base, app_id, secret))
+
+
+# ------------------------------------------------------------------ assignment
+
+def _resolution_inputs(spark: SparkSession, root: str, run_ts: datetime):
+    current = assign.current_orders(_orders_decoded(spark, root), run_ts)
+    return (current, read_table(spark, root, "worker_registry"), read_table(spark, root, "job_plans"),
+            read_table(spark, root, "briefing_sessions"))
+
+
+def _resolved(spark: SparkSession, root: str, run_ts: datetime) -> DataFrame:
+    return assign.resolve_orders(*_resolution_inputs(spark, root, run_ts))
+
+
+def _matches(spark: SparkSession, root: str) -> DataFrame:
+    persons = lms.lms_person_decode(read_table(spark, root, "lms_replies"))
+    return assign.lms_person_match(read_table(spark, root, "worker_registry"), persons)
+
+
+def resolve_orders(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Today's and tomorrow's orders with worker, plan, content and session ids."""
+    return _resolved(spark, root, run_ts).drop("plan_name")
+
+
+def orphan_orders(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Today's and tomorrow's orders whose worker or plan is unknown."""
+    current, registry, plans, _ = _resolution_inputs(spark, root, run_ts)
+    return assign.orphan_orders(current, registry, plans)
+
+
+def session_plan(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Session request outbox: one LMS session per plan with content and work date."""
+    planned = assign.session_plan(_resolved(spark, root, run_ts), run_ts)
+    return _publish(spark, "session_plan", "session_outbox", planned)
+
+
+def insert_assignments(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """New briefings for resolved orders not stored yet (appended to the briefings)."""
+    briefings = read_table(spark, root, "briefings")
+    acks = lms.lms_ack_decode(read_table(spark, root, "lms_replies"))
+    new = assign.insert_assignments(_resolved(spark, root, run_ts), briefings, _matches(spark, root), acks)
+    return _publish(spark, "insert_assignments", "new_briefings", new)
+
+
+def enrolment_requests(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Enrolment outbox: orders with a session and a worker known to the LMS."""
+    requests = assign.enrolment_requests(_resolved(spark, root, run_ts), read_table(spark, root, "briefings"),
+                                         _matches(spark, root))
+    return _publish(spark, "enrolment_requests", "enrolment_outbox", requests)
+
+
+def allocate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Dense new job plan ids for plan numbers first seen in work orders."""
+    return assign.new_plan_numbers(read_table(spark, root, "job_plans"), _orders_decoded(spark, root))
+
+
+def register_job_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Job plans created for new plan numbers (appended to the plan table)."""
+    new = assign.register_job_plans(read_table(spark, root, "job_plans"), _orders_decoded(spark, root))
+    return _publish(spark, "register_job_plans", "new_job_plans", new)
+
+
+def register_workers(spark: SparkSession, root: str) -> DataFrame:
+    """Registry rows created for workers first seen in work orders."""
+    new = assign.register_workers(read_table(spark, root, "worker_registry"), _orders_decoded(spark, root))
+    return _publish(spark, "register_workers", "new_workers", new)
+
+
+def register_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions stored for newly acknowledged (plan, work date) pairs."""
+    acks = lms.lms_ack_decode(read_table(spark, root, "lms_replies"))
+    new = assign.register_sessions(read_table(spark, root, "briefing_sessions"), acks)
+    return _publish(spark, "register_sessions", "new_sessions", new)
+
+
+def lms_person_match(spark: SparkSession, root: str) -> DataFrame:
+    """Registered workers mapped to LMS ids and emails, or the reason they are not."""
+    return _matches(spark, root)
+
+
+def lms_lookup_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Person lookup outbox: payroll numbers still without a usable LMS match."""
+    return _publish(spark, "lms_lookup_requests", "person_lookup_outbox",
+                    assign.lms_lookup_requests(_matches(spark, root)))
+
+
+def contact_backfill(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Payroll numbers and LMS emails copied onto matched live personnel rows."""
+    staff = read_table(spark, root, "staff_mirror")
+    rows = assign.contact_backfill(staff, read_table(spark, root, "worker_registry"), _matches(spark, root), run_ts)
+    out = workspace(spark, "contact_backfill")
+    written = write_version(rows, f"{out}/backfill")
+    write_version(assign.apply_contact_backfill(staff, written), f"{out}/staff_mirror")
+    return written
+
+
+# Railway codes whose crews are polled when no settings document says otherwise.
+DEFAULT_RAILWAYS = tuple(range(1, 9))
+
+
+def active_crews(spark: SparkSession, root: str, railways: tuple[int, ...] = DEFAULT_RAILWAYS) -> DataFrame:
+    """Live crews of line enterprises on the given railways."""
+    codes = spark.createDataFrame([(int(c),) for c in railways], "dor_kod bigint")
+    return assign.active_crews(read_table(spark, root, "crew_mirror"),
+                               read_table(spark, root, "enterprise_mirror"), codes)
+
+
+def work_requests(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Work-order request outbox: active crews on the railways of the enabled
+    settings groups, for today and (from 20:00) tomorrow."""
+    railways = assignment_plan.latest_routes(read_table(spark, root, "settings_docs"))
+    crews = assign.active_crews(read_table(spark, root, "crew_mirror"),
+                                read_table(spark, root, "enterprise_mirror"), railways)
+    requests = assign.request_dates(crews, run_ts)
+    encoded = requests.select("pred_id", "podr_id", "dor_kod", "req_date",
+                              *outbox.work_request_fields(F.col("pred_id"), F.col("podr_id"), F.col("req_date")))
+    return _publish(spark, "work_requests", "work_request_outbox", encoded)
+
+
+def work_request_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Wire form of the requests that the landed work-order replies answer."""
+    replies = read_table(spark, root, "order_replies").filter(F.col("kind") == "orders")
+    return outbox.work_request_encode(replies)
+
+
+def initial_status(spark: SparkSession, root: str) -> DataFrame:
+    """First work status of each stored briefing."""
+    return assign.initial_status(read_table(spark, root, "briefings"))
+
+
+def poll_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per railway and request date: crews asked, replies, orders and failures."""
+    replies = read_table(spark, root, "order_replies")
+    return assign.poll_summary(replies, orders.work_orders_decode(replies),
+                               read_table(spark, root, "enterprise_mirror"))
+
+
+def order_poll_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How often each work order came back in repeated polls."""
+    return assign.order_poll_overlap(_orders_decoded(spark, root))
+
+
+def assign_briefings(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """One assignment run; returns the row count of every table it wrote."""
+    tables = {name: read_table(spark, root, name) for name in INPUT_TABLES}
+    result = assignment_plan.assign_briefings(spark, tables, run_ts, out=workspace(spark, "assign_briefings"))
+    return result.summary(spark)
+
+
+# --------------------------------------------------------------------- reports
+
+def table_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and empty flag per input table, and whether assignment may run."""
+    return reports.table_readiness({name: read_table(spark, root, name) for name in INPUT_TABLES})
+
+
+def briefing_outcomes_by_plan_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per plan and work date: briefings assigned, enrolled, passed, failed, open."""
+    return reports.briefing_outcomes(read_table(spark, root, "briefings"))
+
+
+def crew_compliance_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per enterprise, crew and work date: briefings, passes and pass rate."""
+    return reports.crew_compliance(read_table(spark, root, "briefings"), read_table(spark, root, "worker_registry"))

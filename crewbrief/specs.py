@@ -132,7 +132,8 @@ LOG_CODE_LMS = 4
 
 # Pass marks by LMS content designer: designer 1 passes at 90 percent or more,
 # designer 2 only at exactly 100. Other designers pass whatever the score.
-PASS_MARKS = ((1, 90, 100), (2, 100, 100))
+DESIGNER_AT_LEAST, PASS_AT_LEAST = 1, 90
+DESIGNER_EXACT, PASS_EXACT = 2, 100
 
 # A started briefing expires after this many seconds.
 BRIEFING_TIME_LIMIT_S = 1200
