@@ -26,6 +26,10 @@ from crewbrief.plans import grading as grading_plan
 from crewbrief.plans import master_sync as sync_plan
 from crewbrief.plans.replay import replay_personnel_days
 from crewbrief.session import workspace
+from crewbrief.streaming import assignments as stream_assign
+from crewbrief.streaming import deadlines
+from crewbrief.streaming import master_sync as stream_sync
+from crewbrief.streaming.sources import landed_stream
 from crewbrief.sources import lms, orders, outbox, settings, snapshots
 from crewbrief.sources.tables import INPUT_TABLES, read_table, write_version
 from crewbrief.specs import CREWS, ENTERPRISES, LINKS, PERSONNEL, RAILWAYS
@@ -511,3 +515,41 @@ def briefing_outcomes_by_plan_day(spark: SparkSession, root: str) -> DataFrame:
 def crew_compliance_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per enterprise, crew and work date: briefings, passes and pass rate."""
     return reports.crew_compliance(read_table(spark, root, "briefings"), read_table(spark, root, "worker_registry"))
+
+
+# ------------------------------------------------------------------- streaming
+
+def stream_master_sync(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Stream landed snapshot pages into the mirrors; per day and entity the sync counts.
+
+    Runs the stream over what has landed (available-now trigger) and returns
+    the summary of the latest ledger. Restarting with the same folder resumes
+    from the checkpoint without applying any day twice.
+    """
+    out = workspace(spark, "stream_master_sync")
+    query = stream_sync.run(spark, landed_stream(spark, root, "snapshot_pages"), _mirrors(spark, root), out, run_ts)
+    query.awaitTermination()
+    return stream_sync.summary(spark, out)
+
+
+def stream_assignments(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Stream landed work-order replies through assignment; every briefing inserted, once."""
+    out = workspace(spark, "stream_assignments")
+    initial = {name: read_table(spark, root, name) for name in INPUT_TABLES}
+    query = stream_assign.run(spark, landed_stream(spark, root, "order_replies"), initial, out, run_ts)
+    query.awaitTermination()
+    return stream_assign.assigned(spark, out)
+
+
+def stream_deadlines(spark: SparkSession, root: str) -> DataFrame:
+    """Stream briefings and LMS results; each open briefing closed on its result or deadline."""
+    out = workspace(spark, "stream_deadlines")
+    plans = read_table(spark, root, "job_plans")
+    briefings = landed_stream(spark, root, "briefings")
+    pending = grade.pending_briefings(briefings, plans)
+    enrolments = grade.pending_briefings(read_table(spark, root, "briefings"), plans)
+    results = lms.lms_result_decode(landed_stream(spark, root, "lms_replies"))
+    events = deadlines.open_events(pending).unionByName(deadlines.result_events(results, enrolments))
+    query = deadlines.run(deadlines.closures(events), out)
+    query.awaitTermination()
+    return spark.read.schema(deadlines.OUTPUT_SCHEMA).parquet(f"{out}/closures")

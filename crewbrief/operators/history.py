@@ -46,11 +46,11 @@ def undelivered(history: DataFrame) -> DataFrame:
 
 
 def one_per_index(rows: DataFrame) -> DataFrame:
-    """One row per (briefing, index): the latest set, then the greatest status."""
-    best = rows.groupBy(KEY, "index").agg(
-        F.max_by(F.struct(*[c for c in rows.columns if c not in (KEY, "index")]),
-                 F.struct("date_set", "status")).alias("r"))
-    return best.select(KEY, "index", "r.*")
+    """One row per (briefing, index) where indexes clash: the latest set, then
+    the greatest status (then LMS status and send time, so the pick is stable)."""
+    ranked = F.struct("date_set", "status", "lms_status", "date_sent")
+    best = rows.groupBy(KEY, "index").agg(F.max(ranked).alias("r"))
+    return best.select(KEY, "index", "r.status", "r.date_set", "r.date_sent", "r.lms_status")
 
 
 def delivery_stamp(history: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -30,8 +30,11 @@ def build_session(master: str | None = None, app_name: str = "crewbrief",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job outputs.
 
+    ``spark.checkpoint.dir`` names it. When the session leaves it unset, the
+    folder ``_checkpoints`` below the session's warehouse directory (the
+    configured table storage) is used and registered as the checkpoint folder.
     Jobs cut long lineages with reliable checkpoints and write their table
     versions below this folder, so it must be visible to every executor.
     """
@@ -43,7 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = sc.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -44,7 +44,7 @@ def _wire_timestamp(text: Column) -> Column:
     """'yyyy-MM-ddTHH:mm:ss' or 'yyyy-MM-dd HH:mm:ss' as a local timestamp, else NULL."""
     t = F.regexp_replace(text, "T", " ")
     return F.when(
-        text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}$"),
+        text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}\z"),
         F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
     )
 
