@@ -20,7 +20,7 @@ from crewbrief.functions.text import transliterate as transliterate_expr
 from crewbrief.operators import assign, dedupe, grade, merge, reports
 from crewbrief.operators import history as history_ops
 from crewbrief.operators.keys import allocate_logins as allocate_logins_op
-from crewbrief.operators.personnel import upsert_personnel_with_actions
+from crewbrief.operators.personnel import new_person_logins, upsert_personnel_with_actions
 from crewbrief.plans import assignment as assignment_plan
 from crewbrief.plans import grading as grading_plan
 from crewbrief.plans import master_sync as sync_plan
@@ -31,7 +31,7 @@ from crewbrief.streaming import deadlines
 from crewbrief.streaming import master_sync as stream_sync
 from crewbrief.streaming.sources import landed_stream
 from crewbrief.sources import lms, orders, outbox, settings, snapshots
-from crewbrief.sources.tables import INPUT_TABLES, read_table, write_version
+from crewbrief.sources.tables import INPUT_TABLES, read_payloads, read_table, write_version
 from crewbrief.specs import CREWS, ENTERPRISES, LINKS, PERSONNEL, RAILWAYS
 
 RUN_TS = datetime(2024, 1, 30, 20, 30, 0)
@@ -39,6 +39,7 @@ DAY = date(2024, 1, 30)
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
+    # Decoding starts by removing repeated pages, a shuffle that also spreads them.
     return read_table(spark, root, "snapshot_pages")
 
 
@@ -99,11 +100,8 @@ def login_base(spark: SparkSession, root: str) -> DataFrame:
 
 def allocate_logins(spark: SparkSession, root: str, day: date = DAY) -> DataFrame:
     """Logins of the people the day's snapshot inserts."""
-    from crewbrief.operators.personnel import new_person_logins
     staff = read_table(spark, root, "staff_mirror")
-    latest = dedupe_by_arrival(spark, root, day)
-    merged = merge.merge_with_actions(staff, latest, PERSONNEL, RUN_TS)
-    return new_person_logins(staff, latest, merged)
+    return new_person_logins(staff, dedupe_by_arrival(spark, root, day))
 
 
 def upsert_personnel(spark: SparkSession, root: str, day: date = DAY,
@@ -213,7 +211,7 @@ def _publish(spark: SparkSession, job: str, table: str, df: DataFrame) -> DataFr
 # ------------------------------------------------------------ payload decoders
 
 def _orders_decoded(spark: SparkSession, root: str) -> DataFrame:
-    return orders.work_orders_decode(read_table(spark, root, "order_replies"))
+    return orders.work_orders_decode(read_payloads(spark, root, "order_replies"))
 
 
 def work_orders_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -227,17 +225,17 @@ def work_orders_decode(spark: SparkSession, root: str) -> DataFrame:
 
 def lms_person_decode(spark: SparkSession, root: str) -> DataFrame:
     """LMS person lookups: email and LMS person id per payroll number reply."""
-    return lms.lms_person_decode(read_table(spark, root, "lms_replies"))
+    return lms.lms_person_decode(read_payloads(spark, root, "lms_replies"))
 
 
 def lms_result_decode(spark: SparkSession, root: str) -> DataFrame:
     """LMS result replies: status, scores, duration and times per enrolment."""
-    return lms.lms_result_decode(read_table(spark, root, "lms_replies"))
+    return lms.lms_result_decode(read_payloads(spark, root, "lms_replies"))
 
 
 def lms_ack_decode(spark: SparkSession, root: str) -> DataFrame:
     """New LMS session and enrolment ids from acknowledgements."""
-    return lms.lms_ack_decode(read_table(spark, root, "lms_replies"))
+    return lms.lms_ack_decode(read_payloads(spark, root, "lms_replies"))
 
 
 def xml_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -259,7 +257,7 @@ def section_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def _grading_inputs(spark: SparkSession, root: str):
     return (read_table(spark, root, "briefings"), read_table(spark, root, "job_plans"),
-            lms.lms_result_decode(read_table(spark, root, "lms_replies")))
+            lms.lms_result_decode(read_payloads(spark, root, "lms_replies")))
 
 
 def pending_briefings(spark: SparkSession, root: str) -> DataFrame:
@@ -328,7 +326,7 @@ def grading_replay(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) ->
 
 def delivery_stamp(spark: SparkSession, root: str) -> DataFrame:
     """Undelivered history rows stamped with the arrival of their delivery receipt."""
-    receipts = orders.delivery_receipts(read_table(spark, root, "order_replies"))
+    receipts = orders.delivery_receipts(read_payloads(spark, root, "order_replies"))
     return history_ops.delivery_stamp(read_table(spark, root, "status_history"), receipts)
 
 
@@ -366,7 +364,7 @@ def _resolved(spark: SparkSession, root: str, run_ts: datetime) -> DataFrame:
 
 
 def _matches(spark: SparkSession, root: str) -> DataFrame:
-    persons = lms.lms_person_decode(read_table(spark, root, "lms_replies"))
+    persons = lms.lms_person_decode(read_payloads(spark, root, "lms_replies"))
     return assign.lms_person_match(read_table(spark, root, "worker_registry"), persons)
 
 
@@ -390,7 +388,7 @@ def session_plan(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> D
 def insert_assignments(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """New briefings for resolved orders not stored yet (appended to the briefings)."""
     briefings = read_table(spark, root, "briefings")
-    acks = lms.lms_ack_decode(read_table(spark, root, "lms_replies"))
+    acks = lms.lms_ack_decode(read_payloads(spark, root, "lms_replies"))
     new = assign.insert_assignments(_resolved(spark, root, run_ts), briefings, _matches(spark, root), acks)
     return _publish(spark, "insert_assignments", "new_briefings", new)
 
@@ -421,7 +419,7 @@ def register_workers(spark: SparkSession, root: str) -> DataFrame:
 
 def register_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions stored for newly acknowledged (plan, work date) pairs."""
-    acks = lms.lms_ack_decode(read_table(spark, root, "lms_replies"))
+    acks = lms.lms_ack_decode(read_payloads(spark, root, "lms_replies"))
     new = assign.register_sessions(read_table(spark, root, "briefing_sessions"), acks)
     return _publish(spark, "register_sessions", "new_sessions", new)
 
@@ -472,7 +470,7 @@ def work_requests(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) ->
 
 def work_request_encode(spark: SparkSession, root: str) -> DataFrame:
     """Wire form of the requests that the landed work-order replies answer."""
-    replies = read_table(spark, root, "order_replies").filter(F.col("kind") == "orders")
+    replies = read_payloads(spark, root, "order_replies").filter(F.col("kind") == "orders")
     return outbox.work_request_encode(replies)
 
 
@@ -483,7 +481,7 @@ def initial_status(spark: SparkSession, root: str) -> DataFrame:
 
 def poll_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per railway and request date: crews asked, replies, orders and failures."""
-    replies = read_table(spark, root, "order_replies")
+    replies = read_payloads(spark, root, "order_replies")
     return assign.poll_summary(replies, orders.work_orders_decode(replies),
                                read_table(spark, root, "enterprise_mirror"))
 

@@ -1,10 +1,12 @@
 """Order-dependent numbering that stays balanced when one group is huge.
 
 A window partitioned only by the group key sends a whole group to one task.
-These helpers instead range-partition the rows on (group, order), so a hot
-group is spread over many partitions, count inside each partition, and add the
-totals of the earlier partitions of the same group. The totals table has at
-most one row per (partition, group), so the final join is cheap.
+Here rows are also split into buckets of their order key (``bucket`` must
+never decrease along the order), so each window partition holds one bucket
+of one group. The window gives the count within the bucket; the totals of
+earlier buckets of the same group are added from a small table with one row
+per (group, bucket). The result is exact, and a group holding a third of all
+rows is spread over as many tasks as it has buckets.
 """
 
 from __future__ import annotations
@@ -12,42 +14,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewbrief.session import cut_lineage
+# Pages or replies per bucket when numbering by arrival (seq, pos).
+ARRIVAL_BUCKET_SEQS = 64
+# Distinct integer values per bucket when numbering by an integer key.
+VALUE_BUCKET_SIZE = 4096
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def arrival_bucket(seq: str = "seq") -> Column:
+    """Bucket of the arrival order (seq, pos): a run of consecutive landing sequences."""
+    return F.floor(F.col(seq) / ARRIVAL_BUCKET_SEQS)
 
 
-def running_count(df: DataFrame, group: list[str], order: list[str | Column],
-                  out: str, weight: Column | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` (default 1) over the rows of the same
-    group up to and including this row, in ``order``. ``order`` must be unique
-    within a group wherever the result matters.
+def value_bucket(value: str) -> Column:
+    """Bucket of an integer order key."""
+    return F.floor(F.col(value) / VALUE_BUCKET_SIZE)
 
-    The input is checkpointed first: the range partitioner samples it and
-    the totals and the rows both read it, so upstream work runs once.
+
+def running_count(df: DataFrame, group: list[str], order: list[str | Column], out: str,
+                  bucket: Column, weight: Column | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` (default 1, never negative) over the
+    rows of the same group up to and including this row, in ``order``.
+
+    ``order`` must be unique within a group wherever the result matters.
+    The bucket totals are read off the window output itself, which is already
+    partitioned by (group, bucket), so the input is computed once.
     """
-    weighted = cut_lineage(df.withColumn("_w", (weight if weight is not None else F.lit(1)).cast("long")))
-    parted = (
-        weighted.repartitionByRange(_partitions(df), *group, *order)
-        .withColumn("_part", F.spark_partition_id())
-    )
-    upto_here = (Window.partitionBy("_part", *group).orderBy(*order)
+    weighted = df.withColumn("_w", (weight if weight is not None else F.lit(1)).cast("long")) \
+        .withColumn("_b", bucket)
+    upto_here = (Window.partitionBy(*group, "_b").orderBy(*order)
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = parted.withColumn("_local", F.sum("_w").over(upto_here))
-    totals = local.groupBy("_part", *group).agg(F.sum("_w").alias("_total"))
-    before = (Window.partitionBy(*group).orderBy("_part")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select("_part", *group,
+    local = weighted.withColumn("_local", F.sum("_w").over(upto_here))
+    totals = local.groupBy(*group, "_b").agg(F.max("_local").alias("_total"))
+    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*group, "_b"]
+    offsets = totals.select(*[F.col(k).alias(f"_o{k}") for k in keys],
                             F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
-    return (
-        local.join(offsets, ["_part", *group])
-        .withColumn(out, F.col("_local") + F.col("_offset"))
-        .drop("_w", "_part", "_local", "_offset")
-    )
+    # A null-safe join adds no inferred null filters to either side, so both
+    # sides keep the same window input and Spark reuses its shuffle.
+    on = [F.col(k).eqNullSafe(F.col(f"_o{k}")) for k in keys]
+    return (local.join(offsets, on)
+            .withColumn(out, F.col("_local") + F.col("_offset"))
+            .drop("_w", "_b", "_local", "_offset", *[f"_o{k}" for k in keys]))
 
 
-def number_rows(df: DataFrame, group: list[str], order: list[str | Column], out: str) -> DataFrame:
+def number_rows(df: DataFrame, group: list[str], order: list[str | Column], out: str,
+                bucket: Column) -> DataFrame:
     """Add ``out``: 1, 2, 3, ... within each group in ``order`` (unique order)."""
-    return running_count(df, group, order, out)
+    return running_count(df, group, order, out, bucket)

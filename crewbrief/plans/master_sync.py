@@ -12,7 +12,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crewbrief.operators.dedupe import last_by_arrival
@@ -113,40 +113,53 @@ def master_sync(spark: SparkSession, pages: DataFrame, mirrors: dict[str, DataFr
 
     Without ``out`` the result frames are lazy. With ``out`` every next mirror
     version, the quarantined records, the audit rows and the summary are
-    written below ``out`` (one folder per table) and returned re-read.
-    A missing mirror starts empty.
+    written below ``out`` (one folder per table) and returned re-read; the
+    summary counts are observed while the mirrors are written, so no table
+    is scanned twice. A missing mirror starts empty.
     """
-    records = day_records(pages, day)
-    if out is not None:
-        records = write_version(records, f"{out}/_records")
-    summaries, next_mirrors = [], {}
+    if out is None:
+        return _lazy_sync(spark, pages, mirrors, day, run_ts)
+    records_obs = Observation("records")
+    records = day_records(pages, day).observe(
+        records_obs, *[F.count_if(F.col("form_id") == spec.form_id).alias(spec.name) for spec in ENTITIES])
+    records = write_version(records, f"{out}/_records")
+    totals = records_obs.get
+    rows, next_mirrors = [], {}
     for spec in ENTITIES:
         target = mirrors.get(spec.name)
         if target is None:
             target = empty_mirror(spark, spec)
+        total = int(totals[spec.name])
         try:
-            merged = apply_entity(target, records, spec, run_ts)
-            if out is not None:
-                merged = write_version(merged, f"{out}/_changes/{spec.name}")
-                next_mirrors[spec.name] = write_version(
-                    merged.drop("action"), f"{out}/{MIRROR_TABLE[spec.name]}")
-            else:
-                next_mirrors[spec.name] = merged.drop("action")
-            summaries.append(summarise(spec, merged, records))
+            obs = Observation(spec.name)
+            merged = apply_entity(target, records, spec, run_ts).observe(
+                obs, F.count_if(F.col("action") == INSERT).alias("inserted"),
+                F.count_if(F.col("action") == UPDATE).alias("updated"))
+            next_mirrors[spec.name] = write_version(merged.drop("action"), f"{out}/{MIRROR_TABLE[spec.name]}")
+            counts = obs.get
+            rows.append((spec.name, int(counts["inserted"]), int(counts["updated"]), total, total == 0))
         except Exception:
             # An entity that fails is reported and leaves its mirror as it was.
-            if out is None:
-                raise
             log.exception("master sync of %s failed", spec.name)
             next_mirrors[spec.name] = target
-            summaries.append(spark.createDataFrame([(spec.name, 0, 0, 0, True)], SUMMARY_SCHEMA))
+            rows.append((spec.name, 0, 0, total, True))
+    summary = write_version(spark.createDataFrame(rows, SUMMARY_SCHEMA), f"{out}/_summary")
+    rejects = write_version(rejected_records(records), f"{out}/_rejects")
+    audit = write_version(audit_rows(rejects, summary, run_ts), f"{out}/audit_log", mode="append")
+    return SyncResult(summary, next_mirrors, rejects, audit)
+
+
+def _lazy_sync(spark: SparkSession, pages: DataFrame, mirrors: dict[str, DataFrame],
+               day: date, run_ts: datetime) -> SyncResult:
+    records = day_records(pages, day)
+    summaries, next_mirrors = [], {}
+    for spec in ENTITIES:
+        target = mirrors.get(spec.name)
+        merged = apply_entity(target if target is not None else empty_mirror(spark, spec), records, spec, run_ts)
+        next_mirrors[spec.name] = merged.drop("action")
+        summaries.append(summarise(spec, merged, records))
     summary = summaries[0]
     for s in summaries[1:]:
         summary = summary.unionByName(s)
     rejects = rejected_records(records)
-    audit = audit_rows(rejects, summary, run_ts)
-    if out is not None:
-        summary = write_version(summary, f"{out}/_summary")
-        rejects = write_version(rejects, f"{out}/_rejects")
-        audit = write_version(audit, f"{out}/audit_log", mode="append")
-    return SyncResult(summary, next_mirrors, rejects, audit)
+    return SyncResult(summary, next_mirrors, rejects, audit_rows(rejects, summary, run_ts))

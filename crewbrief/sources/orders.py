@@ -46,20 +46,22 @@ def work_orders_decode(replies: DataFrame) -> DataFrame:
 
     Missing children read as ''; ``jpinstructionsid`` is an integer or NULL.
     Reject rows carry the reply columns and NULL order columns and ``pos``.
+
+    Each body is parsed once: a rejected reply explodes into a single NULL
+    element, so orders and rejects come out of one generator. (Filtering on
+    the parse result instead would let the optimizer evaluate the parser in
+    the filter below the exchange as well.)
     """
     parsed = parse_replies(replies.filter(F.col("kind") == "orders"))
     reply_cols = ["seq", "received_ts", "pred_id", "podr_id", "req_date"]
-    good = parsed.filter(F.col("reject_reason").isNull()).select(
-        *reply_cols, F.posexplode("x.Body.GetJpiResponse.JPI").alias("pos", "jpi"))
+    elements = F.when(F.col("reject_reason").isNull(), F.col("x.Body.GetJpiResponse.JPI")).otherwise(
+        F.array(F.lit(None).cast(_JPI)))
+    rows = parsed.select(*reply_cols, "reject_reason", F.posexplode(elements).alias("pos", "jpi"))
+    ok = F.col("reject_reason").isNull()
     order_cols = [strict_long(F.col("jpi.jpinstructionsid")).alias("jpinstructionsid")]
-    order_cols += [F.coalesce(F.col(f"jpi.{f}"), F.lit("")).alias(f) for f in JPI_FIELDS[1:]]
-    orders = good.select(*reply_cols, F.col("pos").cast("int").alias("pos"), *order_cols,
-                         F.lit(None).cast("string").alias("reject_reason"))
-    rejects = parsed.filter(F.col("reject_reason").isNotNull()).select(
-        *reply_cols, F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("bigint").alias("jpinstructionsid"),
-        *[F.lit(None).cast("string").alias(f) for f in JPI_FIELDS[1:]], "reject_reason")
-    return orders.unionByName(rejects).select(*ORDER_COLUMNS)
+    order_cols += [F.when(ok, F.coalesce(F.col(f"jpi.{f}"), F.lit(""))).alias(f) for f in JPI_FIELDS[1:]]
+    return rows.select(*reply_cols[:1], F.when(ok, F.col("pos")).cast("int").alias("pos"), *reply_cols[1:],
+                       *order_cols, "reject_reason").select(*ORDER_COLUMNS)
 
 
 def accepted_orders(decoded: DataFrame) -> DataFrame:
@@ -69,7 +71,13 @@ def accepted_orders(decoded: DataFrame) -> DataFrame:
 
 def delivery_receipts(replies: DataFrame) -> DataFrame:
     """Receipts of status messages: well-formed 'receipt' replies without a Fault,
-    whatever their code. Columns: jp_instructions_id, received_ts, seq, code."""
+    whatever their code. Columns: jp_instructions_id, received_ts, seq, code.
+
+    Kept rows come out of a generator so that the parser runs once per body.
+    """
     parsed = parse_replies(replies.filter(F.col("kind") == "receipt"))
-    return parsed.filter(F.col("reject_reason").isNull()).select(
-        "jp_instructions_id", "received_ts", "seq", F.col("x.Body.SetJpiStatusResponse.code").alias("code"))
+    receipt = F.struct("jp_instructions_id", "received_ts", "seq",
+                       F.col("x.Body.SetJpiStatusResponse.code").alias("code"))
+    kept = F.when(F.col("reject_reason").isNull(), F.array(receipt)).otherwise(F.array().cast(
+        "array<struct<jp_instructions_id: bigint, received_ts: timestamp_ntz, seq: bigint, code: string>>"))
+    return parsed.select(F.explode(kept).alias("r")).select("r.*")

@@ -80,6 +80,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cores when a batch input has fewer partitions.
+
+    Payload tables are parsed row by row (JSON, XML), which is CPU-bound; a
+    small file in one row group would otherwise be parsed by one task. Large
+    inputs already arrive in many partitions and are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def read_payloads(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a landed payload table, spread for parsing."""
+    return spread(read_table(spark, root, name))
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An empty frame with the declared schema of ``name``."""
     return spark.createDataFrame([], SCHEMAS[name])
