@@ -7,7 +7,7 @@ import pytest
 from crewbrief import jobs
 from crewbrief.functions import text_sql
 from crewbrief.operators import assign_sql, grade_sql, history_sql, reports_sql
-from crewbrief.sources import lms_sql
+from crewbrief.sources import lms_sql, snapshots_sql
 from tests.frames import assert_same, duckdb_rows
 
 CHECKED = {
@@ -39,6 +39,18 @@ CHECKED = {
     "status_message_encode": history_sql.STATUS_MESSAGE_ENCODE_SQL,
     "briefing_outcomes_by_plan_day": reports_sql.BRIEFING_OUTCOMES_BY_PLAN_DAY_SQL,
     "crew_compliance_by_day": reports_sql.CREW_COMPLIANCE_BY_DAY_SQL,
+    "snapshot_project": snapshots_sql.SNAPSHOT_PROJECT_SQL,
+    "dedupe_by_arrival": snapshots_sql.DEDUPE_BY_ARRIVAL_SQL,
+    "soft_delete_mark": snapshots_sql.SOFT_DELETE_MARK_SQL,
+    "snapshot_diff": snapshots_sql.SNAPSHOT_DIFF_SQL,
+    "upsert_soft_delete": snapshots_sql.UPSERT_SOFT_DELETE_SQL,
+    "upsert_crews": snapshots_sql.UPSERT_CREWS_SQL,
+    "upsert_plain": snapshots_sql.UPSERT_PLAIN_SQL,
+    "merge_links": snapshots_sql.MERGE_LINKS_SQL,
+    "snapshot_page_health": snapshots_sql.SNAPSHOT_PAGE_HEALTH_SQL,
+    "master_sync": snapshots_sql.MASTER_SYNC_SQL,
+    "allocate_logins": snapshots_sql.ALLOCATE_LOGINS_SQL,
+    "upsert_personnel": snapshots_sql.UPSERT_PERSONNEL_SQL,
 }
 
 
