@@ -9,6 +9,7 @@ does not stop the others.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -122,10 +123,11 @@ def master_sync(spark: SparkSession, pages: DataFrame, mirrors: dict[str, DataFr
     records_obs = Observation("records")
     records = day_records(pages, day).observe(
         records_obs, *[F.count_if(F.col("form_id") == spec.form_id).alias(spec.name) for spec in ENTITIES])
-    records = write_version(records, f"{out}/_records")
+    # Partitioned by form, so each entity's scan prunes to its own records.
+    records = write_version(records, f"{out}/_records", partition_by=["form_id"])
     totals = records_obs.get
-    rows, next_mirrors = [], {}
-    for spec in ENTITIES:
+
+    def sync_entity(spec: EntitySpec) -> tuple[tuple, DataFrame]:
         target = mirrors.get(spec.name)
         if target is None:
             target = empty_mirror(spark, spec)
@@ -135,14 +137,19 @@ def master_sync(spark: SparkSession, pages: DataFrame, mirrors: dict[str, DataFr
             merged = apply_entity(target, records, spec, run_ts).observe(
                 obs, F.count_if(F.col("action") == INSERT).alias("inserted"),
                 F.count_if(F.col("action") == UPDATE).alias("updated"))
-            next_mirrors[spec.name] = write_version(merged.drop("action"), f"{out}/{MIRROR_TABLE[spec.name]}")
+            mirror = write_version(merged.drop("action"), f"{out}/{MIRROR_TABLE[spec.name]}")
             counts = obs.get
-            rows.append((spec.name, int(counts["inserted"]), int(counts["updated"]), total, total == 0))
+            return (spec.name, int(counts["inserted"]), int(counts["updated"]), total, total == 0), mirror
         except Exception:
             # An entity that fails is reported and leaves its mirror as it was.
             log.exception("master sync of %s failed", spec.name)
-            next_mirrors[spec.name] = target
-            rows.append((spec.name, 0, 0, total, True))
+            return (spec.name, 0, 0, total, True), target
+
+    # Entities are independent: their jobs run side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
+        results = list(pool.map(sync_entity, ENTITIES))
+    rows = [row for row, _ in results]
+    next_mirrors = {spec.name: mirror for spec, (_, mirror) in zip(ENTITIES, results)}
     summary = write_version(spark.createDataFrame(rows, SUMMARY_SCHEMA), f"{out}/_summary")
     rejects = write_version(rejected_records(records), f"{out}/_rejects")
     audit = write_version(audit_rows(rejects, summary, run_ts), f"{out}/audit_log", mode="append")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewbrief.functions.text import strict_long
+from crewbrief.sources.tables import decoded
 
 
 def _variant_text(v: Column, path: str) -> Column:
@@ -27,11 +28,11 @@ def lms_person_decode(replies: DataFrame) -> DataFrame:
     found = F.coalesce(F.size(elements) > 0, F.lit(False))
     email = F.nullif(_variant_text(F.col("v"), "$[0].personemail"), F.lit(""))
     person_id = strict_long(_variant_text(F.col("v"), "$[0].personid"))
-    return persons.select(
+    return decoded(persons.select(
         "seq", "received_ts", F.col("ref").alias("tpperson"), found.alias("found"),
         F.when(found, email).alias("email"),
         F.when(found, F.nullif(person_id, F.lit(0))).alias("lms_person_id"),
-    )
+    ))
 
 
 def _lenient_number(v: Column, path: str, spark_type: str) -> Column:
@@ -62,7 +63,7 @@ def lms_result_decode(replies: DataFrame) -> DataFrame:
     def when_found(c: Column) -> Column:
         return F.when(F.col("found"), c)
 
-    return results.withColumn("found", found).select(
+    return decoded(results.withColumn("found", found).select(
         "seq", "received_ts", strict_long(F.col("ref")).alias("member_id"), "found",
         when_found(_lenient_number(v, "$.mmid", "bigint")).alias("mmid"),
         when_found(_lenient_number(v, "$.mrstatusid", "int")).alias("status"),
@@ -71,7 +72,7 @@ def lms_result_decode(replies: DataFrame) -> DataFrame:
         when_found(_lenient_number(v, "$.mrduration", "int")).alias("duration"),
         when_found(_wire_timestamp(_variant_text(v, "$.mrstarttime"))).alias("start"),
         when_found(_wire_timestamp(_variant_text(v, "$.mrendtime"))).alias("finish"),
-    )
+    ))
 
 
 def lms_ack_decode(replies: DataFrame) -> DataFrame:
@@ -93,10 +94,10 @@ def lms_ack_decode(replies: DataFrame) -> DataFrame:
     member_id = strict_long(F.col("body"))
     new_id = F.when(F.col("kind") == "session", session_id).otherwise(member_id)
     new_id = F.when(new_id > 0, new_id)
-    return acks.select(
+    return decoded(acks.select(
         "seq", "kind", "received_ts",
         strict_long(F.try_element_at(parts, F.lit(1))).alias("jp_id"),
         F.try_to_date(F.try_element_at(parts, F.lit(2)), "yyyy-MM-dd").alias("work_date"),
         F.when(F.col("kind") == "member", strict_long(F.try_element_at(parts, F.lit(3)))).alias("lms_person_id"),
         new_id.alias("new_id"),
-    ).withColumn("ok", F.col("new_id").isNotNull())
+    ).withColumn("ok", F.col("new_id").isNotNull()))

@@ -47,21 +47,26 @@ def work_orders_decode(replies: DataFrame) -> DataFrame:
     Missing children read as ''; ``jpinstructionsid`` is an integer or NULL.
     Reject rows carry the reply columns and NULL order columns and ``pos``.
 
-    Each body is parsed once: a rejected reply explodes into a single NULL
-    element, so orders and rejects come out of one generator. (Filtering on
-    the parse result instead would let the optimizer evaluate the parser in
-    the filter below the exchange as well.)
+    Each body is parsed once: a rejected reply explodes into a single element
+    carrying only the reason, so orders and rejects - and the reason itself -
+    come out of one generator, and later filters on them cannot make the
+    optimizer run the parser again below it.
     """
     parsed = parse_replies(replies.filter(F.col("kind") == "orders"))
     reply_cols = ["seq", "received_ts", "pred_id", "podr_id", "req_date"]
-    elements = F.when(F.col("reject_reason").isNull(), F.col("x.Body.GetJpiResponse.JPI")).otherwise(
-        F.array(F.lit(None).cast(_JPI)))
-    rows = parsed.select(*reply_cols, "reject_reason", F.posexplode(elements).alias("pos", "jpi"))
-    ok = F.col("reject_reason").isNull()
-    order_cols = [strict_long(F.col("jpi.jpinstructionsid")).alias("jpinstructionsid")]
-    order_cols += [F.when(ok, F.coalesce(F.col(f"jpi.{f}"), F.lit(""))).alias(f) for f in JPI_FIELDS[1:]]
+    element = "struct<jpi: " + _JPI + ", reject_reason: string>"
+    elements = F.when(
+        F.col("reject_reason").isNull(),
+        F.transform(F.col("x.Body.GetJpiResponse.JPI"),
+                    lambda j: F.struct(j.alias("jpi"), F.lit(None).cast("string").alias("reject_reason"))),
+    ).otherwise(F.array(F.struct(F.lit(None).cast(_JPI).alias("jpi"), F.col("reject_reason"))).cast(
+        f"array<{element}>"))
+    rows = parsed.select(*reply_cols, F.posexplode(elements).alias("pos", "e"))
+    ok = F.col("e.reject_reason").isNull()
+    order_cols = [strict_long(F.col("e.jpi.jpinstructionsid")).alias("jpinstructionsid")]
+    order_cols += [F.when(ok, F.coalesce(F.col(f"e.jpi.{f}"), F.lit(""))).alias(f) for f in JPI_FIELDS[1:]]
     return rows.select(*reply_cols[:1], F.when(ok, F.col("pos")).cast("int").alias("pos"), *reply_cols[1:],
-                       *order_cols, "reject_reason").select(*ORDER_COLUMNS)
+                       *order_cols, F.col("e.reject_reason").alias("reject_reason")).select(*ORDER_COLUMNS)
 
 
 def accepted_orders(decoded: DataFrame) -> DataFrame:

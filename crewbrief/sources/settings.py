@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewbrief.functions.text import strict_long
+from crewbrief.sources.tables import decoded
 
 SECTIONS = ("assh2", "ekasui", "sdo")
 _SCREEN_SCHEMA = ", ".join(f"{s} array<string>" for s in SECTIONS) + ", _corrupt_record string"
@@ -32,8 +33,8 @@ def screen(docs: DataFrame) -> DataFrame:
         ["doc_id", "version"])
     parsed = text.withColumn("x", F.from_xml("xml", _SCREEN_SCHEMA, XML_OPTIONS))
     well_formed = F.col("x").isNotNull() & F.col("x._corrupt_record").isNull()
-    return parsed.select("doc_id", "version", "xml", well_formed.alias("well_formed"),
-                         *[F.element_at(f"x.{s}", 1).alias(s) for s in SECTIONS])
+    return decoded(parsed.select("doc_id", "version", "xml", well_formed.alias("well_formed"),
+                                 *[F.element_at(f"x.{s}", 1).alias(s) for s in SECTIONS]))
 
 
 def _first_child_path(path: str) -> str:

@@ -8,6 +8,7 @@ Writes never replace a table in place: each run writes a new version folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS: dict[str, str] = {
     # Landed pages of the daily master-data snapshots (one JSON body per page).
@@ -93,6 +94,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def decoded(df: DataFrame) -> DataFrame:
+    """Pass every row through a one-row generator, so that later filters on
+    decoded columns stay above it.
+
+    Spark pushes a filter below a projection by substituting the projected
+    expression, which would run a JSON or XML parser once in the filter
+    (possibly below an exchange, in fewer tasks) and again in the projection.
+    Columns produced by a generator are not substituted that way.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def read_payloads(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a landed payload table, spread for parsing."""
     return spread(read_table(spark, root, name))
@@ -103,12 +116,16 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
 
-def write_version(df: DataFrame, location: str, mode: str = "overwrite") -> DataFrame:
+def write_version(df: DataFrame, location: str, mode: str = "overwrite",
+                  partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table version at ``location`` and return it re-read.
 
     ``overwrite`` of a version folder named by run or batch id is idempotent, so
     a retried run or replayed micro-batch writes the same version again.
     Reading the written files back also cuts the lineage of the frame.
     """
-    df.write.mode(mode).parquet(location)
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
