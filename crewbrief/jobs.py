@@ -551,3 +551,14 @@ def stream_deadlines(spark: SparkSession, root: str) -> DataFrame:
     query = deadlines.run(deadlines.closures(events), out)
     query.awaitTermination()
     return spark.read.schema(deadlines.OUTPUT_SCHEMA).parquet(f"{out}/closures")
+
+
+def undelivered_backlog(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Per day: status rows still waiting for delivery and how long the oldest has waited."""
+    return reports.undelivered_backlog(read_table(spark, root, "status_history"), run_ts)
+
+
+def stale_worker_crews(spark: SparkSession, root: str) -> DataFrame:
+    """Registered workers whose first-seen crew differs from their crew in the personnel mirror."""
+    return reports.stale_worker_crews(read_table(spark, root, "worker_registry"),
+                                      read_table(spark, root, "staff_mirror"))

@@ -81,3 +81,29 @@ def crew_compliance(briefings: DataFrame, registry: DataFrame) -> DataFrame:
     return (joined.groupBy("pred_id", "podr_id", "date")
             .agg(F.sum("n").cast("bigint").alias("briefings"), F.sum("p").cast("bigint").alias("passed"))
             .withColumn("pass_rate", F.col("passed").cast("double") / F.col("briefings")))
+
+
+def undelivered_backlog(history: DataFrame, run_ts) -> DataFrame:
+    """Per day a status was set: history rows still waiting for delivery, the
+    briefings they belong to, the oldest of them and its wait in hours at ``run_ts``."""
+    waiting = history.filter(F.col("date_sent").isNull()).dropDuplicates()
+    ts = F.lit(run_ts).cast("timestamp_ntz")
+    return (waiting.groupBy(F.to_date("date_set").alias("day"))
+            .agg(F.count("*").alias("waiting"), F.count_distinct("jp_instructions_id").alias("briefings"),
+                 F.min("date_set").alias("oldest_set"))
+            .withColumn("wait_hours", F.timestamp_diff("SECOND", F.col("oldest_set"), ts) / 3600.0))
+
+
+def stale_worker_crews(registry: DataFrame, staff: DataFrame) -> DataFrame:
+    """Registered workers whose crew at first sight is no longer their crew in
+    the personnel mirror (matched by person id; among several live personnel
+    rows the greatest (pred_id, sotr_id) counts)."""
+    current = (staff.filter(F.col("deleted").isNull() & F.col("personid").isNotNull())
+               .groupBy(F.col("personid").alias("person_id"))
+               .agg(F.max(F.struct("pred_id", "sotr_id", "podr_id")).alias("c")))
+    joined = registry.join(current, "person_id")
+    moved = ~(F.col("pred_id").eqNullSafe(F.col("c.pred_id")) & F.col("podr_id").eqNullSafe(F.col("c.podr_id")))
+    return joined.filter(moved).select(
+        "personal_id", "person_id", F.col("pred_id").alias("registry_pred_id"),
+        F.col("podr_id").alias("registry_podr_id"), F.col("c.pred_id").alias("current_pred_id"),
+        F.col("c.podr_id").alias("current_podr_id"))

@@ -46,3 +46,22 @@ SELECT w.pred_id, w.podr_id, b.date, count(*) AS briefings,
 FROM briefings b JOIN worker_registry w USING (personal_id)
 GROUP BY w.pred_id, w.podr_id, b.date
 """
+
+UNDELIVERED_BACKLOG_SQL = """
+SELECT CAST(date_set AS DATE) AS day, count(*) AS waiting, count(DISTINCT jp_instructions_id) AS briefings,
+       min(date_set) AS oldest_set,
+       (epoch_us(TIMESTAMP '2024-01-30 20:30:00') - epoch_us(min(date_set))) // 1000000 / 3600.0 AS wait_hours
+FROM (SELECT DISTINCT * FROM status_history WHERE date_sent IS NULL)
+GROUP BY CAST(date_set AS DATE)
+"""
+
+STALE_WORKER_CREWS_SQL = """
+WITH current AS (
+    SELECT personid AS person_id, arg_max(pred_id, (pred_id, sotr_id)) AS pred_id,
+           arg_max(podr_id, (pred_id, sotr_id)) AS podr_id
+    FROM staff_mirror WHERE deleted IS NULL AND personid IS NOT NULL GROUP BY personid)
+SELECT w.personal_id, w.person_id, w.pred_id AS registry_pred_id, w.podr_id AS registry_podr_id,
+       c.pred_id AS current_pred_id, c.podr_id AS current_podr_id
+FROM worker_registry w JOIN current c USING (person_id)
+WHERE w.pred_id IS DISTINCT FROM c.pred_id OR w.podr_id IS DISTINCT FROM c.podr_id
+"""

@@ -11,14 +11,14 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbrief.operators import assign as a
 from crewbrief.operators.history import append_rows
 from crewbrief.sources import lms, orders, settings
-from crewbrief.sources.outbox import (person_lookup_requests, session_create_requests,
-                                      status_message_encode, work_request_encode)
+from crewbrief.sources.outbox import (enrolment_post_requests, group_add_requests, person_lookup_requests,
+                                      session_create_requests, status_message_encode, work_request_encode)
 from crewbrief.sources.tables import write_version
 
 # Endpoint and credentials of the LMS request outboxes (placeholders).
@@ -34,6 +34,14 @@ def latest_routes(docs: DataFrame) -> DataFrame:
     return routes.join(newest, ["doc_id", "version"]).select("dor_kod", "time_zone").distinct()
 
 
+def measure_group(docs: DataFrame) -> str | None:
+    """LMS measure group of the newest well-formed settings version (one small value)."""
+    values = settings.xml_extract(docs, paths=("sdo/measure_group",)).filter(
+        F.col("reject_reason").isNull() & (F.col("value") != ""))
+    newest = values.orderBy(F.col("doc_id").desc(), F.col("version").desc()).select("value").first()
+    return newest[0].strip() if newest else None
+
+
 @dataclass
 class AssignmentResult:
     tables: dict[str, DataFrame] = field(default_factory=dict)
@@ -85,6 +93,10 @@ def assign_briefings(spark: SparkSession, t: dict[str, DataFrame], run_ts: datet
     new_sessions = publish("_new_sessions", a.register_sessions(t["briefing_sessions"], acks))
     sessions = t["briefing_sessions"].unionByName(new_sessions.select(*t["briefing_sessions"].columns))
     result.tables["briefing_sessions"] = publish("briefing_sessions", sessions)
+    group = measure_group(t["settings_docs"])
+    if group:
+        result.tables["group_outbox"] = publish(
+            "group_outbox", group_add_requests(new_sessions, group, LMS_BASE, LMS_APP_ID, LMS_SECRET))
 
     current = a.current_orders(decoded, run_ts)
     resolved = publish("_resolved", a.resolve_orders(current, registry, plans, sessions))
@@ -100,7 +112,8 @@ def assign_briefings(spark: SparkSession, t: dict[str, DataFrame], run_ts: datet
     backfill = a.contact_backfill(t["staff_mirror"], registry, matches, run_ts)
     result.tables["staff_mirror"] = publish("staff_mirror", a.apply_contact_backfill(t["staff_mirror"], backfill))
     result.tables["enrolment_outbox"] = publish(
-        "enrolment_outbox", a.enrolment_requests(resolved, t["briefings"], matches))
+        "enrolment_outbox", enrolment_post_requests(a.enrolment_requests(resolved, t["briefings"], matches),
+                                                    LMS_BASE, LMS_APP_ID, LMS_SECRET))
 
     inserted = publish("_new_briefings", a.insert_assignments(resolved, t["briefings"], matches, acks))
     new_briefings = inserted.select(

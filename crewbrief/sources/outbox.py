@@ -67,3 +67,18 @@ def session_create_requests(plans: DataFrame, base: str, app_id: str, secret: st
         F.lit("&metype=1&"))
     return plans.select("jp_id", "req_date", F.lit("POST").alias("method"),
                         signed_url(prefix, app_id, secret).alias("url"))
+
+
+def group_add_requests(sessions: DataFrame, measure_group: str, base: str, app_id: str, secret: str) -> DataFrame:
+    """Signed POST requests that add each newly created session to the LMS measure group."""
+    prefix = F.concat(F.lit(base), F.lit(f"/measureGroups/{measure_group}/childMeasures/"),
+                      F.col("sdo_measure_id").cast("string"), F.lit("?"))
+    return sessions.select("jp_id", "date", "sdo_measure_id", F.lit("POST").alias("method"),
+                           signed_url(prefix, app_id, secret).alias("url"))
+
+
+def enrolment_post_requests(requests: DataFrame, base: str, app_id: str, secret: str) -> DataFrame:
+    """Signed POST requests for enrolment outbox rows (their ``path`` ends in '?regtype=1')."""
+    prefix = F.concat(F.lit(base), F.col("path"), F.lit("&"))
+    return requests.select("jp_instructions_id", "sdo_measure_id", "lms_person_id", "path",
+                           F.lit("POST").alias("method"), signed_url(prefix, app_id, secret).alias("url"))

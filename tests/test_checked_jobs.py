@@ -39,6 +39,8 @@ CHECKED = {
     "status_message_encode": history_sql.STATUS_MESSAGE_ENCODE_SQL,
     "briefing_outcomes_by_plan_day": reports_sql.BRIEFING_OUTCOMES_BY_PLAN_DAY_SQL,
     "crew_compliance_by_day": reports_sql.CREW_COMPLIANCE_BY_DAY_SQL,
+    "undelivered_backlog": reports_sql.UNDELIVERED_BACKLOG_SQL,
+    "stale_worker_crews": reports_sql.STALE_WORKER_CREWS_SQL,
     "snapshot_project": snapshots_sql.SNAPSHOT_PROJECT_SQL,
     "dedupe_by_arrival": snapshots_sql.DEDUPE_BY_ARRIVAL_SQL,
     "soft_delete_mark": snapshots_sql.SOFT_DELETE_MARK_SQL,
