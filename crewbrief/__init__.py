@@ -10,7 +10,7 @@ The library is a set of DataFrame operators grouped by concern:
   resolution, grading, status history and reports.
 * ``plans``     - end-to-end runs (master sync, assignment, grading) that write
   the next version of each table.
-* ``streaming`` - Structured Streaming drivers for the three feeds.
+* ``streaming`` - Structured Streaming jobs for the three feeds.
 * ``jobs``      - one function per named job taking ``(spark, root)``, where
   ``root`` is the folder holding the input tables as ``<name>.parquet``.
 """

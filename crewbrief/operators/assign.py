@@ -1,10 +1,9 @@
 """Briefing assignment: from crews and landed work orders to registries,
 sessions, enrolments and stored briefings.
 
-Lookups that the original workflow made one order at a time (worker by person
-id, plan by number, session by plan and day, LMS id by payroll number) are
-equi-joins here against tables pre-aggregated to one row per lookup key, so a
-join can never multiply orders.
+Each lookup (worker by person id, plan by number, session by plan and day,
+LMS id by payroll number) is an equi-join against a table pre-aggregated to
+one row per lookup key, so a join can never multiply orders.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 Both number new rows in arrival order without a global single-task window:
 the numbering comes from :func:`crewbrief.operators.ranking.running_count`.
-Like the stored procedures they replace, they assume a single writer per run.
+Both assume a single writer per run: two concurrent runs would hand out the same ids.
 """
 
 from __future__ import annotations

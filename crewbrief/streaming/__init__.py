@@ -1,2 +1,2 @@
-"""Structured Streaming drivers for the three feeds: snapshot pages, work-order
+"""Structured Streaming jobs for the three feeds: snapshot pages, work-order
 replies and LMS results."""
