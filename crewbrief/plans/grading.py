@@ -80,35 +80,44 @@ POLL_SECONDS = 600
 
 def _poll_after(ts: Column) -> Column:
     """The first ten-minute poll at or after ``ts`` (polls are aligned to midnight)."""
-    seconds = F.unix_seconds(ts.cast("timestamp"))
-    return F.timestamp_seconds(F.ceil(seconds / POLL_SECONDS) * POLL_SECONDS).cast("timestamp_ntz")
+    micros = F.unix_micros(ts.cast("timestamp"))
+    return F.timestamp_seconds(F.ceil(micros / (POLL_SECONDS * 1_000_000)) * POLL_SECONDS).cast("timestamp_ntz")
 
 
 def grading_replay(briefings: DataFrame, plans: DataFrame, results: DataFrame, run_ts: datetime) -> DataFrame:
     """Outcomes of the ten-minute grading polls of the open briefings, up to ``run_ts``.
 
     Grading only changes when a result lands or a deadline passes, so each
-    briefing is graded at those polls only: the poll after each result
-    reply, after its start plus the time limit, and at midnight after its work
-    date. Each poll sees the latest result landed by then (an as-of join by
-    window over the briefing's events). Rows stop after the first stored
-    outcome, which closes the briefing. Columns: jp_instructions_id, poll_ts,
+    briefing is graded at those polls only: the poll after each result reply,
+    after the reported or stored start plus the time limit, and at midnight
+    after its work date. Each poll sees the latest result landed by then (an as-of join by
+    window over the briefing's events). A row is listed when the outcome
+    differs from the stored status and from the outcome of the previous
+    graded poll; rows stop after the first stored outcome, which closes the
+    briefing. Columns: jp_instructions_id, poll_ts,
     old_status, new_status, report, store, status, percent.
     """
     end = F.lit(run_ts).cast("timestamp_ntz")
     pending = g.pending_briefings(briefings, plans)
     landed = results.filter(F.col("received_ts") <= end).select(
         F.col("member_id").alias("sdo_mmember_id"), "received_ts", "seq", "found", *g.RESULT_COLUMNS)
-    per_reply = pending.join(landed, "sdo_mmember_id").select(
-        "jp_instructions_id", _poll_after(F.col("received_ts")).alias("poll_ts"),
+    limit = F.expr(f"INTERVAL {g.BRIEFING_TIME_LIMIT_S + 1} SECONDS")
+    with_reply = pending.join(landed, "sdo_mmember_id").select(
+        "jp_instructions_id", "received_ts", "start",
         F.struct("received_ts", "seq", "found", *g.RESULT_COLUMNS).alias("reply"))
+    per_reply = with_reply.select("jp_instructions_id", _poll_after(F.col("received_ts")).alias("poll_ts"), "reply")
+    # A reported start puts a deadline after it; the latest reply then decides.
+    reply_deadlines = with_reply.select(
+        "jp_instructions_id", _poll_after(F.greatest(F.col("start") + limit, F.col("received_ts"))).alias("poll_ts"),
+        F.lit(None).cast(per_reply.schema["reply"].dataType).alias("reply"))
     deadline = pending.select(
         "jp_instructions_id",
         F.explode(F.array(
-            _poll_after(F.col("sdo_time_begin_server") + F.expr(f"INTERVAL {g.BRIEFING_TIME_LIMIT_S + 1} SECONDS")),
+            _poll_after(F.col("sdo_time_begin_server") + limit),
             F.date_add("date", 1).cast("timestamp_ntz"))).alias("poll_ts"),
         F.lit(None).alias("reply"))
-    events = per_reply.unionByName(deadline.withColumn("reply", F.col("reply").cast(per_reply.schema["reply"].dataType)))
+    events = per_reply.unionByName(reply_deadlines).unionByName(
+        deadline.withColumn("reply", F.col("reply").cast(per_reply.schema["reply"].dataType)))
     events = events.filter(F.col("poll_ts").isNotNull() & (F.col("poll_ts") <= end))
     per_poll = events.groupBy("jp_instructions_id", "poll_ts").agg(F.max("reply").alias("reply"))
     upto = (Window.partitionBy("jp_instructions_id").orderBy("poll_ts")
@@ -119,12 +128,15 @@ def grading_replay(briefings: DataFrame, plans: DataFrame, results: DataFrame, r
     attached = joined.select(*pending.columns, "poll_ts", found.alias("found"),
                              *[F.when(found, F.col(f"reply.{c}")).alias(c) for c in g.RESULT_COLUMNS])
     graded = g.grade_at(attached, F.col("poll_ts"))
-    changed = graded.filter(~F.col("new_status").eqNullSafe(F.col("old_status")))
-    first_store = Window.partitionBy("jp_instructions_id").orderBy("poll_ts")
-    ordered = changed.withColumn(
-        "_stored_before", F.coalesce(F.max(F.col("persist").cast("int")).over(
-            first_store.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return ordered.filter(F.col("_stored_before") == 0).select(
+    by_poll = Window.partitionBy("jp_instructions_id").orderBy("poll_ts")
+    outcome = F.struct(F.col("new_status").eqNullSafe(F.col("old_status")).alias("same"), "new_status", "persist")
+    flagged = (graded.withColumn("_new_outcome", F.coalesce(F.lag(outcome).over(by_poll) != outcome, F.lit(True)))
+               .withColumn("_stored_before", F.coalesce(F.max(
+                   (F.col("persist") & ~F.col("new_status").eqNullSafe(F.col("old_status"))).cast("int"))
+                   .over(by_poll.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    changed = flagged.filter(~F.col("new_status").eqNullSafe(F.col("old_status")) & F.col("_new_outcome")
+                             & (F.col("_stored_before") == 0))
+    return changed.select(
         "jp_instructions_id", "poll_ts", "old_status", "new_status",
         F.coalesce(F.col("new_status").isin(0, 1), F.lit(False)).alias("report"),
         F.col("persist").alias("store"), "status", "percent")
