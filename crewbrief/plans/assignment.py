@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbrief.operators import assign as a
-from crewbrief.operators.history import append_rows
 from crewbrief.sources import lms, orders, settings
 from crewbrief.sources.outbox import (enrolment_post_requests, group_add_requests, person_lookup_requests,
                                       session_create_requests, status_message_encode, work_request_encode)
@@ -45,9 +44,10 @@ def measure_group(docs: DataFrame) -> str | None:
 @dataclass
 class AssignmentResult:
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    new_briefings: DataFrame | None = None
 
     def summary(self, spark: SparkSession) -> DataFrame:
-        """Row count per produced table (one aggregate per table, unioned)."""
+        """Row count per written table (one aggregate per table, unioned)."""
         parts = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
                  for name, df in self.tables.items()]
         out = parts[0]
@@ -67,9 +67,22 @@ def new_history_rows(history: DataFrame, new_briefings: DataFrame, run_ts: datet
         F.lit(None).cast("int").alias("lms_status"))
 
 
+# Append-only tables: a run writes only the rows it adds, under these names.
+APPENDED = {"worker_registry": "worker_registry_added", "job_plans": "job_plans_added",
+            "briefing_sessions": "briefing_sessions_added", "briefings": "briefings_added",
+            "status_history": "status_history_added"}
+
+
 def assign_briefings(spark: SparkSession, t: dict[str, DataFrame], run_ts: datetime,
                      out: str | None = None) -> AssignmentResult:
-    """One assignment run over the tables in ``t`` (keyed by table name)."""
+    """One assignment run over the tables in ``t`` (keyed by table name).
+
+    Registries, sessions, briefings and status history only ever gain rows, so
+    the run writes just the added rows (``<table>_added``); the next version of
+    such a table is the previous one plus these rows. Personnel rows change in
+    place (payroll number and email), so the personnel mirror is written whole.
+    The result lists every written table.
+    """
     def publish(name: str, df: DataFrame) -> DataFrame:
         return write_version(df, f"{out}/{name}") if out is not None else df
 
@@ -82,17 +95,15 @@ def assign_briefings(spark: SparkSession, t: dict[str, DataFrame], run_ts: datet
     asked = t["order_replies"].join(requests.select("pred_id", "podr_id", "req_date"),
                                     ["pred_id", "podr_id", "req_date"], "left_semi")
     decoded = publish("_orders", orders.work_orders_decode(asked))
-    new_workers = publish("_new_workers", a.register_workers(t["worker_registry"], decoded))
+    new_workers = publish(APPENDED["worker_registry"], a.register_workers(t["worker_registry"], decoded))
     registry = t["worker_registry"].unionByName(new_workers)
-    new_plans = publish("_new_plans", a.register_job_plans(t["job_plans"], decoded))
+    new_plans = publish(APPENDED["job_plans"], a.register_job_plans(t["job_plans"], decoded))
     plans = t["job_plans"].unionByName(new_plans)
-    result.tables["worker_registry"] = publish("worker_registry", registry)
-    result.tables["job_plans"] = publish("job_plans", plans)
 
     acks = lms.lms_ack_decode(t["lms_replies"])
-    new_sessions = publish("_new_sessions", a.register_sessions(t["briefing_sessions"], acks))
-    sessions = t["briefing_sessions"].unionByName(new_sessions.select(*t["briefing_sessions"].columns))
-    result.tables["briefing_sessions"] = publish("briefing_sessions", sessions)
+    new_sessions = publish(APPENDED["briefing_sessions"], a.register_sessions(t["briefing_sessions"], acks)
+                           .select(*t["briefing_sessions"].columns))
+    sessions = t["briefing_sessions"].unionByName(new_sessions)
     group = measure_group(t["settings_docs"])
     if group:
         result.tables["group_outbox"] = publish(
@@ -115,16 +126,19 @@ def assign_briefings(spark: SparkSession, t: dict[str, DataFrame], run_ts: datet
         "enrolment_outbox", enrolment_post_requests(a.enrolment_requests(resolved, t["briefings"], matches),
                                                     LMS_BASE, LMS_APP_ID, LMS_SECRET))
 
-    inserted = publish("_new_briefings", a.insert_assignments(resolved, t["briefings"], matches, acks))
-    new_briefings = inserted.select(
+    inserted = a.insert_assignments(resolved, t["briefings"], matches, acks)
+    new_briefings = publish(APPENDED["briefings"], inserted.select(
         "jp_instructions_id", "jp_id", "personal_id", "sdo_mmember_id", "date", "sdo_status_id",
         *[F.lit(None).cast(typ).alias(c) for c, typ in
           [("sdo_evaluation", "int"), ("sdo_points", "int"), ("sdo_duration", "int"),
            ("sdo_time_begin", "timestamp_ntz"), ("sdo_time_begin_server", "timestamp_ntz"),
-           ("sdo_time_end", "timestamp_ntz")]])
-    result.tables["briefings"] = publish("briefings", t["briefings"].unionByName(new_briefings))
-    history_rows = publish("_new_history", new_history_rows(t["status_history"], new_briefings, run_ts))
-    result.tables["status_history"] = publish("status_history", append_rows(t["status_history"], history_rows))
+           ("sdo_time_end", "timestamp_ntz")]]))
+    history_rows = publish(APPENDED["status_history"],
+                           new_history_rows(t["status_history"], new_briefings, run_ts)
+                           .select(*t["status_history"].columns))
     result.tables["status_outbox"] = publish("status_outbox", status_message_encode(history_rows, run_ts))
-    result.tables["new_briefings"] = inserted
+    result.tables.update({APPENDED["worker_registry"]: new_workers, APPENDED["job_plans"]: new_plans,
+                          APPENDED["briefing_sessions"]: new_sessions, APPENDED["briefings"]: new_briefings,
+                          APPENDED["status_history"]: history_rows})
+    result.new_briefings = new_briefings.select(*[c for c in inserted.columns])
     return result

@@ -1,8 +1,9 @@
 """Streaming assignment: run briefing assignment on work-order replies as they land.
 
 Each micro-batch runs the assignment plan on its replies against the tables
-as the previous batch left them (registry, plans, sessions, briefings,
-history, personnel). Orders already stored are skipped by an anti join on
+as the earlier batches left them: the initial registry, plans, sessions,
+briefings and history plus the rows every completed batch added, and the
+personnel mirror the last batch wrote. Orders already stored are skipped by an anti join on
 the stored briefings, so an order repeated by overlapping polls - in the same
 batch or any later one - is assigned once. A batch writes its tables under
 ``out/batch=<id>`` (overwritten on replay) and the next batch finds the latest
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from crewbrief.plans import assignment as assignment_plan
 from crewbrief.sources.tables import SCHEMAS
 
-STATE_TABLES = ["worker_registry", "job_plans", "briefing_sessions", "briefings", "status_history",
-                "staff_mirror"]
+# Tables that only gain rows: the state is the initial table plus every
+# completed batch's added rows. The personnel mirror is rewritten per batch.
+APPEND_ONLY = list(assignment_plan.APPENDED)
 NEW_BRIEFINGS = ("jp_instructions_id bigint, jp_id bigint, personal_id bigint, date date, "
                  "sdo_status_id int, sdo_mmember_id bigint")
 
@@ -43,10 +45,13 @@ def apply_batch(spark: SparkSession, replies: DataFrame, batch_id: int, out: str
     """Assign the orders of one micro-batch against the latest stored state."""
     earlier = [b for b in _completed_batches(spark, out) if b < batch_id]
     tables = dict(initial)
+    for name in APPEND_ONLY:
+        for b in earlier:
+            added = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/batch={b}/{assignment_plan.APPENDED[name]}")
+            tables[name] = tables[name].unionByName(added)
     if earlier:
-        last = f"{out}/batch={earlier[-1]}"
-        for name in STATE_TABLES:
-            tables[name] = spark.read.schema(SCHEMAS[name]).parquet(f"{last}/{name}")
+        tables["staff_mirror"] = spark.read.schema(SCHEMAS["staff_mirror"]).parquet(
+            f"{out}/batch={earlier[-1]}/staff_mirror")
     tables["order_replies"] = replies
     clock = run_ts or replies.agg(F.max("received_ts")).first()[0]
     if clock is None:
@@ -70,7 +75,7 @@ def run(spark: SparkSession, reply_stream: DataFrame, initial: dict[str, DataFra
 
 def assigned(spark: SparkSession, out: str) -> DataFrame:
     """Every briefing the stream inserted, with the batch that inserted it."""
-    parts = [spark.read.schema(NEW_BRIEFINGS).parquet(f"{out}/batch={b}/_new_briefings")
+    parts = [spark.read.schema(NEW_BRIEFINGS).parquet(f"{out}/batch={b}/{assignment_plan.APPENDED['briefings']}")
              .withColumn("batch_id", F.lit(b).cast("bigint"))
              for b in _completed_batches(spark, out)]
     if not parts:

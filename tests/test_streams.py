@@ -77,5 +77,5 @@ def test_stream_assignments_once_across_overlapping_polls(spark, sf001, tmp_path
     assert streamed.count() == streamed.select("jp_instructions_id").distinct().count()
     from crewbrief.plans.assignment import assign_briefings
     batch = assign_briefings(spark, {**initial, "order_replies": replies}, RUN)
-    want = sorted(r["jp_instructions_id"] for r in batch.tables["new_briefings"].collect())
+    want = sorted(r["jp_instructions_id"] for r in batch.new_briefings.collect())
     assert sorted(r["jp_instructions_id"] for r in streamed.collect()) == want
