@@ -19,7 +19,6 @@ from crewbrief.functions.text import login_base as login_base_expr
 from crewbrief.functions.text import transliterate as transliterate_expr
 from crewbrief.operators import assign, dedupe, grade, merge, reports
 from crewbrief.operators import history as history_ops
-from crewbrief.operators.keys import allocate_logins as allocate_logins_op
 from crewbrief.operators.personnel import new_person_logins, upsert_personnel_with_actions
 from crewbrief.plans import assignment as assignment_plan
 from crewbrief.plans import grading as grading_plan

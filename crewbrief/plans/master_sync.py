@@ -22,7 +22,7 @@ from crewbrief.operators.personnel import upsert_personnel_with_actions
 from crewbrief.sources.snapshots import snapshot_decode, snapshot_project
 from crewbrief.sources.tables import SCHEMAS, write_version
 from crewbrief.specs import (ENTITIES, LINKS, LOG_CODE_MASTER_SYNC, LOG_MODULE, MIRROR_TABLE,
-                             PERSONNEL, RAILWAYS, EntitySpec)
+                             PERSONNEL, EntitySpec)
 
 log = logging.getLogger(__name__)
 
