@@ -25,3 +25,15 @@ SELECT jp_instructions_id, index, CAST(status AS VARCHAR) AS status,
        '' AS comments
 FROM ranked WHERE rn = 1
 """
+
+# Reads the delivery receipts (rows of crewbrief.sources.orders.delivery_receipts)
+# as view ``receipts_decoded`` next to the stored tables.
+DELIVERY_STAMP_FROM_RECEIPTS_SQL = """
+WITH pending AS (
+    SELECT DISTINCT jp_instructions_id, index, date_set
+    FROM (SELECT DISTINCT * FROM status_history WHERE date_sent IS NULL))
+SELECT p.jp_instructions_id, p.index, p.date_set,
+       min(r.received_ts) FILTER (WHERE r.received_ts >= p.date_set) AS date_sent
+FROM pending p LEFT JOIN receipts_decoded r USING (jp_instructions_id)
+GROUP BY p.jp_instructions_id, p.index, p.date_set
+"""

@@ -11,9 +11,12 @@ from decimal import Decimal
 import duckdb
 
 
-def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run ``sql`` in DuckDB with every ``<root>/<name>.parquet`` registered as view ``name``."""
+def duckdb_rows(root: str, sql: str, extra: dict | None = None) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` in DuckDB with every ``<root>/<name>.parquet`` registered as view ``name``,
+    plus the pandas frames in ``extra`` under their keys."""
     con = duckdb.connect()
+    for name, frame in (extra or {}).items():
+        con.register(name, frame)
     for path in glob.glob(f"{root}/*.parquet"):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
