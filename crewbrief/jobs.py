@@ -68,7 +68,9 @@ def snapshot_project(spark: SparkSession, root: str, day: date = DAY) -> DataFra
 
 def dedupe_by_arrival(spark: SparkSession, root: str, day: date = DAY) -> DataFrame:
     """One accepted personnel record per key: the last to arrive."""
-    return sync_plan.accepted_last(_personnel_records(spark, root, day), PERSONNEL)
+    latest = sync_plan.accepted_last(_personnel_records(spark, root, day), PERSONNEL)
+    return latest.select("pred_id", "sotr_id", "seq", "pos", "podr_id", "dol_id", "name", "first_name",
+                         "last_name", "personid", "is_delete")
 
 
 def soft_delete_mark(spark: SparkSession, root: str, day: date = DAY,
