@@ -240,8 +240,11 @@ def lms_ack_decode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def xml_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Settings values by path from every settings version; malformed documents rejected."""
-    return settings.xml_extract(read_table(spark, root, "settings_docs"))
+    """Settings values by path from every settings version; malformed documents
+    are listed as rejects in the job's workspace."""
+    docs = read_table(spark, root, "settings_docs")
+    write_version(settings.malformed_documents(docs), f"{workspace(spark, 'xml_extract')}/rejects")
+    return settings.xml_extract(docs)
 
 
 def group_routes(spark: SparkSession, root: str) -> DataFrame:
@@ -457,14 +460,12 @@ def active_crews(spark: SparkSession, root: str, railways: tuple[int, ...] = DEF
                                read_table(spark, root, "enterprise_mirror"), codes)
 
 
-def work_requests(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
-    """Work-order request outbox: active crews on the railways of the enabled
-    settings groups, for today and (from 20:00) tomorrow."""
-    railways = assignment_plan.latest_routes(read_table(spark, root, "settings_docs"))
-    crews = assign.active_crews(read_table(spark, root, "crew_mirror"),
-                                read_table(spark, root, "enterprise_mirror"), railways)
-    requests = assign.request_dates(crews, run_ts)
-    encoded = requests.select("pred_id", "podr_id", "dor_kod", "req_date",
+def work_requests(spark: SparkSession, root: str, run_ts: datetime = RUN_TS,
+                  railways: tuple[int, ...] = DEFAULT_RAILWAYS) -> DataFrame:
+    """Work-order request outbox: each active crew for today and, from 20:00 on,
+    also for tomorrow, in wire form."""
+    requests = assign.request_dates(active_crews(spark, root, railways), run_ts)
+    encoded = requests.select("pred_id", "podr_id", "req_date",
                               *outbox.work_request_fields(F.col("pred_id"), F.col("podr_id"), F.col("req_date")))
     return _publish(spark, "work_requests", "work_request_outbox", encoded)
 

@@ -14,6 +14,13 @@ SELECT DISTINCT c.pred_id, c.podr_id, l.dor_kod
 FROM crew_mirror c JOIN lines l USING (pred_id) WHERE c.deleted IS NULL
 """
 
+WORK_REQUESTS_SQL = f"""
+SELECT c.pred_id, c.podr_id, d.req_date, strftime(d.req_date, '%d.%m.%Y') AS date_text,
+       'PRED_' || c.pred_id AS pred_text, 'PODR_' || c.pred_id || '_' || c.podr_id AS podr_text
+FROM ({ACTIVE_CREWS_SQL}) c
+CROSS JOIN (VALUES (DATE '2024-01-30'), (DATE '2024-01-31')) AS d(req_date)
+"""
+
 INITIAL_STATUS_SQL = """
 SELECT jp_instructions_id,
        CASE WHEN sdo_mmember_id IS NOT NULL AND sdo_mmember_id <> 0 THEN 3 ELSE 2 END AS status

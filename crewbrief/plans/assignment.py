@@ -35,8 +35,7 @@ def latest_routes(docs: DataFrame) -> DataFrame:
 
 def measure_group(docs: DataFrame) -> str | None:
     """LMS measure group of the newest well-formed settings version (one small value)."""
-    values = settings.xml_extract(docs, paths=("sdo/measure_group",)).filter(
-        F.col("reject_reason").isNull() & (F.col("value") != ""))
+    values = settings.xml_extract(docs, paths=("sdo/measure_group",)).filter(F.col("value") != "")
     newest = values.orderBy(F.col("doc_id").desc(), F.col("version").desc()).select("value").first()
     return newest[0].strip() if newest else None
 

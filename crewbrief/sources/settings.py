@@ -23,8 +23,7 @@ XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE",
                "columnNameOfCorruptRecord": "_corrupt_record"}
 
 # Paths read from every settings version.
-SETTINGS_PATHS = ("assh2/enabled", "assh2/server", "ekasui/enabled", "ekasui/server",
-                  "sdo/enabled", "sdo/server", "sdo/measure_group")
+SETTINGS_PATHS = ("assh2/enabled", "ekasui/enabled", "sdo/enabled", "sdo/server", "sdo/measure_group")
 
 
 def screen(docs: DataFrame) -> DataFrame:
@@ -43,20 +42,21 @@ def _first_child_path(path: str) -> str:
 
 
 def xml_extract(docs: DataFrame, paths=SETTINGS_PATHS) -> DataFrame:
-    """One row per (doc_id, version, path) of well-formed documents with the text
-    at the path ('' when missing), and one row per malformed document with
-    ``reject_reason`` = 'malformed' and NULL path and value."""
-    screened = screen(docs)
-    good = screened.filter("well_formed")
+    """One row per (doc_id, version, path) of well-formed documents: the text of
+    the element reached by taking the first child of each name below the root,
+    not trimmed; '' when a step is missing. Malformed documents give no rows
+    (see :func:`malformed_documents`)."""
+    good = screen(docs).filter("well_formed")
     values = F.array(*[F.struct(F.lit(p).alias("path"),
                                 F.xpath_string(F.col("xml"), F.lit(_first_child_path(p))).alias("value"))
                        for p in paths])
-    rows = good.select("doc_id", "version", F.inline(values),
-                       F.lit(None).cast("string").alias("reject_reason"))
-    bad = screened.filter(~F.col("well_formed")).select(
-        "doc_id", "version", F.lit(None).cast("string").alias("path"),
-        F.lit(None).cast("string").alias("value"), F.lit("malformed").alias("reject_reason"))
-    return rows.unionByName(bad)
+    return good.select("doc_id", "version", F.inline(values))
+
+
+def malformed_documents(docs: DataFrame) -> DataFrame:
+    """Settings versions that are not well-formed XML, with reason 'malformed'."""
+    return screen(docs).filter(~F.col("well_formed")).select(
+        "doc_id", "version", F.lit("malformed").alias("reject_reason"))
 
 
 def group_routes(docs: DataFrame) -> DataFrame:

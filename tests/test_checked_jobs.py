@@ -34,6 +34,7 @@ CHECKED = {
     "scoped_children": reports_sql.SCOPED_CHILDREN_SQL,
     "active_crews": assign_sql.ACTIVE_CREWS_SQL,
     "work_request_encode": assign_sql.WORK_REQUEST_ENCODE_SQL,
+    "work_requests": assign_sql.WORK_REQUESTS_SQL,
     "initial_status": assign_sql.INITIAL_STATUS_SQL,
     "current_briefing_status": history_sql.CURRENT_BRIEFING_STATUS_SQL,
     "status_message_encode": history_sql.STATUS_MESSAGE_ENCODE_SQL,

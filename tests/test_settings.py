@@ -5,7 +5,7 @@ The documents are made up for the test.
 
 from __future__ import annotations
 
-from crewbrief.sources.settings import group_routes, section_changes, xml_extract
+from crewbrief.sources.settings import group_routes, malformed_documents, section_changes, xml_extract
 
 V1 = """<settings>
   <assh2 a="1"><enabled>true</enabled><server>m.example</server></assh2>
@@ -40,12 +40,14 @@ def test_group_routes(spark):
 
 def test_xml_extract(spark):
     rows = xml_extract(_docs(spark), paths=("assh2/server", "sdo/enabled", "sdo/missing")).collect()
-    got = {(r["version"], r["path"]): (r["value"], r["reject_reason"]) for r in rows}
-    assert got[(1, "assh2/server")] == ("m.example", None)
-    assert got[(3, "sdo/enabled")] == ("true", None)
-    assert got[(1, "sdo/missing")] == ("", None)
-    assert got[(4, None)] == (None, "malformed")
-    assert got[(5, "assh2/server")] == ("", None)
+    got = {(r["version"], r["path"]): r["value"] for r in rows}
+    assert got[(1, "assh2/server")] == "m.example"
+    assert got[(3, "sdo/enabled")] == "true"
+    assert got[(1, "sdo/missing")] == ""
+    assert got[(5, "assh2/server")] == ""
+    assert {v for v, _ in got} == {1, 2, 3, 5}
+    assert [(r["version"], r["reject_reason"]) for r in malformed_documents(_docs(spark)).collect()] == \
+        [(4, "malformed")]
 
 
 def test_section_changes(spark):
