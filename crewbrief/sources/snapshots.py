@@ -25,15 +25,16 @@ def _fields_of(element: Column) -> Column:
     return F.map_filter(as_map, lambda k, v: v.isNotNull())
 
 
-def snapshot_decode(pages: DataFrame) -> DataFrame:
+def snapshot_decode(pages: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per record of every page: seq, form_id, snapshot_day, pos, fields.
 
-    Exactly repeated pages count once. A body that is not a JSON object, or
+    Exactly repeated pages count once (pass ``distinct=False`` when the pages
+    are already free of repeats). A body that is not a JSON object, or
     whose greatest-named member is not an array, gives no rows. A record that
     is neither an object nor a string holding object text gives an empty map.
     """
     parsed = (
-        pages.dropDuplicates()
+        (pages.dropDuplicates() if distinct else pages)
         .select("seq", "form_id", "snapshot_day",
                 F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>").alias("members"))
     )
@@ -99,7 +100,7 @@ def page_health(pages: DataFrame, specs: list[EntitySpec]) -> DataFrame:
     integer checks of their entity. Exactly repeated pages count once.
     """
     distinct = pages.dropDuplicates()
-    records = snapshot_decode(distinct)
+    records = snapshot_decode(distinct, distinct=False)
     rejected = F.lit(None).cast("string")
     for spec in specs:
         rejected = F.when(F.col("form_id") == spec.form_id, reject_reason(spec)).otherwise(rejected)
