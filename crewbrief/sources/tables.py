@@ -129,3 +129,30 @@ def write_version(df: DataFrame, location: str, mode: str = "overwrite",
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, partition_column: str,
+                    lower_bound: int, upper_bound: int, num_partitions: int,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read table ``table`` of a database as stored table ``name`` (declared schema).
+
+    The read is split into ``num_partitions`` range queries on the integer
+    ``partition_column`` between the bounds, so executors read in parallel;
+    filters and column selections on the result are pushed into the queries.
+    """
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+              .option("partitionColumn", partition_column).option("lowerBound", lower_bound)
+              .option("upperBound", upper_bound).option("numPartitions", num_partitions)
+              .option("customSchema", SCHEMAS[name]))
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()
+
+
+def write_jdbc_table(df: DataFrame, url: str, table: str, mode: str = "append",
+                     properties: dict[str, str] | None = None, batch_size: int = 10000) -> None:
+    """Write ``df`` to database table ``table`` in batched inserts, one connection per partition."""
+    writer = df.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", batch_size)
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.mode(mode).save()
