@@ -241,7 +241,8 @@ def insert_assignments(resolved: DataFrame, briefings: DataFrame, matches: DataF
     """New briefings for resolved orders not stored yet, enrolled when the LMS
     acknowledged an enrolment of the worker in the plan's session that day."""
     fresh = resolved.join(briefings.select("jp_instructions_id"), "jp_instructions_id", "left_anti")
-    lms_ids = matches.filter(F.col("reason").isNull()).select("personal_id", "lms_person_id")
+    # The worker's LMS id as matched, whatever the reason (a missing email does not hide the id).
+    lms_ids = matches.filter(F.col("lms_person_id").isNotNull()).select("personal_id", "lms_person_id")
     with_lms = fresh.join(lms_ids, "personal_id", "left")
     enrolled = with_lms.join(member_acks(acks), ["jp_id", "req_date", "lms_person_id"], "left")
     member = F.when(F.col("sdo_content_id").isNotNull(), F.col("sdo_mmember_id"))

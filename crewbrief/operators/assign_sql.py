@@ -144,7 +144,8 @@ member AS (
     FROM acks WHERE kind = 'member' AND ok GROUP BY jp_id, work_date, lms_person_id)
 SELECT f.jp_instructions_id, f.jp_id, f.personal_id, f.req_date AS date, 4 AS sdo_status_id,
        CASE WHEN f.sdo_content_id IS NOT NULL THEN m.sdo_mmember_id END AS sdo_mmember_id
-FROM fresh f LEFT JOIN lms_ids l USING (personal_id)
+FROM fresh f LEFT JOIN (SELECT personal_id, lms_person_id FROM matches WHERE lms_person_id IS NOT NULL) l
+       USING (personal_id)
 LEFT JOIN member m ON m.jp_id = f.jp_id AND m.req_date = f.req_date AND m.lms_person_id = l.lms_person_id
 """
 
