@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbrief.plans import assignment as assignment_plan
-from crewbrief.sources.tables import SCHEMAS
+from crewbrief.sources.tables import SCHEMAS, write_version
 
 # Tables that only gain rows: the state is the initial table plus every
 # completed batch's added rows. The personnel mirror is rewritten per batch.
@@ -40,15 +40,37 @@ def _completed_batches(spark: SparkSession, out: str) -> list[int]:
     return sorted(done)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(fs_path)
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(fs_path, True).close()
+
+
 def apply_batch(spark: SparkSession, replies: DataFrame, batch_id: int, out: str,
-                initial: dict[str, DataFrame], run_ts: datetime | None) -> None:
-    """Assign the orders of one micro-batch against the latest stored state."""
+                initial: dict[str, DataFrame], run_ts: datetime | None, compact_every: int = 16) -> None:
+    """Assign the orders of one micro-batch against the latest stored state.
+
+    The state of an append-only table is the latest compacted copy (written
+    every ``compact_every`` batches under ``batch=<id>/_state``) plus the rows
+    added by the batches after it, so a batch never reads more than
+    ``compact_every`` deltas.
+    """
     earlier = [b for b in _completed_batches(spark, out) if b < batch_id]
+    compacted = [b for b in earlier if _exists(spark, f"{out}/batch={b}/_state/_COMPLETE")]
+    base = compacted[-1] if compacted else None
     tables = dict(initial)
     for name in APPEND_ONLY:
+        if base is not None:
+            tables[name] = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/batch={base}/_state/{name}")
         for b in earlier:
-            added = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/batch={b}/{assignment_plan.APPENDED[name]}")
-            tables[name] = tables[name].unionByName(added)
+            if base is None or b > base:
+                added = spark.read.schema(SCHEMAS[name]).parquet(
+                    f"{out}/batch={b}/{assignment_plan.APPENDED[name]}")
+                tables[name] = tables[name].unionByName(added)
     if earlier:
         tables["staff_mirror"] = spark.read.schema(SCHEMAS["staff_mirror"]).parquet(
             f"{out}/batch={earlier[-1]}/staff_mirror")
@@ -57,16 +79,21 @@ def apply_batch(spark: SparkSession, replies: DataFrame, batch_id: int, out: str
     if clock is None:
         return
     folder = f"{out}/batch={batch_id}"
-    assignment_plan.assign_briefings(spark, tables, clock, out=folder)
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_DONE")
-    fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(fs_path, True).close()
+    result = assignment_plan.assign_briefings(spark, tables, clock, out=folder)
+    if (len(earlier) + 1) % compact_every == 0:
+        for name in APPEND_ONLY:
+            state = tables[name].unionByName(result.tables[assignment_plan.APPENDED[name]])
+            write_version(state, f"{folder}/_state/{name}")
+        _touch(spark, f"{folder}/_state/_COMPLETE")
+    _touch(spark, f"{folder}/_DONE")
 
 
 def run(spark: SparkSession, reply_stream: DataFrame, initial: dict[str, DataFrame], out: str,
-        run_ts: datetime | None = None, available_now: bool = True):
+        run_ts: datetime | None = None, available_now: bool = True, compact_every: int = 16):
     """Start the stream. Without ``run_ts`` each batch uses its latest reply time as the clock."""
     writer = (reply_stream.writeStream
-              .foreachBatch(lambda df, batch_id: apply_batch(spark, df, batch_id, out, initial, run_ts))
+              .foreachBatch(lambda df, batch_id: apply_batch(spark, df, batch_id, out, initial, run_ts,
+                                                             compact_every))
               .option("checkpointLocation", f"{out}/_stream_checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -70,8 +70,9 @@ def test_stream_assignments_once_across_overlapping_polls(spark, sf001, tmp_path
                ["snapshot_pages", "enterprise_mirror", "crew_mirror", "staff_mirror", "job_plans", "worker_registry",
                 "briefings", "status_history", "briefing_sessions", "lms_replies", "settings_docs"]}
     out = str(tmp_path / "stream")
+    # Compacting after every batch makes the second batch read the compacted state.
     query = stream_assign.run(spark, landed_stream(spark, landing, "order_replies", files_per_batch=1),
-                              initial, out, RUN)
+                              initial, out, RUN, compact_every=1)
     query.awaitTermination()
     streamed = stream_assign.assigned(spark, out)
     assert streamed.count() == streamed.select("jp_instructions_id").distinct().count()
