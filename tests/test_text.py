@@ -19,6 +19,7 @@ def test_table_has_seventy_letters():
 
 
 def test_transliterate_hand_cases(spark):
+    # Surnames and given names here are made up for the test.
     cases = {"Щукин": "Shhukin", "Чехов": "chehov", "Соловьёв": "Solovyov", "Ілля": "Іllya",
              "Жуков": "Zhukov", "Єва": "Eva", "Подъём": "Podyom", "Kim 2": "Kim 2"}
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "name string")
