@@ -41,3 +41,10 @@ def test_status_messages_and_requests(spark):
     rows = work_request_encode(replies).collect()
     assert [(r["date_text"], r["pred_text"], r["podr_text"]) for r in rows] == \
         [("31.01.2024", "PRED_10001", "PODR_10001_3")]
+
+
+def test_request_dates_switch_at_eight_pm():
+    from crewbrief.operators.assign import work_dates
+    assert work_dates(datetime(2024, 1, 30, 19, 59, 59)) == [date(2024, 1, 30)]
+    assert work_dates(datetime(2024, 1, 30, 20, 0, 0)) == [date(2024, 1, 30), date(2024, 1, 31)]
+    assert work_dates(datetime(2024, 1, 31, 23, 59, 0)) == [date(2024, 1, 31), date(2024, 2, 1)]
