@@ -8,6 +8,7 @@ later run; only a failed ack or a plan without content gives status 2.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -110,20 +111,22 @@ def assign_briefings(spark: SparkSession, t: dict[str, DataFrame], run_ts: datet
 
     current = a.current_orders(decoded, run_ts)
     resolved = publish("_resolved", a.resolve_orders(current, registry, plans, sessions))
-    result.tables["orphan_orders"] = publish("orphan_orders", a.orphan_orders(current, registry, plans))
-    planned = a.session_plan(resolved, run_ts)
-    result.tables["session_outbox"] = publish(
-        "session_outbox", session_create_requests(planned, LMS_BASE, LMS_APP_ID, LMS_SECRET))
-
     matches = publish("_matches", a.lms_person_match(registry, lms.lms_person_decode(t["lms_replies"])))
-    lookups = a.lms_lookup_requests(matches)
-    result.tables["person_lookup_outbox"] = publish(
-        "person_lookup_outbox", person_lookup_requests(lookups, LMS_BASE, LMS_APP_ID, LMS_SECRET))
+    planned = a.session_plan(resolved, run_ts)
     backfill = a.contact_backfill(t["staff_mirror"], registry, matches, run_ts)
-    result.tables["staff_mirror"] = publish("staff_mirror", a.apply_contact_backfill(t["staff_mirror"], backfill))
-    result.tables["enrolment_outbox"] = publish(
-        "enrolment_outbox", enrolment_post_requests(a.enrolment_requests(resolved, t["briefings"], matches),
-                                                    LMS_BASE, LMS_APP_ID, LMS_SECRET))
+    outputs = {
+        "orphan_orders": a.orphan_orders(current, registry, plans),
+        "session_outbox": session_create_requests(planned, LMS_BASE, LMS_APP_ID, LMS_SECRET),
+        "person_lookup_outbox": person_lookup_requests(a.lms_lookup_requests(matches), LMS_BASE, LMS_APP_ID,
+                                                       LMS_SECRET),
+        "staff_mirror": a.apply_contact_backfill(t["staff_mirror"], backfill),
+        "enrolment_outbox": enrolment_post_requests(a.enrolment_requests(resolved, t["briefings"], matches),
+                                                    LMS_BASE, LMS_APP_ID, LMS_SECRET),
+    }
+    # These outputs are independent of each other: their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        written = dict(zip(outputs, pool.map(lambda item: publish(*item), outputs.items())))
+    result.tables.update(written)
 
     inserted = a.insert_assignments(resolved, t["briefings"], matches, acks)
     new_briefings = publish(APPENDED["briefings"], inserted.select(
