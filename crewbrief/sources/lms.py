@@ -37,17 +37,14 @@ def lms_person_decode(replies: DataFrame) -> DataFrame:
 
 def _lenient_number(v: Column, path: str, spark_type: str) -> Column:
     """A JSON number or numeric text rounded half away from zero; else 0."""
-    number = F.round(_variant_text(v, path).try_cast("double"))
+    text = F.trim(_variant_text(v, path))
+    number = F.round(F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text).try_cast("double"))
     return F.coalesce(number.try_cast(spark_type), F.lit(0).cast(spark_type))
 
 
 def _wire_timestamp(text: Column) -> Column:
     """'yyyy-MM-ddTHH:mm:ss' or 'yyyy-MM-dd HH:mm:ss' as a local timestamp, else NULL."""
-    t = F.regexp_replace(text, "T", " ")
-    return F.when(
-        text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}\z"),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
-    )
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}\z"), text.try_cast("timestamp_ntz"))
 
 
 def lms_result_decode(replies: DataFrame) -> DataFrame:

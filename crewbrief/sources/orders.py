@@ -32,11 +32,19 @@ FAULT, MALFORMED = "fault", "malformed"
 ORDER_COLUMNS = ["seq", "pos", "received_ts", "pred_id", "podr_id", "req_date", *JPI_FIELDS, "reject_reason"]
 
 
+# What may hold markup that does not count as such, a Fault element at any depth,
+# and text that follows the last tag.
+_UNPARSED = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+_FAULT_TAG = r"<([^\s<>/:]+:)?Fault[\s/>]"
+_TEXT_AFTER_ROOT = r"[^\s>][^>]*\z"
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Replies with their parsed body in ``x`` and ``reject_reason`` for faults and bad XML."""
     parsed = replies.withColumn("x", F.from_xml("body", REPLY_SCHEMA, XML_OPTIONS))
-    reason = (F.when(F.col("x._corrupt_record").isNotNull() | F.col("x").isNull(), F.lit(MALFORMED))
-              .when(F.col("x.Body.Fault").isNotNull(), F.lit(FAULT)))
+    markup = F.regexp_replace("body", _UNPARSED, "")
+    malformed = F.col("x._corrupt_record").isNotNull() | F.col("x").isNull() | markup.rlike(_TEXT_AFTER_ROOT)
+    reason = F.when(malformed, F.lit(MALFORMED)).when(markup.rlike(_FAULT_TAG), F.lit(FAULT))
     return parsed.withColumn("reject_reason", reason)
 
 

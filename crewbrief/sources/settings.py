@@ -14,11 +14,9 @@ from crewbrief.sources.tables import decoded
 
 SECTIONS = ("assh2", "ekasui", "sdo")
 _SCREEN_SCHEMA = ", ".join(f"{s} array<string>" for s in SECTIONS) + ", _corrupt_record string"
-_ROUTES_SCHEMA = (
-    "ekasui array<struct<groups: array<struct<group: array<struct<"
-    "enabled: array<string>, time_zone: array<string>, dor: array<struct<kod: array<string>>>"
-    ">>>>>>, _corrupt_record string"
-)
+# ``xs_any`` takes the inner XML of every child element, whatever its name.
+_GROUPS_SCHEMA = "ekasui array<struct<groups: array<struct<xs_any: array<string>>>>>"
+_GROUP_SCHEMA = "enabled array<string>, time_zone array<string>, dor array<struct<xs_any: array<string>>>"
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE",
                "columnNameOfCorruptRecord": "_corrupt_record"}
 
@@ -27,8 +25,10 @@ SETTINGS_PATHS = ("assh2/enabled", "ekasui/enabled", "sdo/enabled", "sdo/server"
 
 
 def screen(docs: DataFrame) -> DataFrame:
-    """Documents as text with ``well_formed`` and the raw inner XML of each top-level section."""
-    text = docs.select("doc_id", "version", F.decode("body", "UTF-8").alias("xml")).dropDuplicates(
+    """Documents as text with ``well_formed`` and the raw inner XML of each top-level section.
+
+    A document that is not valid UTF-8 has no text and is not well-formed."""
+    text = docs.select("doc_id", "version", F.try_validate_utf8(F.col("body").cast("string")).alias("xml")).dropDuplicates(
         ["doc_id", "version"])
     parsed = text.withColumn("x", F.from_xml("xml", _SCREEN_SCHEMA, XML_OPTIONS))
     well_formed = F.col("x").isNotNull() & F.col("x._corrupt_record").isNull()
@@ -53,6 +53,11 @@ def xml_extract(docs: DataFrame, paths=SETTINGS_PATHS) -> DataFrame:
     return good.select("doc_id", "version", F.inline(values))
 
 
+def in_force(docs: DataFrame) -> DataFrame:
+    """The newest well-formed version of each document: doc_id, version."""
+    return screen(docs).filter("well_formed").groupBy("doc_id").agg(F.max("version").alias("version"))
+
+
 def malformed_documents(docs: DataFrame) -> DataFrame:
     """Settings versions that are not well-formed XML, with reason 'malformed'."""
     return screen(docs).filter(~F.col("well_formed")).select(
@@ -61,17 +66,19 @@ def malformed_documents(docs: DataFrame) -> DataFrame:
 
 def group_routes(docs: DataFrame) -> DataFrame:
     """Per version, each enabled work-order group's railway codes (integers above 0)
-    with the group's time zone. Groups are numbered from 0 in document order."""
+    with the group's time zone. Groups are the children of ekasui/groups and codes those of a
+    group's dor, under any name; groups are numbered from 0 in document order."""
     text = screen(docs).filter("well_formed").select("doc_id", "version", "xml")
-    parsed = text.select("doc_id", "version", F.from_xml("xml", _ROUTES_SCHEMA, XML_OPTIONS).alias("x"))
+    parsed = text.select("doc_id", "version", F.from_xml("xml", _GROUPS_SCHEMA, XML_OPTIONS).alias("x"))
     first_groups = F.element_at(F.element_at("x.ekasui", 1).groups, 1)
-    groups = parsed.select("doc_id", "version",
-                           F.posexplode(first_groups.group).alias("group_pos", "g"))
+    inner = parsed.select("doc_id", "version", F.posexplode(first_groups.xs_any).alias("group_pos", "inner"))
+    whole = F.concat(F.lit("<group>"), F.col("inner"), F.lit("</group>"))
+    groups = inner.select("doc_id", "version", "group_pos", F.from_xml(whole, _GROUP_SCHEMA, XML_OPTIONS).alias("g"))
     enabled = groups.filter(F.element_at("g.enabled", 1) == F.lit("true"))
     codes = enabled.select(
         "doc_id", "version", F.col("group_pos").cast("int").alias("group_pos"),
         strict_long(F.element_at("g.time_zone", 1)).try_cast("int").alias("time_zone"),
-        F.explode(F.element_at("g.dor", 1).kod).alias("code"))
+        F.explode(F.element_at("g.dor", 1).xs_any).alias("code"))
     return (codes.withColumn("dor_kod", strict_long(F.col("code")))
             .filter(F.col("dor_kod") > 0)
             .select("doc_id", "version", "group_pos", "dor_kod", "time_zone")

@@ -28,11 +28,13 @@ def _fields_of(element: Column) -> Column:
 def snapshot_decode(pages: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per record of every page: seq, form_id, snapshot_day, pos, fields.
 
+    A member name that an object repeats counts with its last value.
     Exactly repeated pages count once (pass ``distinct=False`` when the pages
     are already free of repeats). A body that is not a JSON object, or
     whose greatest-named member is not an array, gives no rows. A record that
     is neither an object nor a string holding object text gives an empty map.
     """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = (
         (pages.dropDuplicates() if distinct else pages)
         .select("seq", "form_id", "snapshot_day",
@@ -62,10 +64,10 @@ def field_text(name: str) -> Column:
 
 
 def reject_reason(spec: EntitySpec) -> Column:
-    """'bad <field>' for the first integer field that does not parse, else NULL."""
+    """'bad <field>' for the first integer field that does not parse or fit its column, else NULL."""
     reason = F.lit(None).cast("string")
-    for source, _, _ in reversed(spec.int_fields):
-        reason = F.when(strict_long(field_text(source)).isNull(), F.lit(f"bad {source}")).otherwise(reason)
+    for source, _, spark_type in reversed(spec.int_fields):
+        reason = F.when(strict_long(field_text(source)).try_cast(spark_type).isNull(), F.lit(f"bad {source}")).otherwise(reason)
     return reason
 
 

@@ -8,13 +8,12 @@ from crewbrief.sources.tables import SCHEMAS
 
 
 def landed_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` landing in ``folder``.
+    """Stream table ``name`` as it lands in ``folder``.
 
-    Files are picked by the name pattern ``<name>*.parquet``, so landed
-    increments (``<name>-0001.parquet``, ...) join the same stream.
+    The table is every file or folder of Parquet files named ``<name>*.parquet``, so
+    landed increments (``<name>-0001.parquet``, ...) join the same stream.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
