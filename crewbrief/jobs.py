@@ -389,6 +389,61 @@ def session_plan(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> D
     return _publish(spark, "session_plan", "session_outbox", planned)
 
 
+def lms_session_requests(spark: SparkSession, root: str, run_ts: datetime = RUN_TS, base: str = assignment_plan.LMS_BASE,
+                         app_id: str = assignment_plan.LMS_APP_ID,
+                         secret: str = assignment_plan.LMS_SECRET) -> DataFrame:
+    """Signed requests that create the LMS sessions still missing for resolved orders."""
+    planned = assign.session_plan(_resolved(spark, root, run_ts), run_ts)
+    return _publish(spark, "lms_session_requests", "session_outbox",
+                    outbox.session_create_requests(planned, base, app_id, secret))
+
+
+def polling_plan(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Crews that each site asks for work orders tonight, by its settings in force."""
+    tables = [read_table(spark, root, t) for t in ("settings_docs", "crew_mirror", "enterprise_mirror", "staff_mirror")]
+    return _publish(spark, "polling_plan", "request_outbox", assign.polling_plan(*tables, run_ts))
+
+
+def shift_clearance(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Today's and tomorrow's work orders whose worker has not passed the briefing, with the reason."""
+    orders = assign.current_orders(_orders_decoded(spark, root), run_ts)
+    graded = grade.grade(_attached(spark, root, run_ts), run_ts)
+    return reports.shift_clearance(orders, read_table(spark, root, "briefings"), graded)
+
+
+def closed_outcome_audit(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Closed briefings whose stored outcome disagrees with the final LMS result."""
+    return reports.closed_outcome_audit(*_grading_inputs(spark, root), run_ts)
+
+
+def catch_up_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """Store every landed work order not yet stored, and enrol briefings whose acknowledgement landed late.
+
+    The new workers, plans, briefings and first status rows, and the late enrolment ids, are written to the workspace.
+    """
+    out = workspace(spark, "catch_up_assignments")
+    t = {name: read_table(spark, root, name) for name in ("worker_registry", "job_plans", "briefings", "status_history")}
+    replies = read_payloads(spark, root, "lms_replies")
+    acks, persons = lms.lms_ack_decode(replies), lms.lms_person_decode(replies)
+    decoded = write_version(_orders_decoded(spark, root), f"{out}/orders")
+    workers = write_version(assign.register_workers(t["worker_registry"], decoded), f"{out}/worker_registry_added")
+    plans = write_version(assign.register_job_plans(t["job_plans"], decoded), f"{out}/job_plans_added")
+    registry, all_plans = t["worker_registry"].unionByName(workers), t["job_plans"].unionByName(plans)
+    matches = assign.lms_person_match(registry, persons)
+    known = assign.attach_lookups(assign.landed_orders(decoded), registry, all_plans)
+    columns = ["jp_instructions_id", "jp_id", "personal_id", "date"]
+    new = (known.filter("personal_id is not null and jp_id is not null")
+           .select(F.col("jpinstructionsid").alias("jp_instructions_id"), "jp_id", "personal_id", F.col("req_date").alias("date"),
+                   F.lit(None).cast("bigint").alias("sdo_mmember_id"))
+           .join(t["briefings"], "jp_instructions_id", "left_anti"))
+    new = write_version(assign.with_enrolments(new, assign.late_enrolments(new, all_plans, matches, acks)), f"{out}/briefings_added")
+    late = write_version(assign.late_enrolments(t["briefings"], all_plans, matches, acks), f"{out}/briefings_enrolled")
+    write_version(assignment_plan.new_history_rows(t["status_history"], new, RUN_TS), f"{out}/status_history_added")
+    enrolled = t["briefings"].select(columns).join(late, "jp_instructions_id")
+    return (new.select(*columns, "sdo_mmember_id", F.lit(True).alias("added"))
+            .unionByName(enrolled.select(*columns, "sdo_mmember_id", F.lit(False).alias("added"))))
+
+
 def insert_assignments(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """New briefings for resolved orders not stored yet (appended to the briefings)."""
     briefings = read_table(spark, root, "briefings")
@@ -536,6 +591,8 @@ def stream_assignments(spark: SparkSession, root: str, run_ts: datetime = RUN_TS
     """Stream landed work-order replies through assignment; every briefing inserted, once."""
     out = workspace(spark, "stream_assignments")
     initial = {name: read_table(spark, root, name) for name in INPUT_TABLES}
+    # Acknowledgements go on landing while the stream runs.
+    initial["lms_replies"] = lambda: read_table(spark, root, "lms_replies")
     query = stream_assign.run(spark, landed_stream(spark, root, "order_replies"), initial, out, run_ts)
     query.awaitTermination()
     return stream_assign.assigned(spark, out)

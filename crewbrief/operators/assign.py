@@ -18,6 +18,7 @@ from crewbrief.functions.wire import TITLE_DATE
 from crewbrief.operators.dedupe import first_by_arrival, last_by_arrival
 from crewbrief.operators.keys import allocate_dense_ids, current_max
 from crewbrief.sources.orders import accepted_orders
+from crewbrief.sources.settings import group_routes, in_force, xml_extract
 from crewbrief.specs import (LINE_GROUP, LINE_KIND_RANGE, LMS_NOT_STARTED, NEXT_DAY_FROM_HOUR,
                              WORK_ASSIGNED, WORK_NO_BRIEFING)
 
@@ -51,6 +52,13 @@ def request_dates(crews: DataFrame, run_ts: datetime) -> DataFrame:
     return crews.select("*", F.explode(dates).alias("req_date"))
 
 
+def landed_orders(decoded: DataFrame) -> DataFrame:
+    """Work orders of every date that name a worker and a plan, the first copy of each by arrival."""
+    named = accepted_orders(decoded).filter(
+        F.col("jpinstructionsid").isNotNull() & nonblank(F.col("personid")) & nonblank(F.col("jpnum")))
+    return first_by_arrival(named, ["jpinstructionsid"])
+
+
 def current_orders(decoded: DataFrame, run_ts: datetime) -> DataFrame:
     """Work orders for today and tomorrow, the first copy of each order by arrival."""
     dates = [F.lit(d) for d in work_dates(run_ts)]
@@ -250,6 +258,49 @@ def insert_assignments(resolved: DataFrame, briefings: DataFrame, matches: DataF
                            F.lit(LMS_NOT_STARTED).alias("sdo_status_id"), member.alias("sdo_mmember_id"))
 
 
+def late_enrolments(briefings: DataFrame, plans: DataFrame, matches: DataFrame, acks: DataFrame) -> DataFrame:
+    """Stored briefings without enrolment id whose acknowledgement has landed since: jp_instructions_id, sdo_mmember_id.
+
+    The first successful acknowledgement of the worker in the plan's session that day counts.
+    """
+    waiting = briefings.filter(F.coalesce("sdo_mmember_id", F.lit(0)) == 0).select(
+        "jp_instructions_id", "jp_id", "personal_id", F.col("date").alias("work_date"))
+    content = plans.filter(F.col("sdo_content_id").isNotNull()).select("jp_id").distinct()
+    lms_ids = matches.filter(F.col("lms_person_id").isNotNull()).select("personal_id", "lms_person_id")
+    landed = acks.filter((F.col("kind") == "member") & F.col("ok")).select(
+        "jp_id", "work_date", "lms_person_id", "new_id", "received_ts", "seq")
+    keys = ["jp_id", "work_date", "lms_person_id"]
+    first = first_by_arrival(landed, keys, order=("received_ts", "seq"))
+    return (waiting.join(content, "jp_id", "left_semi").join(lms_ids, "personal_id").join(first, keys)
+            .select("jp_instructions_id", F.col("new_id").alias("sdo_mmember_id")))
+
+
+def with_enrolments(briefings: DataFrame, enrolled: DataFrame) -> DataFrame:
+    """Briefings with the late enrolment ids filled in."""
+    late = enrolled.groupBy("jp_instructions_id").agg(F.min("sdo_mmember_id").alias("_late"))
+    member = F.coalesce(F.nullif("sdo_mmember_id", F.lit(0)), F.col("_late"), F.col("sdo_mmember_id"))
+    return briefings.join(late, "jp_instructions_id", "left").withColumn("sdo_mmember_id", member).select(briefings.columns)
+
+
+def polling_plan(docs: DataFrame, crews: DataFrame, enterprises: DataFrame, staff: DataFrame,
+                 run_ts: datetime) -> DataFrame:
+    """Crews that each site asks for work orders, by its settings in force and the run time.
+
+    A site polls while its work-order section is on; as long as there is no
+    personnel yet, a site that syncs master data waits.
+    """
+    switches = (xml_extract(docs, ("ekasui/enabled", "assh2/enabled")).groupBy("doc_id", "version")
+                .agg(F.max(F.when(F.col("path") == "ekasui/enabled", F.col("value"))).alias("polls"),
+                     F.max(F.when(F.col("path") == "assh2/enabled", F.col("value"))).alias("syncs")))
+    ready = F.lit(not staff.isEmpty()) | (F.col("syncs") != "true")
+    sites = switches.join(in_force(docs), ["doc_id", "version"]).filter((F.col("polls") == "true") & ready)
+    routes = group_routes(docs).join(sites.select("doc_id", "version"), ["doc_id", "version"])
+    # One row per group and enterprise, so that a crew is asked once by each group.
+    asked = (active_crews(crews, enterprises, routes).join(routes.select("doc_id", "version", "group_pos", "dor_kod"), "dor_kod")
+             .select("doc_id", "version", "group_pos", "pred_id", "podr_id").distinct())
+    return request_dates(asked, run_ts)
+
+
 def initial_status(briefings: DataFrame) -> DataFrame:
     """First work status: assigned with an enrolment id, otherwise no briefing."""
     enrolled = F.col("sdo_mmember_id").isNotNull() & (F.col("sdo_mmember_id") != 0)

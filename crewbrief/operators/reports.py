@@ -7,9 +7,15 @@ one partial row per task.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewbrief.operators.dedupe import last_by_arrival
+from crewbrief.specs import (DESIGNER_AT_LEAST, DESIGNER_EXACT, LMS_FAILED, LMS_NOT_STARTED, LMS_PASSED,
+                             PASS_AT_LEAST, PASS_EXACT)
+
 # Reporting scope: business kinds 900 to 999 in groups 7 or 70, or kind 0 in group 10.
 SCOPE_KINDS = (900, 999)
 SCOPE_GROUPS = (7, 70)
@@ -107,3 +113,39 @@ def stale_worker_crews(registry: DataFrame, staff: DataFrame) -> DataFrame:
         "personal_id", "person_id", F.col("pred_id").alias("registry_pred_id"),
         F.col("podr_id").alias("registry_podr_id"), F.col("c.pred_id").alias("current_pred_id"),
         F.col("c.podr_id").alias("current_podr_id"))
+
+
+def shift_clearance(orders: DataFrame, briefings: DataFrame, graded: DataFrame) -> DataFrame:
+    """Work orders whose worker may not start yet, with the briefing's state.
+
+    An open briefing counts with the status it would be graded now.
+    """
+    stored = (briefings.join(graded.select("jp_instructions_id", "new_status"), "jp_instructions_id", "left")
+              .select("jp_instructions_id", "sdo_mmember_id",
+                      F.coalesce("new_status", "sdo_status_id", F.lit(LMS_NOT_STARTED)).alias("status")))
+    found = orders.withColumnRenamed("jpinstructionsid", "jp_instructions_id").join(stored, "jp_instructions_id", "left")
+    state = (F.when(F.col("status").isNull(), "not assigned").when(F.col("status") == LMS_PASSED, "passed")
+             .when(F.coalesce("sdo_mmember_id", F.lit(0)) == 0, "not enrolled")
+             .when(F.col("status") == LMS_FAILED, "failed").when(F.col("status") == LMS_NOT_STARTED, "not started")
+             .otherwise("in progress"))
+    return found.select("jp_instructions_id", "req_date", "pred_id", "podr_id", "personid", "displayname",
+                        state.alias("state")).filter(F.col("state") != "passed")
+
+
+def closed_outcome_audit(briefings: DataFrame, plans: DataFrame, results: DataFrame, run_ts: datetime) -> DataFrame:
+    """Closed briefings whose stored outcome differs from what their final LMS result gives by the pass mark."""
+    closed = briefings.filter("sdo_evaluation is not null and sdo_mmember_id <> 0")
+    final = last_by_arrival(
+        results.filter((F.col("received_ts") <= F.lit(run_ts).cast("timestamp_ntz")) & (F.col("mmid") == F.col("member_id"))
+                       & F.col("status").isin(LMS_FAILED, LMS_PASSED))
+        .select(F.col("member_id").alias("sdo_mmember_id"), "status", "percent", "received_ts", "seq"),
+        ["sdo_mmember_id"], order=("received_ts", "seq"))
+    designers = plans.groupBy("jp_id").agg(F.min("sdo_content_designer").alias("designer"))
+    percent, designer = F.col("percent"), F.col("designer")
+    mark = (F.when(designer == DESIGNER_AT_LEAST, percent >= PASS_AT_LEAST)
+            .when(designer == DESIGNER_EXACT, percent == PASS_EXACT).otherwise(F.lit(True)))
+    return (closed.join(final, "sdo_mmember_id").join(designers, "jp_id", "left")
+            .select("jp_instructions_id", "personal_id", "date",
+                    F.coalesce(F.col("sdo_status_id") == LMS_PASSED, F.lit(False)).alias("stored_passed"),
+                    ((F.col("status") == LMS_PASSED) & mark).alias("lms_passed"), "percent", "received_ts")
+            .filter("stored_passed <> lms_passed"))

@@ -2,8 +2,9 @@
 enrolments, briefings, status history and outboxes.
 
 Identifiers that come back from the LMS (session and enrolment ids) arrive as
-landed acknowledgements, so an order whose ack has not landed yet waits for a
-later run; only a failed ack or a plan without content gives status 2.
+landed acknowledgements. An order is stored at once; while its briefing has no
+enrolment id, later runs ask for the enrolment again and fill the id in when the
+acknowledgement lands.
 """
 
 from __future__ import annotations
@@ -28,16 +29,14 @@ LMS_SECRET = "S3cr~t key"
 
 def latest_routes(docs: DataFrame) -> DataFrame:
     """Railway codes of the enabled groups in the latest well-formed version of each document."""
-    routes = settings.group_routes(docs)
-    newest = routes.groupBy("doc_id").agg(F.max("version").alias("version"))
-    return routes.join(newest, ["doc_id", "version"]).select("dor_kod", "time_zone").distinct()
+    return settings.group_routes(docs).join(settings.in_force(docs), ["doc_id", "version"]).select("dor_kod", "time_zone").distinct()
 
 
 def measure_group(docs: DataFrame) -> str | None:
     """LMS measure group of the newest well-formed settings version (one small value)."""
-    values = settings.xml_extract(docs, paths=("sdo/measure_group",)).filter(F.col("value") != "")
+    values = settings.xml_extract(docs, paths=("sdo/measure_group",))
     newest = values.orderBy(F.col("doc_id").desc(), F.col("version").desc()).select("value").first()
-    return newest[0].strip() if newest else None
+    return newest[0].strip() or None if newest else None
 
 
 @dataclass
@@ -72,15 +71,21 @@ APPENDED = {"worker_registry": "worker_registry_added", "job_plans": "job_plans_
             "status_history": "status_history_added"}
 
 
+# Stored briefings whose enrolment id a run filled in: jp_instructions_id, sdo_mmember_id.
+ENROLLED = "briefings_enrolled"
+
+
 def assign_briefings(spark: SparkSession, t: dict[str, DataFrame], run_ts: datetime,
-                     out: str | None = None) -> AssignmentResult:
+                     out: str | None = None, every_date: bool = False) -> AssignmentResult:
     """One assignment run over the tables in ``t`` (keyed by table name).
 
     Registries, sessions, briefings and status history only ever gain rows, so
     the run writes just the added rows (``<table>_added``); the next version of
     such a table is the previous one plus these rows. Personnel rows change in
     place (payroll number and email), so the personnel mirror is written whole.
-    The result lists every written table.
+    Stored briefings that get their enrolment id late are listed in ``briefings_enrolled``.
+    ``every_date`` takes in landed orders of all work dates, not only those polled
+    for at ``run_ts``. The result lists every written table.
     """
     def publish(name: str, df: DataFrame) -> DataFrame:
         return write_version(df, f"{out}/{name}") if out is not None else df
@@ -91,8 +96,8 @@ def assign_briefings(spark: SparkSession, t: dict[str, DataFrame], run_ts: datet
     result = AssignmentResult()
     result.tables["work_request_outbox"] = publish("work_request_outbox", work_request_encode(requests))
 
-    asked = t["order_replies"].join(requests.select("pred_id", "podr_id", "req_date"),
-                                    ["pred_id", "podr_id", "req_date"], "left_semi")
+    asked_for = ["pred_id", "podr_id"] if every_date else ["pred_id", "podr_id", "req_date"]
+    asked = t["order_replies"].join(requests.select(asked_for), asked_for, "left_semi")
     decoded = publish("_orders", orders.work_orders_decode(asked))
     new_workers = publish(APPENDED["worker_registry"], a.register_workers(t["worker_registry"], decoded))
     registry = t["worker_registry"].unionByName(new_workers)
@@ -108,10 +113,10 @@ def assign_briefings(spark: SparkSession, t: dict[str, DataFrame], run_ts: datet
         result.tables["group_outbox"] = publish(
             "group_outbox", group_add_requests(new_sessions, group, LMS_BASE, LMS_APP_ID, LMS_SECRET))
 
-    current = a.current_orders(decoded, run_ts)
+    current = a.landed_orders(decoded) if every_date else a.current_orders(decoded, run_ts)
     resolved = publish("_resolved", a.resolve_orders(current, registry, plans, sessions))
     result.tables["orphan_orders"] = publish("orphan_orders", a.orphan_orders(current, registry, plans))
-    planned = a.session_plan(resolved, run_ts)
+    planned = a.session_plan(resolved.filter(F.col("req_date") >= F.lit(run_ts.date())), run_ts)
     result.tables["session_outbox"] = publish(
         "session_outbox", session_create_requests(planned, LMS_BASE, LMS_APP_ID, LMS_SECRET))
 
@@ -121,8 +126,11 @@ def assign_briefings(spark: SparkSession, t: dict[str, DataFrame], run_ts: datet
         "person_lookup_outbox", person_lookup_requests(lookups, LMS_BASE, LMS_APP_ID, LMS_SECRET))
     backfill = a.contact_backfill(t["staff_mirror"], registry, matches, run_ts)
     result.tables["staff_mirror"] = publish("staff_mirror", a.apply_contact_backfill(t["staff_mirror"], backfill))
+    late = publish(ENROLLED, a.late_enrolments(t["briefings"], plans, matches, acks))
+    result.tables[ENROLLED] = late
+    enrolled = a.with_enrolments(t["briefings"], late).filter("sdo_mmember_id <> 0")
     result.tables["enrolment_outbox"] = publish(
-        "enrolment_outbox", enrolment_post_requests(a.enrolment_requests(resolved, t["briefings"], matches),
+        "enrolment_outbox", enrolment_post_requests(a.enrolment_requests(resolved, enrolled, matches),
                                                     LMS_BASE, LMS_APP_ID, LMS_SECRET))
 
     inserted = a.insert_assignments(resolved, t["briefings"], matches, acks)

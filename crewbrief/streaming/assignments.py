@@ -4,7 +4,7 @@ Each micro-batch runs the assignment plan on its replies against the tables
 as the earlier batches left them: the initial registry, plans, sessions,
 briefings and history plus the rows every completed batch added, and the
 personnel mirror the last batch wrote. Orders already stored are skipped by an anti join on
-the stored briefings, so an order repeated by overlapping polls - in the same
+the stored briefings, whatever its work date, so an order repeated by overlapping polls - in the same
 batch or any later one - is assigned once. A batch writes its tables under
 ``out/batch=<id>`` (overwritten on replay) and the next batch finds the latest
 complete version there.
@@ -17,6 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewbrief.operators.assign import with_enrolments
 from crewbrief.plans import assignment as assignment_plan
 from crewbrief.sources.tables import SCHEMAS, write_version
 
@@ -25,6 +26,7 @@ from crewbrief.sources.tables import SCHEMAS, write_version
 APPEND_ONLY = list(assignment_plan.APPENDED)
 NEW_BRIEFINGS = ("jp_instructions_id bigint, jp_id bigint, personal_id bigint, date date, "
                  "sdo_status_id int, sdo_mmember_id bigint")
+LATE_ENROLMENTS = "jp_instructions_id bigint, sdo_mmember_id bigint"
 
 
 def _completed_batches(spark: SparkSession, out: str) -> list[int]:
@@ -62,7 +64,7 @@ def apply_batch(spark: SparkSession, replies: DataFrame, batch_id: int, out: str
     earlier = [b for b in _completed_batches(spark, out) if b < batch_id]
     compacted = [b for b in earlier if _exists(spark, f"{out}/batch={b}/_state/_COMPLETE")]
     base = compacted[-1] if compacted else None
-    tables = dict(initial)
+    tables = {name: table() if callable(table) else table for name, table in initial.items()}
     for name in APPEND_ONLY:
         if base is not None:
             tables[name] = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/batch={base}/_state/{name}")
@@ -71,6 +73,10 @@ def apply_batch(spark: SparkSession, replies: DataFrame, batch_id: int, out: str
                 added = spark.read.schema(SCHEMAS[name]).parquet(
                     f"{out}/batch={b}/{assignment_plan.APPENDED[name]}")
                 tables[name] = tables[name].unionByName(added)
+    for b in earlier:
+        if base is None or b > base:
+            late = spark.read.schema(LATE_ENROLMENTS).parquet(f"{out}/batch={b}/{assignment_plan.ENROLLED}")
+            tables["briefings"] = with_enrolments(tables["briefings"], late)
     if earlier:
         tables["staff_mirror"] = spark.read.schema(SCHEMAS["staff_mirror"]).parquet(
             f"{out}/batch={earlier[-1]}/staff_mirror")
@@ -79,10 +85,12 @@ def apply_batch(spark: SparkSession, replies: DataFrame, batch_id: int, out: str
     if clock is None:
         return
     folder = f"{out}/batch={batch_id}"
-    result = assignment_plan.assign_briefings(spark, tables, clock, out=folder)
+    result = assignment_plan.assign_briefings(spark, tables, clock, out=folder, every_date=True)
     if (len(earlier) + 1) % compact_every == 0:
         for name in APPEND_ONLY:
             state = tables[name].unionByName(result.tables[assignment_plan.APPENDED[name]])
+            if name == "briefings":
+                state = with_enrolments(state, result.tables[assignment_plan.ENROLLED])
             write_version(state, f"{folder}/_state/{name}")
         _touch(spark, f"{folder}/_state/_COMPLETE")
     _touch(spark, f"{folder}/_DONE")
@@ -90,7 +98,7 @@ def apply_batch(spark: SparkSession, replies: DataFrame, batch_id: int, out: str
 
 def run(spark: SparkSession, reply_stream: DataFrame, initial: dict[str, DataFrame], out: str,
         run_ts: datetime | None = None, available_now: bool = True, compact_every: int = 16):
-    """Start the stream. Without ``run_ts`` each batch uses its latest reply time as the clock."""
+    """Start the stream. A function in ``initial`` is called for the table in each batch. Without ``run_ts`` each batch uses its latest reply time as the clock."""
     writer = (reply_stream.writeStream
               .foreachBatch(lambda df, batch_id: apply_batch(spark, df, batch_id, out, initial, run_ts,
                                                              compact_every))

@@ -77,6 +77,6 @@ def test_stream_assignments_once_across_overlapping_polls(spark, sf001, tmp_path
     streamed = stream_assign.assigned(spark, out)
     assert streamed.count() == streamed.select("jp_instructions_id").distinct().count()
     from crewbrief.plans.assignment import assign_briefings
-    batch = assign_briefings(spark, {**initial, "order_replies": replies}, RUN)
+    batch = assign_briefings(spark, {**initial, "order_replies": replies}, RUN, every_date=True)
     want = sorted(r["jp_instructions_id"] for r in batch.new_briefings.collect())
     assert sorted(r["jp_instructions_id"] for r in streamed.collect()) == want
