@@ -17,7 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from crewbrief.llm.batches import text_slices
+from crewbrief.llm.batches import in_small_batches, text_slices
 
 #: Comments, raw-text elements with their content, and tags (whose quoted values may hold '>').
 MARKUP = re.compile(
@@ -39,6 +39,10 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+#: Parts that each host's pages are dealt to.
+HOST_PARTS = 64
+
+
 @dataclass
 class Element:
     """An element of a page; ``parts`` holds text, elements, and None where a block begins or ends."""
@@ -153,7 +157,7 @@ def extract_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.2,
     count as one site. Other columns are left out.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    rows = pages.select(pages[key].alias("key"), pages[url].alias("url"), host.alias("host"), pages[page].alias("text"))
+    rows = in_small_batches(pages).select(pages[key].alias("key"), pages[url].alias("url"), host.alias("host"), pages[page].alias("text"))
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -176,5 +180,8 @@ def extract_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.2,
                                               "n_chars": pa.array(map(len, texts), pa.int64())})
 
     kind = pages.schema[key].dataType.simpleString()
-    return (rows.join(templates, "host", "left").select("key", "url", "text", "templates")
+    # The pages of a large host are spread over many tasks, each with a copy of its templates.
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(HOST_PARTS)))
+    templates = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).cast("long"))
+    return (rows.join(templates, ["host", "part"], "left").select("key", "url", "text", "templates")
             .mapInArrow(extract, f"key {kind}, url string, text string, n_chars long").withColumnsRenamed({"key": key, "url": url}))
