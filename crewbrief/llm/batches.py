@@ -7,8 +7,25 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-SLICE_BYTES = 2_000_000
+#: Text worked on at once, and the size at which sorted rows are handed on. Arrays over a slice take some 100 times its bytes.
+SLICE_BYTES, GROUP_BYTES = 500_000, 8_000_000
+
+#: Rows in the Arrow batches that carry whole texts to and from Python.
+BATCH_ROWS = 1000
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after limiting the session's Arrow batches to BATCH_ROWS rows.
+
+    Spark's own limit of 10,000 rows is meant for narrow rows; as many long texts, held by
+    several workers at once, can take up an executor's memory.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, BATCH_ROWS)
+    return docs
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -40,29 +57,26 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]: at[-1]], at - at[0]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, least: int = 20_000) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of complete groups from batches sorted by an integer ``key``.
 
     Small groups come many at a time, so that the caller can work on arrays.
     """
     held: list[pa.RecordBatch] = []
-    rows = 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    size, least = 0, GROUP_BYTES
+    for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
         held.append(batch)
-        rows += batch.num_rows
-        if rows < least:
+        size += batch.nbytes
+        if size < least:
             continue
         table = pa.Table.from_batches(held)
         keys = table.column(key).to_numpy()
-        cut = int(np.searchsorted(keys != keys[-1], False)) if keys[0] != keys[-1] else 0
+        cut = int(np.searchsorted(keys == keys[-1], True))
         if cut:
             yield table.slice(0, cut)
             held = table.slice(cut).to_batches()
-            rows = table.num_rows - cut
-            least = max(20_000, 2 * rows)
-        else:
-            least = 2 * rows
+            size = sum(b.nbytes for b in held)
+        # A group larger than a table is looked at again only when it has doubled.
+        least = max(GROUP_BYTES, 2 * size)
     if held:
         yield pa.Table.from_batches(held)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from crewbrief.llm.batches import text_slices
+from crewbrief.llm.batches import in_small_batches, text_slices
 from crewbrief.llm.word_hashes import SpanHasher, split_words
 
 #: Classes of words outside the vocabulary, by their length in bytes: up to 3, 6, 10, 16, and more.
@@ -96,7 +96,7 @@ def score_documents(docs: DataFrame, target: DataFrame, words: int = 1500, text:
     empty and blank texts have no words: they are scored on the text's end alone, and
     n_tokens is 1. Without target documents the target model is flat.
     """
-    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
+    rows = in_small_batches(docs).select(docs[key].alias("key"), docs[text].alias("text"))
     marked = target.select(target[key].alias("_target")).where("_target is not null").distinct()
     vocabulary = Vocabulary(word_counts(rows, words))
     joined = rows.join(marked, F.col("key") == F.col("_target"), "left").select("text", F.col("_target").isNotNull().alias("target"))

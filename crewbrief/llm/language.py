@@ -17,7 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from crewbrief.llm.batches import text_slices
+from crewbrief.llm.batches import in_small_batches, text_slices
 
 LETTER = regex.compile(r"\p{L}").search
 UNKNOWN = "und"
@@ -96,7 +96,7 @@ def learn_languages(docs: DataFrame, per_language: int = 1500, most: int = 256)
     Each language is learned from about ``per_language`` whole documents, picked by
     a hash of doc_id; the ``most`` frequent labels are learned.
     """
-    labelled = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
+    labelled = in_small_batches(docs).where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most).collect()
     names = sorted(r["lang"] for r in sizes)
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], per_language / r["count"])]) if sizes else None
@@ -147,4 +147,4 @@ def identify_language(docs: DataFrame, trees: ContextTrees, text: str = "text")
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*kept, predict(F.col(text)).alias("_guess")).select(*kept, "_guess.lang_pred", "_guess.score")
+    return in_small_batches(docs).select(*kept, predict(F.col(text)).alias("_guess")).select(*kept, "_guess.lang_pred", "_guess.score")

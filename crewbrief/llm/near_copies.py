@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from crewbrief.llm.batches import text_slices, whole_groups
+from crewbrief.llm.batches import in_small_batches, text_slices, whole_groups
 from crewbrief.llm.components import connected_components
 from crewbrief.llm.word_hashes import SpanHasher, scramble, split_words
 from crewbrief.session import cut_lineage
@@ -70,7 +70,7 @@ def signatures(docs: DataFrame, size: int, text: str, key: str) -> DataFrame:
                 "id": batch.column("id"), "n_shingles": pa.array(counts, pa.int64()), "set_hash": pa.array(names, pa.binary()),
                 "signature": pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * COORDINATES, values)})
 
-    columns = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text"))
+    columns = in_small_batches(docs).select(docs[key].cast("long").alias("id"), docs[text].alias("text"))
     return columns.mapInArrow(sign, "id long, n_shingles long, set_hash binary, signature array<int>")
 
 

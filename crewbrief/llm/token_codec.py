@@ -15,7 +15,7 @@ from heapq import heapify, heappop, heappush
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crewbrief.llm.batches import text_slices
+from crewbrief.llm.batches import in_small_batches, text_slices
 from crewbrief.llm.word_bpe import WordBpe
 
 #: Distinct words remembered by a worker, and the longest word worth remembering; neither changes a result.
@@ -122,5 +122,5 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text", key: str =
                                               "decoded": pa.array(map(codec.value.decode, ids), pa.string())})
 
     kind = docs.schema[key].dataType.simpleString()
-    columns = docs.select(docs[key].alias("key"), docs[text].alias("text"))
+    columns = in_small_batches(docs).select(docs[key].alias("key"), docs[text].alias("text"))
     return columns.mapInArrow(encode, f"`{key}` {kind}, ids array<int>, decoded string")

@@ -13,7 +13,7 @@ from heapq import heapify, heappop, heappush
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crewbrief.llm.batches import text_slices
+from crewbrief.llm.batches import in_small_batches, text_slices
 from crewbrief.llm.word_bpe import WordBpe
 
 #: Distinct words remembered by a worker, and the longest word worth remembering; neither changes a count.
@@ -92,5 +92,5 @@ def count_tokens(docs: DataFrame, path: str, limit: int = 2048, text: str = "tex
                 "n_tokens": pa.array(tokens, pa.int64()), "over_limit": pa.array([n > limit for n in tokens], pa.bool_())})
 
     kind = docs.schema[key].dataType.simpleString()
-    columns = docs.select(docs[key].alias("key"), docs[text].alias("text"))
+    columns = in_small_batches(docs).select(docs[key].alias("key"), docs[text].alias("text"))
     return columns.mapInArrow(count, f"`{key}` {kind}, n_bytes long, n_tokens long, over_limit boolean")

@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from crewbrief.llm.batches import SLICE_BYTES
+from crewbrief.llm.batches import SLICE_BYTES, in_small_batches
 from crewbrief.llm.word_hashes import SpanHasher, scramble, split_words
 
 #: Words in a piece at most, cells of a fingerprint, and cells that each digest is added to.
@@ -161,7 +161,7 @@ def fingerprint_edits(docs: DataFrame, block_bytes: int = 32_000_000, text: str
     each block is also sent to the block before it.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.coalesce(docs[key].cast("long"), F.lit(-2**63)).alias("at"), docs[key].alias("key"),
+    rows = in_small_batches(docs).select(F.coalesce(docs[key].cast("long"), F.lit(-2**63)).alias("at"), docs[key].alias("key"),
                        F.coalesce(docs[text], F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # The number of blocks, and so of bounds held by the driver, follows the bytes; a block streams through its task.
@@ -197,7 +197,7 @@ def fingerprint_edits(docs: DataFrame, block_bytes: int = 32_000_000, text: str
                     pairs.append((held[0], held[1], row[1]))
                     size += len(held[1])
                 held = row
-                if size > SLICE_BYTES // 2 or len(pairs) >= 2000:
+                if size > SLICE_BYTES or len(pairs) >= 2000:
                     yield compare(pairs, key_type)
                     pairs, size = [], 0
         if pairs:
