@@ -604,9 +604,8 @@ def stream_deadlines(spark: SparkSession, root: str) -> DataFrame:
     plans = read_table(spark, root, "job_plans")
     briefings = landed_stream(spark, root, "briefings")
     pending = grade.pending_briefings(briefings, plans)
-    enrolments = grade.pending_briefings(read_table(spark, root, "briefings"), plans)
     results = lms.lms_result_decode(landed_stream(spark, root, "lms_replies"))
-    events = deadlines.open_events(pending).unionByName(deadlines.result_events(results, enrolments))
+    events = deadlines.open_events(pending).unionByName(deadlines.result_events(results))
     query = deadlines.run(deadlines.closures(events), out)
     query.awaitTermination()
     return spark.read.schema(deadlines.OUTPUT_SCHEMA).parquet(f"{out}/closures")

@@ -1,21 +1,22 @@
 """Streaming deadlines: close each open briefing on its result, twenty minutes
 after its start, or at midnight of its work date.
 
-Two streams are unioned and keyed by briefing: the open briefings ('open'
-events at their start) and the decoded LMS results of their enrolments
-('result' events at arrival). A per-briefing state keeps the briefing and its
-latest result; each arrival is graded with its arrival time as the clock, and
-an event-time timeout at the next deadline grades the briefing once the
-watermark passes it. A briefing is closed - one output row, state removed -
-when an outcome is stored.
+Two streams are unioned and keyed by enrolment: open briefings and decoded LMS
+results. A key's state keeps its open briefings and results, whichever lands
+first. Results are gone through in order of arrival: a deadline that passed before
+a result settles the briefing without it. An event-time timeout at the next
+deadline settles briefings that no further result reaches. So the closures don't
+depend on how events are spread over micro-batches. Briefings carry no event time
+and are never dropped as late.
 """
 
 from __future__ import annotations
 
 import calendar
+import json
 import sys
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -26,35 +27,27 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from crewbrief.specs import (BRIEFING_TIME_LIMIT_S, DESIGNER_AT_LEAST, DESIGNER_EXACT, LMS_PASSED,
                              PASS_AT_LEAST, PASS_EXACT)
 
-EVENT_SCHEMA = ("jp_instructions_id bigint, kind string, event_ts timestamp, date date, old_status int, "
-                "designer int, begin_server timestamp, found boolean, status int, percent int, "
-                "start timestamp, seq bigint")
-STATE_SCHEMA = ("date date, old_status int, designer int, begin_server timestamp, has_briefing boolean, "
-                "found boolean, status int, percent int, start timestamp, result_ts timestamp, seq bigint")
+# Briefings by id and results in order of arrival, as JSON.
+STATE_SCHEMA = "briefings string, results string"
 OUTPUT_SCHEMA = ("jp_instructions_id bigint, closed_at timestamp, old_status int, new_status int, "
                  "report boolean, store boolean, reason string")
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
 
 def open_events(pending: DataFrame) -> DataFrame:
-    """'open' events of pending briefings, at their server start (else midnight of the work date)."""
-    start = F.coalesce(F.col("sdo_time_begin_server"), F.col("date").cast("timestamp_ntz"))
-    return pending.select(
-        "jp_instructions_id", F.lit("open").alias("kind"), start.cast("timestamp").alias("event_ts"),
-        "date", "old_status", "designer", F.col("sdo_time_begin_server").cast("timestamp").alias("begin_server"),
-        F.lit(None).cast("boolean").alias("found"), F.lit(None).cast("int").alias("status"),
-        F.lit(None).cast("int").alias("percent"), F.lit(None).cast("timestamp").alias("start"),
-        F.lit(None).cast("bigint").alias("seq"))
-
-
-def result_events(results: DataFrame, enrolments: DataFrame) -> DataFrame:
-    """'result' events: decoded results joined to the briefing of their enrolment."""
-    joined = results.join(enrolments.select(F.col("sdo_mmember_id").alias("member_id"), "jp_instructions_id"),
-                          "member_id")
-    return joined.select(
-        "jp_instructions_id", F.lit("result").alias("kind"), F.col("received_ts").cast("timestamp").alias("event_ts"),
-        F.lit(None).cast("date").alias("date"), F.lit(None).cast("int").alias("old_status"),
-        F.lit(None).cast("int").alias("designer"), F.lit(None).cast("timestamp").alias("begin_server"),
-        "found", "status", "percent", F.col("start").cast("timestamp").alias("start"), "seq")
+    """Pending briefings as events of their enrolment, without event time."""
+    briefing = F.struct("jp_instructions_id", "date", "old_status", "designer",
+                        F.col("sdo_time_begin_server").alias("begin_server"))
+    return pending.select(F.col("sdo_mmember_id").alias("member_id"), F.lit(None).cast("timestamp").alias("event_ts"),
+                          F.to_json(briefing, _JSON).alias("briefing"), F.lit(None).cast("string").alias("result"))
+
+
+def result_events(results: DataFrame) -> DataFrame:
+    """Decoded results as events of their enrolment at their arrival."""
+    result = F.struct(F.col("received_ts").alias("received"), "seq", "found", "status", "percent", "start")
+    return results.filter(F.col("member_id").isNotNull()).select(
+        "member_id", F.col("received_ts").cast("timestamp").alias("event_ts"), F.lit(None).cast("string").alias("briefing"),
+        F.to_json(result, _JSON).alias("result"))
 
 
 def _midnight_after(day) -> datetime:
@@ -86,78 +79,63 @@ def _next_deadline(st: dict) -> datetime:
     return midnight
 
 
-def _epoch_ms(ts: datetime) -> int:
-    """Milliseconds since the epoch of a wall time in the session time zone (UTC)."""
-    return calendar.timegm(ts.timetuple()) * 1000 + ts.microsecond // 1000
-
-
-def _as_state(values) -> dict:
-    return dict(zip(_STATE_KEYS, values))
-
-
-_STATE_KEYS = ["date", "old_status", "designer", "begin_server", "has_briefing", "found", "status", "percent",
-               "start", "result_ts", "seq"]
-_INT_KEYS = {"old_status", "designer", "status", "percent", "seq"}
-
+def settle(briefing: dict, results: list[dict], now: datetime) -> tuple[datetime, int, str] | datetime:
+    """How a briefing closed by ``now``: time, new status and reason; or its next deadline while it is open."""
+    time = lambda text: datetime.fromisoformat(text) if text else None
+    st = {**briefing, "date": date.fromisoformat(briefing["date"]), "begin_server": time(briefing["begin_server"]),
+          "found": False, "status": None, "percent": None, "start": None}
 
-def _state_tuple(st: dict) -> tuple:
-    """State values in schema order; integers restored after pandas made them floats."""
-    return tuple(int(st[k]) if k in _INT_KEYS and st[k] is not None else st[k] for k in _STATE_KEYS)
-
-
-def _py(v):
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
+    def expired(clock: datetime) -> tuple[datetime, int, str] | None:
+        deadline = _next_deadline(st)
+        if deadline <= clock and (outcome := _decide(st, deadline)):
+            return deadline, outcome[0], "midnight" if deadline == _midnight_after(st["date"]) else "time limit"
         return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "item"):
-        return v.item()
-    return v
+
+    for result in results:
+        arrived = time(result["received"])
+        if closed := expired(arrived):
+            return closed
+        st.update(found=result["found"], status=result["status"], percent=result["percent"], start=time(result["start"]))
+        if outcome := _decide(st, arrived):
+            return arrived, outcome[0], "result"
+    return expired(now) or _next_deadline(st)
 
 
 def close_briefings(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function of one briefing: absorb events, grade, close or wait."""
-    (briefing_id,) = key
-    if state.exists:
-        st = _as_state(state.get)
+    """State function of one enrolment: take in events, close what is settled, wait for the next deadline."""
+    briefings, results = map(json.loads, state.get) if state.exists else ({}, [])
+    if not state.hasTimedOut:
+        events = pd.concat(list(batches))
+        for briefing in map(json.loads, events["briefing"].dropna()):
+            briefings[str(briefing["jp_instructions_id"])] = briefing
+        known = {json.dumps(r): r for r in [*results, *map(json.loads, events["result"].dropna())]}
+        results = sorted(known.values(), key=lambda r: (r["received"], r["seq"]))
+    passed = state.getCurrentWatermarkMs()
+    now = datetime.fromtimestamp(max(0, passed) / 1000, timezone.utc).replace(tzinfo=None)
+    closed, deadlines = [], []
+    for name, briefing in list(briefings.items()):
+        outcome = settle(briefing, results, now)
+        if isinstance(outcome, datetime):
+            deadlines.append(_epoch_ms(outcome))
+            continue
+        at, status, reason = outcome
+        del briefings[name]
+        closed.append({"jp_instructions_id": briefing["jp_instructions_id"], "closed_at": pd.Timestamp(at),
+                       "old_status": briefing["old_status"], "new_status": status, "report": status in (0, 1),
+                       "store": True, "reason": reason})
+    if closed and not briefings:
+        state.remove()
     else:
-        st = _as_state([None, None, None, None, False, False, None, None, None, None, None])
-    if state.hasTimedOut:
-        # The watermark passed the next deadline: the briefing expired by then.
-        deadline = _next_deadline(st)
-        outcome = _decide(st, deadline)
-        if outcome is not None:
-            state.remove()
-            reason = "midnight" if deadline == _midnight_after(st["date"]) else "time limit"
-            yield _row(briefing_id, deadline, st["old_status"], outcome[0], reason)
-        return
-    events = pd.concat(list(batches)).sort_values(["event_ts", "seq"], na_position="first")
-    clock = None
-    for ev in events.itertuples(index=False):
-        ts = _py(ev.event_ts)
-        if ev.kind == "open":
-            st.update(date=_py(ev.date), old_status=_py(ev.old_status), designer=_py(ev.designer),
-                      begin_server=_py(ev.begin_server), has_briefing=True)
-        elif st["result_ts"] is None or (ts, _py(ev.seq)) >= (st["result_ts"], st["seq"] or 0):
-            st.update(found=bool(ev.found), status=_py(ev.status), percent=_py(ev.percent),
-                      start=_py(ev.start), result_ts=ts, seq=_py(ev.seq))
-        clock = ts if clock is None or ts > clock else clock
-    if st["has_briefing"] and clock is not None:
-        outcome = _decide(st, clock)
-        if outcome is not None:
-            state.remove()
-            yield _row(briefing_id, clock, st["old_status"], outcome[0], "result")
-            return
-    state.update(_state_tuple(st))
-    if st["has_briefing"]:
-        state.setTimeoutTimestamp(_epoch_ms(_next_deadline(st)))
-
-
-def _row(briefing_id: int, closed_at: datetime, old_status, new_status: int, reason: str) -> pd.DataFrame:
-    return pd.DataFrame([{
-        "jp_instructions_id": briefing_id, "closed_at": pd.Timestamp(closed_at), "old_status": old_status,
-        "new_status": new_status, "report": new_status in (0, 1), "store": True, "reason": reason,
-    }])
+        state.update((json.dumps(briefings), json.dumps(results)))
+        if ahead := [d for d in deadlines if d > passed]:
+            state.setTimeoutTimestamp(min(ahead))
+    if closed:
+        yield pd.DataFrame(closed)
+
+
+def _epoch_ms(ts: datetime) -> int:
+    """Milliseconds since the epoch of a wall time in the session time zone (UTC)."""
+    return calendar.timegm(ts.timetuple()) * 1000 + ts.microsecond // 1000
 
 
 def closures(events: DataFrame, delay: str = "1 hour") -> DataFrame:
@@ -168,7 +146,7 @@ def closures(events: DataFrame, delay: str = "1 hour") -> DataFrame:
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return (events.withWatermark("event_ts", delay)
-            .groupBy("jp_instructions_id")
+            .groupBy("member_id")
             .applyInPandasWithState(close_briefings, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 

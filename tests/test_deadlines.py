@@ -8,6 +8,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from crewbrief import jobs
+from crewbrief.operators import grade
+from crewbrief.sources.lms import lms_result_decode
+from crewbrief.sources.tables import read_table
+from crewbrief.streaming import deadlines
+from crewbrief.streaming.deadlines import settle
+from crewbrief.streaming.sources import landed_stream
 
 D30, D29 = date(2024, 1, 30), date(2024, 1, 29)
 
@@ -55,3 +61,31 @@ def test_closures(spark, tmp_path):
         3: (0, "time limit", datetime(2024, 1, 30, 10, 20, 1), True),
         4: (1, "result", datetime(2024, 1, 30, 11, 0), True),
     }
+
+
+def test_deadline_before_a_late_pass_settles_the_briefing():
+    briefing = {"jp_instructions_id": 1, "date": "2024-01-30", "old_status": 4, "designer": 1, "begin_server": None}
+    begun = {"received": "2024-01-30T10:05:00", "seq": 1, "found": True, "status": 3, "percent": 0, "start": "2024-01-30T10:00:00"}
+    passed = {"received": "2024-01-30T14:00:00", "seq": 2, "found": True, "status": 1, "percent": 95, "start": "2024-01-30T10:00:00"}
+    assert settle(briefing, [begun, passed], datetime(2024, 1, 30)) == (datetime(2024, 1, 30, 10, 20, 1), 0, "time limit")
+    assert settle(briefing, [passed], datetime(2024, 1, 30)) == (datetime(2024, 1, 30, 14), 1, "result")
+    assert settle(briefing, [begun], datetime(2024, 1, 30, 10, 10)) == datetime(2024, 1, 30, 10, 20, 1)
+
+
+def test_closures_do_not_depend_on_batches(spark, sf001, tmp_path):
+    plans = read_table(spark, sf001, "job_plans")
+    tables = {"briefings": read_table(spark, sf001, "briefings").filter("sdo_evaluation is null"),
+              "lms_replies": read_table(spark, sf001, "lms_replies").filter("kind = 'result'")}
+    for name, table in tables.items():   # briefings land in three files, results in order of arrival
+        order = table.repartitionByRange(3, "received_ts") if name == "lms_replies" else table.repartition(3)
+        order.write.parquet(f"{tmp_path}/in/{name}.parquet")
+    found = []
+    for files in (1, None):
+        landed = {name: landed_stream(spark, f"{tmp_path}/in", name, files) for name in tables}
+        events = deadlines.open_events(grade.pending_briefings(landed["briefings"], plans)).unionByName(
+            deadlines.result_events(lms_result_decode(landed["lms_replies"])))
+        out = f"{tmp_path}/out{files}"
+        deadlines.run(deadlines.closures(events, "40 days"), out).awaitTermination()
+        found.append(sorted((r.jp_instructions_id, r.closed_at, r.new_status) for r in
+                            spark.read.schema(deadlines.OUTPUT_SCHEMA).parquet(f"{out}/closures").collect()))
+    assert found[0] and found[0] == found[1]
