@@ -182,6 +182,6 @@ def extract_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.2,
     kind = pages.schema[key].dataType.simpleString()
     # The pages of a large host are spread over many tasks, each with a copy of its templates.
     rows = rows.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(HOST_PARTS)))
-    templates = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).cast("long"))
+    templates = templates.withColumn("part", F.explode(F.expr(f"sequence(0L, {HOST_PARTS - 1}L)")))
     return (rows.join(templates, ["host", "part"], "left").select("key", "url", "text", "templates")
             .mapInArrow(extract, f"key {kind}, url string, text string, n_chars long").withColumnsRenamed({"key": key, "url": url}))
