@@ -1,115 +1,119 @@
 """Scoring documents by cross-entropy difference.
 
-Two bigram models over one vocabulary are counted from the corpus: one from the
-target documents, one from all documents. A document's score is its mean loss per
-token under the target model less that under the background model; the lower
-it is, the more the document reads like the target.
+Two bigram models over one vocabulary, every word of the corpus, are counted: one
+from the target documents, one from all documents, scaled to the size of the target. A
+document's score is its mean loss per token under the target model less that under
+the background model; the lower it is, the more the document reads like the target.
+
+The models grow with the corpus, so they stay distributed. Documents are dealt to
+blocks; a block puts out each of its distinct words and word pairs once, gets them
+back with their counts in the corpus, and scores its documents with these.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from crewbrief.llm.batches import in_small_batches, text_slices
-from crewbrief.llm.word_hashes import SpanHasher, split_words
-
-#: Classes of words outside the vocabulary, by their length in bytes: up to 3, 6, 10, 16, and more.
-LENGTHS = np.array([3, 6, 10, 16])
-
-
-class Vocabulary:
-    """Tokens 0 (text edge), 1 to 5 (other words by length) and one for each known word hash."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = np.sort(hashes.astype(np.uint64))
-        self.size = len(hashes) + len(LENGTHS) + 2
-
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of all texts, an edge before each and after the last; and where each text's edge stands."""
-        words = split_words(texts)
-        found = SpanHasher(words.data, fold=True)(words.starts, words.ends)
-        token = 1 + np.searchsorted(LENGTHS, words.ends - words.starts)
-        if len(self.hashes):
-            at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
-            token = np.where(self.hashes[at] == found, at + len(LENGTHS) + 2, token)
-        edges = words.first + np.arange(len(words.first))
-        tokens = np.zeros(len(token) + len(edges), np.int64)
-        inner = np.ones(len(tokens), bool)
-        inner[edges] = False
-        tokens[inner] = token
-        return tokens, edges
-
-
-def word_counts(docs: DataFrame, words: int) -> np.ndarray:
-    """Hashes of the ``words`` most frequent words of all documents."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            split = split_words(batch.column("text"))
-            hashes, n = np.unique(SpanHasher(split.data, fold=True)(split.starts, split.ends), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"word": hashes.view(np.int64), "n": n.astype(np.int64)})
-
-    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(words).toPandas()
-    return top["word"].to_numpy(np.int64).view(np.uint64)
-
-
-def pair_counts(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of adjacent tokens (a matrix) in target documents and in all; ``docs`` has text and target."""
-    size = vocabulary.size
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, size * size), np.int32)
-        for batch in text_slices(batches):
-            for target in (False, True):
-                texts = batch.filter(pa.array(batch.column("target").to_numpy(zero_copy_only=False) == target)).column("text")
-                tokens, edges = shared.value.tokens(texts)
-                pairs, n = np.unique(tokens[:-1] * size + tokens[1:], return_counts=True)
-                totals[int(target), pairs] += n.astype(np.int32)
-        pairs = np.flatnonzero(totals.any(0))
-        for part in np.array_split(pairs, len(pairs) // 100_000 + 1):
-            yield pa.RecordBatch.from_pydict({"pair": part, "target": totals[1, part].astype(np.int64),
-                                              "every": totals[:, part].sum(0, dtype=np.int64)})
-
-    counts = (docs.select("text", "target").mapInArrow(count, "pair long, target long, every long")
-              .groupBy("pair").agg(F.sum("target").alias("target"), F.sum("every").alias("every")).toPandas())
-    dense = lambda n: np.bincount(counts["pair"].to_numpy(np.int64), n.to_numpy(float), size * size).reshape(size, size)
-    return dense(counts["target"]), dense(counts["every"])
-
-
-def losses(counts: np.ndarray, weight: float = 20.0) -> np.ndarray:
-    """Bits for each token after each other: bigram counts smoothed by ``weight`` tokens of the unigram model."""
-    single = (counts.sum(0) + 1) / (counts.sum() + len(counts))
-    return -np.log2((counts + weight * single) / (counts.sum(1, keepdims=True) + weight)).astype(np.float32)
-
-
-def score_documents(docs: DataFrame, target: DataFrame, words: int = 1500, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per document: key, n_tokens, target_loss, background_loss (bits per token), score (their difference).
+from crewbrief.llm.word_hashes import SpanHasher, scramble, split_words
+
+#: Text in a block.
+BLOCK_BYTES = 4_000_000
+#: The token at a text's edges, and the entry that counts all tokens.
+EDGE, TOTAL = np.uint64(1), np.uint64(2)
+#: Words that a text may use: those never seen share the probability of one word each.
+OPEN_WORDS = 2**20
 
-    ``target`` holds the keys of the target documents. All documents count for the
-    vocabulary (the ``words`` most frequent words, others by length) and for the
-    background; both models, whose size the vocabulary bounds, are broadcast. Null,
-    empty and blank texts have no words: they are scored on the text's end alone, and
-    n_tokens is 1. Without target documents the target model is flat.
+
+def tokens_and_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all texts' tokens and of each with the one before it, and the number of tokens of each text.
+
+    A text's tokens are its words, ASCII letters without case, and its end.
     """
-    rows = in_small_batches(docs).select(docs[key].alias("key"), docs[text].alias("text"))
-    marked = target.select(target[key].alias("_target")).where("_target is not null").distinct()
-    vocabulary = Vocabulary(word_counts(rows, words))
-    joined = rows.join(marked, F.col("key") == F.col("_target"), "left").select("text", F.col("_target").isNotNull().alias("target"))
-    models = rows.sparkSession.sparkContext.broadcast((vocabulary, *map(losses, pair_counts(joined, vocabulary))))
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared, near, far = models.value
-        for batch in text_slices(batches):
-            tokens, edges = shared.tokens(batch.column("text"))
-            n = np.diff(edges)
-            near_loss, far_loss = (np.add.reduceat(m[tokens[:-1], tokens[1:]], edges[:-1], dtype=np.float64) / n for m in (near, far))
-            yield pa.RecordBatch.from_pydict({key: batch.column("key"), "n_tokens": n, "target_loss": near_loss,
-                                              "background_loss": far_loss, "score": near_loss - far_loss})
+    words = split_words(texts)
+    edges = words.first + np.arange(len(words.first))
+    tokens = np.full(len(words.starts) + len(edges), EDGE)
+    inner = np.ones(len(tokens), bool)
+    inner[edges] = False
+    tokens[inner] = SpanHasher(words.data, fold=True)(words.starts, words.ends)
+    return tokens[1:], scramble(tokens[:-1] * np.uint64(3) + tokens[1:]), np.diff(edges)
+
+
+def block_counts(docs: pa.Table) -> pa.Table:
+    """Each distinct token and pair of a block: block, gram, target and every (its counts in target and all documents)."""
+    grams, marks = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
+    for batch in text_slices(docs.to_batches()):
+        tokens, pairs, n = tokens_and_pairs(batch.column("text"))
+        grams += [tokens, pairs, np.full(len(tokens), TOTAL)]
+        marks += [np.repeat(batch.column("target").to_numpy(zero_copy_only=False), n)] * 3
+    names, at, every = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+    target = np.bincount(at, np.concatenate(marks), len(names)).astype(np.int64)
+    block = np.full(len(names), docs.column("block")[0].as_py(), np.int64)
+    return pa.table({"block": block, "gram": names.view(np.int64), "target": target, "every": every.astype(np.int64)})
+
+
+def own_counts(grams: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often the text that each gram stands in holds it."""
+    _, at, n = np.unique(scramble(grams + scramble(text.astype(np.uint64))), return_inverse=True, return_counts=True)
+    return n[at]
+
+
+def losses(pair: np.ndarray, before: np.ndarray, token: np.ndarray, total: np.ndarray, base: np.ndarray,
+           weight: float = 20.0) -> np.ndarray:
+    """Bits of each token, from the counts of its pair, of the token before it, of itself and of all tokens.
+
+    Pairs are smoothed by ``weight`` tokens of the single-token model, and that by as many of ``base``.
+    """
+    single = (token + weight * base) / (total + weight)
+    return -np.log2((pair + weight * single) / (before + weight))
+
+
+def score_documents(docs: DataFrame, target: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """One row per document: key, n_tokens, target_loss, background_loss (bits per token), score (their difference).
 
+    ``target`` holds the keys of the target documents. A document's own words are taken
+    out of both models before it is scored, so that target documents have no advantage
+    over others. Null, empty and blank texts have no words: they are scored on the text's
+    end alone, and n_tokens is 1. Without target documents every score is 0. Repeated rows
+    give repeated results.
+    """
     kind = docs.schema[key].dataType.simpleString()
-    return rows.mapInArrow(score, f"`{key}` {kind}, n_tokens long, target_loss double, background_loss double, score double")
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    marked = target.select(target[key].alias("_target")).where("_target is not null").distinct()
+    block = F.pmod(F.xxhash64("key", "text"), F.lit(size // BLOCK_BYTES + 1))
+    rows = (in_small_batches(docs).select(docs[key].alias("key"), docs[text].alias("text"))
+            .join(marked, F.col("key") == F.col("_target"), "left")
+            .select(block.alias("block"), "key", "text", F.col("_target").isNotNull().alias("target")))
+
+    counted = rows.groupBy("block").applyInArrow(block_counts, "block long, gram long, target long, every long")
+    # A gram has one row per block at most, a tiny share of all rows however common it is.
+    corpus = Window.partitionBy("gram")
+    models = counted.select("block", "gram", F.sum("target").over(corpus).alias("target"), F.sum("every").over(corpus).alias("every"))
+
+    def score(part: pa.Table, model: pa.Table) -> pa.Table:
+        grams = model.column("gram").to_numpy().view(np.uint64)
+        order = np.argsort(grams)
+        grams, counts = grams[order], np.stack([model.column(c).to_numpy()[order] for c in ("target", "every")])
+        found = []
+        for batch in text_slices(part.to_batches()):
+            tokens, pairs, n = tokens_and_pairs(batch.column("text"))
+            at = np.repeat(np.arange(len(n)), n)
+            # The document's own share, of the target model only if it belongs to the target.
+            share = np.stack([batch.column("target").to_numpy(zero_copy_only=False)[at], np.ones(len(at), bool)])
+            pair, token, total = (counts[:, np.searchsorted(grams, g)] - share * own for g, own in (
+                (pairs, own_counts(pairs, at)), (tokens, own_counts(tokens, at)), (np.full(len(at), TOTAL), n[at])))
+            starts = np.cumsum(n) - n
+            before = np.roll(token, 1, axis=1)
+            before[:, starts] = token[:, starts + n - 1]  # an edge stands before a text's first token, as at its end
+            base = (token[1] + 1) / (total[1] + OPEN_WORDS)
+            scale = total[0] / np.maximum(total[1], 1)
+            near, far = (np.add.reduceat(losses(*c, base), starts) / n for c in (
+                (pair[0], before[0], token[0], total[0]), (pair[1] * scale, before[1] * scale, token[1] * scale, total[0])))
+            found.append(pa.table({key: batch.column("key"), "n_tokens": n, "target_loss": near, "background_loss": far,
+                                   "score": near - far}))
+        return pa.concat_tables(found)
+
+    return rows.groupBy("block").cogroup(models.groupBy("block")).applyInArrow(
+        score, f"`{key}` {kind}, n_tokens long, target_loss double, background_loss double, score double")

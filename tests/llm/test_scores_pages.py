@@ -1,9 +1,11 @@
 """Cross-entropy difference and page text on small rows and the sf0.01 tables."""
 
-import numpy as np
+import math
+from collections import Counter
+
 import pytest
 
-from crewbrief.llm.corpus_score import losses, score_documents
+from crewbrief.llm.corpus_score import OPEN_WORDS, score_documents
 from crewbrief.llm.page_text import extract_text, main_text
 
 
@@ -13,16 +15,36 @@ def test_scores_rank_like_the_target(spark):
     rows += [(100, None), (101, ""), (102, " \n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as score", "2 as target")
     target = docs.where("doc_id % 4 = 0 and doc_id < 60").select("doc_id")
-    got = {r.doc_id: r for r in score_documents(docs, target, words=8).collect()}
+    got = {r.doc_id: r for r in score_documents(docs, target).collect()}
     assert len(got) == len(rows) and all(got[i].n_tokens == 1 for i in (100, 101, 102))
     assert max(got[i].score for i in range(0, 60, 2)) < 0 < min(got[i].score for i in range(1, 60, 2))
     assert got[0].n_tokens == 28
     assert score_documents(docs.limit(0), target).count() == 0
-    assert all(abs(r.score) < 30 for r in score_documents(docs, target.limit(0)).collect())
+    assert all(r.score == 0 for r in score_documents(docs, target.limit(0)).collect())
+
+
+def test_scores_equal_those_counted_by_hand(spark):
+    # Made-up rows, with a repeated text and words in capitals.
+    texts = ["a b a c", "A b", "c c b a", "", "a b a c", "d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in score_documents(docs, docs.where("doc_id in (0, 2)")).collect()}
+    spelled = [["", *t.lower().split(), ""] for t in texts]
 
+    def counts(members):
+        pairs = Counter(p for i in members for p in zip(spelled[i], spelled[i][1:]))
+        return pairs, Counter(t for i in members for t in spelled[i][1:])
 
-def test_losses_are_those_of_probabilities():
-    assert np.allclose(np.exp2(-losses(np.random.default_rng(1).integers(0, 9, (12, 12)).astype(float))).sum(1), 1, atol=1e-5)
+    for i, tokens in enumerate(spelled):
+        (near, near_tokens), (far, far_tokens) = counts({0, 2} - {i}), counts(set(range(len(texts))) - {i})
+        n, every = near_tokens.total(), far_tokens.total()
+        bits = [0.0, 0.0]
+        for a, b in zip(tokens, tokens[1:]):
+            base = (far_tokens[b] + 1) / (every + OPEN_WORDS)
+            for k, (pairs, single, scale) in enumerate([(near, near_tokens, 1), (far, far_tokens, n / every)]):
+                p = (single[b] * scale + 20 * base) / (n + 20)
+                bits[k] -= math.log2((pairs[a, b] * scale + 20 * p) / (single[a] * scale + 20))
+        assert got[i].n_tokens == len(tokens) - 1
+        assert [got[i].target_loss, got[i].background_loss] == pytest.approx([x / (len(tokens) - 1) for x in bits])
 
 
 @pytest.mark.parametrize("page, text", [
