@@ -6,21 +6,21 @@ document's score is its mean loss per token under the target model less that und
 the background model; the lower it is, the more the document reads like the target.
 
 The models grow with the corpus, so they stay distributed. Documents are dealt to
-blocks; a block puts out each of its distinct words and word pairs once, gets them
-back with their counts in the corpus, and scores its documents with these.
+blocks; a block puts out each of its distinct words and word pairs once, gets back
+their counts in the corpus, and scores its documents with these.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from crewbrief.llm.batches import in_small_batches, text_slices
 from crewbrief.llm.word_hashes import SpanHasher, scramble, split_words
 
-#: Text in a block.
-BLOCK_BYTES = 4_000_000
+#: Text in a block, and text for each part into which the corpus' words and pairs are divided by hash.
+BLOCK_BYTES, PART_BYTES = 4_000_000, 16_000_000
 #: The token at a text's edges, and the entry that counts all tokens.
 EDGE, TOTAL = np.uint64(1), np.uint64(2)
 #: Words that a text may use: those never seen share the probability of one word each.
@@ -41,17 +41,35 @@ def tokens_and_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return tokens[1:], scramble(tokens[:-1] * np.uint64(3) + tokens[1:]), np.diff(edges)
 
 
-def block_counts(docs: pa.Table) -> pa.Table:
-    """Each distinct token and pair of a block: block, gram, target and every (its counts in target and all documents)."""
+def block_counts(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct tokens and pairs of a block, and their counts in its target documents and in all."""
     grams, marks = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
     for batch in text_slices(docs.to_batches()):
         tokens, pairs, n = tokens_and_pairs(batch.column("text"))
         grams += [tokens, pairs, np.full(len(tokens), TOTAL)]
         marks += [np.repeat(batch.column("target").to_numpy(zero_copy_only=False), n)] * 3
     names, at, every = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
-    target = np.bincount(at, np.concatenate(marks), len(names)).astype(np.int64)
-    block = np.full(len(names), docs.column("block")[0].as_py(), np.int64)
-    return pa.table({"block": block, "gram": names.view(np.int64), "target": target, "every": every.astype(np.int64)})
+    return names, np.bincount(at, np.concatenate(marks), len(names)), every
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as eight byte planes: those of small numbers are mostly zeros, which shuffles compress away."""
+    return numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(packed: pa.ChunkedArray) -> list[np.ndarray]:
+    """The numbers of each packed value."""
+    return [np.frombuffer(p, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for p in packed.to_pylist()]
+
+
+def corpus_counts(shares: pa.Table) -> pa.Table:
+    """Replace the counts that blocks sent for one part of all grams by those of the corpus, in the same order."""
+    grams = unpack(shares.column("grams"))
+    ends = np.cumsum([len(g) for g in grams])[:-1]
+    _, at = np.unique(np.concatenate(grams), return_inverse=True)
+    totals = {c: np.bincount(at, np.concatenate(unpack(shares.column(c))))[at] for c in ("target", "every")}
+    return pa.table({"block": shares.column("block"), "part": shares.column("part"),
+                     **{c: pa.array(map(pack, np.split(n, ends)), pa.binary()) for c, n in totals.items()}})
 
 
 def own_counts(grams: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -81,21 +99,28 @@ def score_documents(docs: DataFrame, target: DataFrame, text: str = "text", key:
     """
     kind = docs.schema[key].dataType.simpleString()
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    parts = size // PART_BYTES + 1
     marked = target.select(target[key].alias("_target")).where("_target is not null").distinct()
     block = F.pmod(F.xxhash64("key", "text"), F.lit(size // BLOCK_BYTES + 1))
     rows = (in_small_batches(docs).select(docs[key].alias("key"), docs[text].alias("text"))
             .join(marked, F.col("key") == F.col("_target"), "left")
             .select(block.alias("block"), "key", "text", F.col("_target").isNotNull().alias("target")))
 
-    counted = rows.groupBy("block").applyInArrow(block_counts, "block long, gram long, target long, every long")
-    # A gram has one row per block at most, a tiny share of all rows however common it is.
-    corpus = Window.partitionBy("gram")
-    models = counted.select("block", "gram", F.sum("target").over(corpus).alias("target"), F.sum("every").over(corpus).alias("every"))
+    def send(docs: pa.Table) -> pa.Table:
+        counts = block_counts(docs)
+        part = (counts[0] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
+        packed = [pa.array(map(pack, np.split(c, starts[1:])), pa.binary()) for c in counts]
+        block = np.full(len(starts), docs.column("block")[0].as_py(), np.int64)
+        return pa.table([pa.array(block), pa.array(part[starts].astype(np.int64)), *packed], ["block", "part", "grams", "target", "every"])
+
+    # A gram comes once from each block at most: a tiny share of its part, however common it is.
+    models = (rows.groupBy("block").applyInArrow(send, "block long, part long, grams binary, target binary, every binary")
+              .groupBy("part").applyInArrow(corpus_counts, "block long, part long, target binary, every binary"))
 
     def score(part: pa.Table, model: pa.Table) -> pa.Table:
-        grams = model.column("gram").to_numpy().view(np.uint64)
-        order = np.argsort(grams)
-        grams, counts = grams[order], np.stack([model.column(c).to_numpy()[order] for c in ("target", "every")])
+        grams, model = block_counts(part)[0], model.sort_by("part")
+        counts = np.stack([np.concatenate(unpack(model.column(c))) for c in ("target", "every")])
         found = []
         for batch in text_slices(part.to_batches()):
             tokens, pairs, n = tokens_and_pairs(batch.column("text"))
