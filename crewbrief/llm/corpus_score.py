@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from crewbrief.llm.batches import in_small_batches, text_slices
@@ -41,6 +42,12 @@ def tokens_and_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return tokens[1:], scramble(tokens[:-1] * np.uint64(3) + tokens[1:]), np.diff(edges)
 
 
+def with_target(rows: pa.Table) -> pa.Table:
+    """A block's documents with a column target: whether a marking row names their key."""
+    docs, marks = (rows.filter(pc.equal(rows.column("mark"), mark)) for mark in (False, True))
+    return docs.append_column("target", pc.is_in(docs.column("key"), marks.column("key").combine_chunks()))
+
+
 def block_counts(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct tokens and pairs of a block, and their counts in its target documents and in all."""
     grams, marks = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
@@ -64,7 +71,7 @@ def unpack(packed: pa.ChunkedArray) -> list[np.ndarray]:
 
 def corpus_counts(shares: pa.Table) -> pa.Table:
     """Replace the counts that blocks sent for one part of all grams by those of the corpus, in the same order."""
-    grams = unpack(shares.column("grams"))
+    grams = [np.cumsum(steps) for steps in unpack(shares.column("grams"))]
     ends = np.cumsum([len(g) for g in grams])[:-1]
     _, at = np.unique(np.concatenate(grams), return_inverse=True)
     totals = {c: np.bincount(at, np.concatenate(unpack(shares.column(c))))[at] for c in ("target", "every")}
@@ -100,17 +107,19 @@ def score_documents(docs: DataFrame, target: DataFrame, text: str = "text", key:
     kind = docs.schema[key].dataType.simpleString()
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     parts = size // PART_BYTES + 1
-    marked = target.select(target[key].alias("_target")).where("_target is not null").distinct()
     block = F.pmod(F.xxhash64("key", "text"), F.lit(size // BLOCK_BYTES + 1))
-    rows = (in_small_batches(docs).select(docs[key].alias("key"), docs[text].alias("text"))
-            .join(marked, F.col("key") == F.col("_target"), "left")
-            .select(block.alias("block"), "key", "text", F.col("_target").isNotNull().alias("target")))
+    texts = in_small_batches(docs).select(docs[key].alias("key"), docs[text].alias("text")).select(block.alias("block"), "key", "text")
+    # Only keys meet the target's keys; those found go to the blocks that hold them, beside the texts.
+    marks = texts.select("block", "key").join(target.select(target[key].alias("_target")), F.col("key") == F.col("_target"), "left_semi")
+    rows = texts.withColumn("mark", F.lit(False)).union(marks.distinct().select("block", "key", F.lit(None).cast("string"), F.lit(True)))
 
     def send(docs: pa.Table) -> pa.Table:
-        counts = block_counts(docs)
+        counts = block_counts(with_target(docs))
         part = (counts[0] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
-        packed = [pa.array(map(pack, np.split(c, starts[1:])), pa.binary()) for c in counts]
+        names, *numbers = (np.split(c, starts[1:]) for c in counts)
+        steps = [np.diff(n, prepend=np.uint64(0)) for n in names]  # smaller than the sorted hashes themselves
+        packed = [pa.array(map(pack, column), pa.binary()) for column in (steps, *numbers)]
         block = np.full(len(starts), docs.column("block")[0].as_py(), np.int64)
         return pa.table([pa.array(block), pa.array(part[starts].astype(np.int64)), *packed], ["block", "part", "grams", "target", "every"])
 
@@ -119,7 +128,8 @@ def score_documents(docs: DataFrame, target: DataFrame, text: str = "text", key:
               .groupBy("part").applyInArrow(corpus_counts, "block long, part long, target binary, every binary"))
 
     def score(part: pa.Table, model: pa.Table) -> pa.Table:
-        grams, model = block_counts(part)[0], model.sort_by("part")
+        part, model = with_target(part), model.sort_by("part")
+        grams = block_counts(part)[0]
         counts = np.stack([np.concatenate(unpack(model.column(c))) for c in ("target", "every")])
         found = []
         for batch in text_slices(part.to_batches()):
