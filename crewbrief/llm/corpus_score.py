@@ -48,15 +48,14 @@ def with_target(rows: pa.Table) -> pa.Table:
     return docs.append_column("target", pc.is_in(docs.column("key"), marks.column("key").combine_chunks()))
 
 
-def block_counts(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct tokens and pairs of a block, and their counts in its target documents and in all."""
+def block_grams(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens and pairs of a block, TOTAL for each token, and whether each stands in a target document."""
     grams, marks = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
     for batch in text_slices(docs.to_batches()):
         tokens, pairs, n = tokens_and_pairs(batch.column("text"))
         grams += [tokens, pairs, np.full(len(tokens), TOTAL)]
         marks += [np.repeat(batch.column("target").to_numpy(zero_copy_only=False), n)] * 3
-    names, at, every = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
-    return names, np.bincount(at, np.concatenate(marks), len(names)), every
+    return np.concatenate(grams), np.concatenate(marks)
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -114,12 +113,13 @@ def score_documents(docs: DataFrame, target: DataFrame, text: str = "text", key:
     rows = texts.withColumn("mark", F.lit(False)).union(marks.distinct().select("block", "key", F.lit(None).cast("string"), F.lit(True)))
 
     def send(docs: pa.Table) -> pa.Table:
-        counts = block_counts(with_target(docs))
-        part = (counts[0] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        grams, marks = block_grams(with_target(docs))
+        names, at, every = np.unique(grams, return_inverse=True, return_counts=True)
+        part = (names >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
-        names, *numbers = (np.split(c, starts[1:]) for c in counts)
+        names, target, every = (np.split(c, starts[1:]) for c in (names, np.bincount(at, marks, len(names)), every))
         steps = [np.diff(n, prepend=np.uint64(0)) for n in names]  # smaller than the sorted hashes themselves
-        packed = [pa.array(map(pack, column), pa.binary()) for column in (steps, *numbers)]
+        packed = [pa.array(map(pack, column), pa.binary()) for column in (steps, target, every)]
         block = np.full(len(starts), docs.column("block")[0].as_py(), np.int64)
         return pa.table([pa.array(block), pa.array(part[starts].astype(np.int64)), *packed], ["block", "part", "grams", "target", "every"])
 
@@ -129,7 +129,7 @@ def score_documents(docs: DataFrame, target: DataFrame, text: str = "text", key:
 
     def score(part: pa.Table, model: pa.Table) -> pa.Table:
         part, model = with_target(part), model.sort_by("part")
-        grams = block_counts(part)[0]
+        grams = np.unique(block_grams(part)[0])
         counts = np.stack([np.concatenate(unpack(model.column(c))) for c in ("target", "every")])
         found = []
         for batch in text_slices(part.to_batches()):
@@ -137,8 +137,8 @@ def score_documents(docs: DataFrame, target: DataFrame, text: str = "text", key:
             at = np.repeat(np.arange(len(n)), n)
             # The document's own share, of the target model only if it belongs to the target.
             share = np.stack([batch.column("target").to_numpy(zero_copy_only=False)[at], np.ones(len(at), bool)])
-            pair, token, total = (counts[:, np.searchsorted(grams, g)] - share * own for g, own in (
-                (pairs, own_counts(pairs, at)), (tokens, own_counts(tokens, at)), (np.full(len(at), TOTAL), n[at])))
+            pair, token = (counts[:, np.searchsorted(grams, g)] - share * own_counts(g, at) for g in (pairs, tokens))
+            total = counts[:, [np.searchsorted(grams, TOTAL)]] - share * n[at]
             starts = np.cumsum(n) - n
             before = np.roll(token, 1, axis=1)
             before[:, starts] = token[:, starts + n - 1]  # an edge stands before a text's first token, as at its end
