@@ -10,7 +10,7 @@ bundled data: runs happen at 20:30 on 2024-01-30, the last landed snapshot day.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from crewbrief.operators.personnel import new_person_logins, upsert_personnel_wi
 from crewbrief.plans import assignment as assignment_plan
 from crewbrief.plans import grading as grading_plan
 from crewbrief.plans import master_sync as sync_plan
+from crewbrief.plans import nightly
 from crewbrief.plans.replay import replay_personnel_days
 from crewbrief.session import workspace
 from crewbrief.streaming import assignments as stream_assign
@@ -30,7 +31,7 @@ from crewbrief.streaming import deadlines
 from crewbrief.streaming import master_sync as stream_sync
 from crewbrief.streaming.sources import landed_stream
 from crewbrief.sources import lms, orders, outbox, settings, snapshots
-from crewbrief.sources.tables import INPUT_TABLES, read_payloads, read_table, write_version
+from crewbrief.sources.tables import INPUT_TABLES, read_payloads, read_table, table_path, write_version
 from crewbrief.specs import CREWS, ENTERPRISES, LINKS, PERSONNEL, RAILWAYS
 
 RUN_TS = datetime(2024, 1, 30, 20, 30, 0)
@@ -310,8 +311,7 @@ def append_status_history(spark: SparkSession, root: str, run_ts: datetime = RUN
     history = read_table(spark, root, "status_history")
     rows = history_ops.append_status_history(history, changes, run_ts)
     out = workspace(spark, "append_status_history")
-    written = write_version(rows, f"{out}/new_rows")
-    write_version(history_ops.append_rows(history, written), f"{out}/status_history")
+    written = write_version(rows, f"{out}/status_history_added")
     return written.select("jp_instructions_id", "index", "status", "lms_status", "date_set", "date_sent")
 
 
@@ -421,29 +421,24 @@ def catch_up_assignments(spark: SparkSession, root: str) -> DataFrame:
 
     The new workers, plans, briefings and first status rows, and the late enrolment ids, are written to the workspace.
     """
-    out = workspace(spark, "catch_up_assignments")
     t = {name: read_table(spark, root, name) for name in ("worker_registry", "job_plans", "briefings", "status_history")}
-    replies = read_payloads(spark, root, "lms_replies")
-    acks, persons = lms.lms_ack_decode(replies), lms.lms_person_decode(replies)
-    decoded = write_version(_orders_decoded(spark, root), f"{out}/orders")
-    workers = write_version(assign.register_workers(t["worker_registry"], decoded), f"{out}/worker_registry_added")
-    plans = write_version(assign.register_job_plans(t["job_plans"], decoded), f"{out}/job_plans_added")
-    registry, all_plans = t["worker_registry"].unionByName(workers), t["job_plans"].unionByName(plans)
-    matches = assign.lms_person_match(registry, persons)
-    known = assign.attach_lookups(assign.landed_orders(decoded), registry, all_plans)
+    found = nightly.catch_up_assignments(t, read_payloads(spark, root, "order_replies"), read_payloads(spark, root, "lms_replies"),
+                                         RUN_TS, workspace(spark, "catch_up_assignments"))
     columns = ["jp_instructions_id", "jp_id", "personal_id", "date"]
-    new = (known.filter("personal_id is not null and jp_id is not null")
-           .select(F.col("jpinstructionsid").alias("jp_instructions_id"), "jp_id", "personal_id", F.col("req_date").alias("date"),
-                   F.lit(None).cast("bigint").alias("sdo_mmember_id"))
-           .join(t["briefings"], "jp_instructions_id", "left_anti"))
-    new = write_version(assign.with_enrolments(new, assign.late_enrolments(new, all_plans, matches, acks)), f"{out}/briefings_added")
-    late = write_version(assign.late_enrolments(t["briefings"], all_plans, matches, acks), f"{out}/briefings_enrolled")
-    write_version(assignment_plan.new_history_rows(t["status_history"], new, RUN_TS), f"{out}/status_history_added")
-    enrolled = t["briefings"].select(columns).join(late, "jp_instructions_id")
-    return (new.select(*columns, "sdo_mmember_id", F.lit(True).alias("added"))
+    enrolled = t["briefings"].select(columns).join(found.enrolled, "jp_instructions_id")
+    return (found.briefings.select(*columns, "sdo_mmember_id", F.lit(True).alias("added"))
             .unionByName(enrolled.select(*columns, "sdo_mmember_id", F.lit(False).alias("added"))))
 
 
+def nightly_runs(spark: SparkSession, root: str, nights: tuple[datetime, ...] = (RUN_TS - timedelta(days=1), RUN_TS)) -> DataFrame:
+    """The whole evening cycle on successive days; per run and table, how many rows were added and changed."""
+    landed = {"snapshot_pages": _pages(spark, root)} | {
+        name: read_payloads(spark, root, name) for name in ("order_replies", "lms_replies")}
+    stored = [name for name in INPUT_TABLES if name not in landed]
+    return nightly.nightly_runs(spark, landed, {name: table_path(root, name) for name in stored}, list(nights),
+                                workspace(spark, "nightly_runs"))
+
+
 def insert_assignments(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """New briefings for resolved orders not stored yet (appended to the briefings)."""
     briefings = read_table(spark, root, "briefings")
@@ -572,6 +567,12 @@ def crew_compliance_by_day(spark: SparkSession, root: str) -> DataFrame:
     return reports.crew_compliance(read_table(spark, root, "briefings"), read_table(spark, root, "worker_registry"))
 
 
+def hierarchy_compliance(spark: SparkSession, root: str) -> DataFrame:
+    """Per upper enterprise: briefings and pass rate of everything below it."""
+    return reports.hierarchy_compliance(merge_links(spark, root), read_table(spark, root, "briefings"),
+                                        read_table(spark, root, "worker_registry"))
+
+
 # ------------------------------------------------------------------- streaming
 
 def stream_master_sync(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:

@@ -320,7 +320,10 @@ def enrolment_requests(resolved: DataFrame, briefings: DataFrame, matches: DataF
 
 
 def poll_summary(replies: DataFrame, decoded: DataFrame, enterprises: DataFrame) -> DataFrame:
-    """Per railway and request date: crews asked, replies, orders received, failed replies."""
+    """Per railway and request date: crews asked, replies, orders received, failed replies.
+
+    A reply that leaves out the enterprise or the crew counts as one from a crew of its own.
+    """
     railway = enterprises.groupBy("pred_id").agg(F.min("dor_kod").alias("dor_kod"))
     per_reply = decoded.groupBy("seq").agg(
         F.count_if(F.col("reject_reason").isNull()).alias("orders"),
@@ -328,7 +331,7 @@ def poll_summary(replies: DataFrame, decoded: DataFrame, enterprises: DataFrame)
     asked = (replies.filter(F.col("kind") == "orders").select("seq", "pred_id", "podr_id", "req_date")
              .join(per_reply, "seq", "left").join(railway, "pred_id", "left"))
     return asked.groupBy("dor_kod", "req_date").agg(
-        F.count_distinct("pred_id", "podr_id").alias("crews"),
+        F.count_distinct(F.struct("pred_id", "podr_id")).alias("crews"),
         F.count("*").alias("replies"),
         F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
         F.coalesce(F.sum("failed"), F.lit(0)).cast("bigint").alias("failed"))

@@ -26,7 +26,7 @@ def allocate_dense_ids(new_rows: DataFrame, order: list[str], start_after: int,
     Ids are dense and above every existing id; gaps below are not reused.
     ``order`` starts with the landing sequence, which buckets the numbering.
     """
-    ranked = number_rows(new_rows, [], order, "_rank", arrival_bucket(order[0]))
+    ranked = number_rows(new_rows, [], order, "_rank", arrival_bucket(order[0]), levels=2)
     return ranked.withColumn(id_col, (F.col("_rank") + F.lit(start_after)).cast("bigint")).drop("_rank")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewbrief.operators.dedupe import last_by_arrival
+from crewbrief.session import cut_lineage
 from crewbrief.specs import (DESIGNER_AT_LEAST, DESIGNER_EXACT, LMS_FAILED, LMS_NOT_STARTED, LMS_PASSED,
                              PASS_AT_LEAST, PASS_EXACT)
 
@@ -149,3 +150,30 @@ def closed_outcome_audit(briefings: DataFrame, plans: DataFrame, results: DataFr
                     F.coalesce(F.col("sdo_status_id") == LMS_PASSED, F.lit(False)).alias("stored_passed"),
                     ((F.col("status") == LMS_PASSED) & mark).alias("lms_passed"), "percent", "received_ts")
             .filter("stored_passed <> lms_passed"))
+
+
+def scopes(links: DataFrame) -> DataFrame:
+    """Every upper enterprise (pred_id) with itself and all enterprises below it (member), each once.
+
+    Each step follows the links of the pairs found by the step before, so cycles end.
+    """
+    links = cut_lineage(links.select("pred_v_id", "pred_n_id").distinct())
+    found = cut_lineage(links.select(F.col("pred_v_id").alias("pred_id"), F.col("pred_v_id").alias("member")).distinct())
+    reached = found
+    below = links.withColumnRenamed("pred_v_id", "member")
+    while not found.isEmpty():
+        step = found.join(below, "member").select("pred_id", F.col("pred_n_id").alias("member")).distinct()
+        found = cut_lineage(step.join(reached, ["pred_id", "member"], "left_anti"))
+        reached = reached.unionByName(found)
+    return reached
+
+
+def hierarchy_compliance(links: DataFrame, briefings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per upper enterprise: enterprises in its scope, their briefings, passes and pass rate (NULL without briefings)."""
+    passed = F.col("sdo_evaluation").isNotNull() & (F.col("sdo_status_id") == LMS_PASSED)
+    own = (briefings.join(registry.select("personal_id", F.col("pred_id").alias("member")), "personal_id")
+           .groupBy("member").agg(F.count("*").alias("briefings"), F.count_if(passed).alias("passed")))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    return (scopes(links).join(own, "member", "left").groupBy("pred_id")
+            .agg(F.count("*").alias("enterprises"), total("briefings"), total("passed"))
+            .withColumn("pass_rate", F.try_divide("passed", "briefings")))

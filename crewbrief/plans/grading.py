@@ -52,8 +52,8 @@ class GradingResult:
 
 def grade_briefings(briefings: DataFrame, plans: DataFrame, results: DataFrame, history: DataFrame,
                     run_ts: datetime, out: str | None = None) -> GradingResult:
-    """Grade all open briefings; with ``out``, write the next briefings and
-    history versions, the status message outbox and a log row."""
+    """Grade all open briefings; with ``out``, write the next briefings version,
+    the added history rows, the status message outbox and a log row."""
     changes = transitions(briefings, plans, results, run_ts)
     if out is not None:
         changes = write_version(changes, f"{out}/_transitions")
@@ -66,13 +66,10 @@ def grade_briefings(briefings: DataFrame, plans: DataFrame, results: DataFrame,
                 F.format_string("grading: %d changed, %d stored, %d reported", "n", "s", "r").alias("message"))
     if out is not None:
         next_briefings = write_version(next_briefings, f"{out}/briefings")
-        new_history = write_version(new_history, f"{out}/_new_history")
-        history = write_version(append_rows(history, new_history), f"{out}/status_history")
+        new_history = write_version(new_history, f"{out}/status_history_added")
         outbox = write_version(outbox, f"{out}/status_outbox")
         log = write_version(log, f"{out}/audit_log", mode="append")
-    else:
-        history = append_rows(history, new_history)
-    return GradingResult(changes.select(*TRANSITION_COLUMNS), next_briefings, history, new_history, outbox, log)
+    return GradingResult(changes.select(*TRANSITION_COLUMNS), next_briefings, append_rows(history, new_history), new_history, outbox, log)
 
 
 POLL_SECONDS = 600

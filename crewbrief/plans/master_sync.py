@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -82,12 +82,21 @@ def rejected_records(records: DataFrame, specs=ENTITIES) -> DataFrame:
     return out
 
 
-def audit_rows(rejects: DataFrame, summary: DataFrame, run_ts: datetime) -> DataFrame:
-    """Audit log rows: one per rejected record and one per entity summary."""
+def audit_rows(rejects: DataFrame, summary: DataFrame, run_ts: datetime,
+               errors: dict[str, str] | None = None) -> DataFrame:
+    """Audit log rows: one per rejected record and one per entity summary.
+
+    ``errors`` holds the error text of each entity that an error stopped.
+    """
     ts = F.lit(run_ts).cast("timestamp_ntz")
     reject_msg = F.format_string("master sync: %s record rejected (%s) at seq %d pos %d",
                                  F.col("entity"), F.col("reject_reason"), F.col("seq"), F.col("pos"))
+    error = F.lit(None).cast("string")
+    for entity, text in (errors or {}).items():
+        error = F.when(F.col("entity") == entity, F.lit(text)).otherwise(error)
     summary_msg = F.when(
+        error.isNotNull(), F.concat(F.lit("master sync: "), F.col("entity"), F.lit(" stopped by an error: "), error)
+    ).when(
         F.col("failed"), F.format_string("master sync: %s failed, no records", F.col("entity"))
     ).otherwise(F.format_string("master sync: %s inserted %d updated %d of %d records",
                                 F.col("entity"), F.col("inserted"), F.col("updated"), F.col("total")))
@@ -106,6 +115,7 @@ class SyncResult:
     mirrors: dict[str, DataFrame]
     rejects: DataFrame
     audit: DataFrame
+    errors: dict[str, str] = field(default_factory=dict)
 
 
 def master_sync(spark: SparkSession, pages: DataFrame, mirrors: dict[str, DataFrame],
@@ -116,7 +126,8 @@ def master_sync(spark: SparkSession, pages: DataFrame, mirrors: dict[str, DataFr
     version, the quarantined records, the audit rows and the summary are
     written below ``out`` (one folder per table) and returned re-read; the
     summary counts are observed while the mirrors are written, so no table
-    is scanned twice. A missing mirror starts empty.
+    is scanned twice. A missing mirror starts empty. An entity stopped by an
+    error is named in ``errors``; its mirror is carried over unchanged.
     """
     if out is None:
         return _lazy_sync(spark, pages, mirrors, day, run_ts)
@@ -126,6 +137,7 @@ def master_sync(spark: SparkSession, pages: DataFrame, mirrors: dict[str, DataFr
     # Partitioned by form, so each entity's scan prunes to its own records.
     records = write_version(records, f"{out}/_records", partition_by=["form_id"])
     totals = records_obs.get
+    errors: dict[str, str] = {}
 
     def sync_entity(spec: EntitySpec) -> tuple[tuple, DataFrame]:
         target = mirrors.get(spec.name)
@@ -140,10 +152,12 @@ def master_sync(spark: SparkSession, pages: DataFrame, mirrors: dict[str, DataFr
             mirror = write_version(merged.drop("action"), f"{out}/{MIRROR_TABLE[spec.name]}")
             counts = obs.get
             return (spec.name, int(counts["inserted"]), int(counts["updated"]), total, total == 0), mirror
-        except Exception:
-            # An entity that fails is reported and leaves its mirror as it was.
+        except Exception as error:
+            # The next version of a failed entity's mirror is the present one.
             log.exception("master sync of %s failed", spec.name)
-            return (spec.name, 0, 0, total, True), target
+            errors[spec.name] = f"{type(error).__name__}: {error}".splitlines()[0]
+            mirror = write_version(target, f"{out}/{MIRROR_TABLE[spec.name]}")
+            return (spec.name, 0, 0, total, True), mirror
 
     # Entities are independent: their jobs run side by side on the cluster.
     with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
@@ -152,8 +166,8 @@ def master_sync(spark: SparkSession, pages: DataFrame, mirrors: dict[str, DataFr
     next_mirrors = {spec.name: mirror for spec, (_, mirror) in zip(ENTITIES, results)}
     summary = write_version(spark.createDataFrame(rows, SUMMARY_SCHEMA), f"{out}/_summary")
     rejects = write_version(rejected_records(records), f"{out}/_rejects")
-    audit = write_version(audit_rows(rejects, summary, run_ts), f"{out}/audit_log", mode="append")
-    return SyncResult(summary, next_mirrors, rejects, audit)
+    audit = write_version(audit_rows(rejects, summary, run_ts, errors), f"{out}/audit_log", mode="append")
+    return SyncResult(summary, next_mirrors, rejects, audit, errors)
 
 
 def _lazy_sync(spark: SparkSession, pages: DataFrame, mirrors: dict[str, DataFrame],

@@ -131,6 +131,14 @@ def write_version(df: DataFrame, location: str, mode: str = "overwrite",
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+def complete_versions(spark: SparkSession, location: str) -> list[int]:
+    """Numbers of the completely written version folders (``<name>=<number>``) at ``location``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [s.getPath() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return [int(f.getName().split("=", 1)[1]) for f in folders if "=" in f.getName() and fs.exists(f.suffix("/_SUCCESS"))]
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, partition_column: str,
                     lower_bound: int, upper_bound: int, num_partitions: int,
                     properties: dict[str, str] | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ from the mirrors as they were before it. The result therefore always equals
 applying the days once each, in ascending order, however pages arrive.
 
 A ledger version per batch (``out/ledger/batch=<id>``) names the folder of
-every applied day. Every path written by a batch contains its batch id and is
+every applied day, and whether all its entities were applied. A day on which an
+error stopped an entity is applied again with the next batch. Every path written by a batch contains its batch id and is
 overwritten on replay, so re-running a batch after a failure writes the same
 data, and the stream checkpoint keeps committed batches from running twice.
 """
@@ -20,25 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewbrief.plans import master_sync as sync_plan
-from crewbrief.sources.tables import SCHEMAS, write_version
+from crewbrief.sources.tables import SCHEMAS, complete_versions, write_version
 from crewbrief.specs import MIRROR_TABLE
 
-LEDGER_SCHEMA = "snapshot_day date, folder string"
+LEDGER_SCHEMA = "snapshot_day date, folder string, complete boolean"
 
 
 def _latest_ledger(spark: SparkSession, out: str, before_batch: int) -> DataFrame | None:
     """The ledger written by the latest batch before ``before_batch``, if any."""
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(f"{out}/ledger")
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(fs_path):
-        return None
-    batches = []
-    for status in fs.listStatus(fs_path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            batch = int(name.split("=", 1)[1])
-            if batch < before_batch:
-                batches.append(batch)
+    batches = [b for b in complete_versions(spark, f"{out}/ledger") if b < before_batch]
     if not batches:
         return None
     return spark.read.schema(LEDGER_SCHEMA).parquet(f"{out}/ledger/batch={max(batches)}")
@@ -52,26 +43,24 @@ def _mirrors_at(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def apply_batch(spark: SparkSession, pages: DataFrame, batch_id: int, out: str,
                 initial_mirrors: dict[str, DataFrame], run_ts: datetime) -> None:
     """Stage one micro-batch of pages and (re)apply the days it touches."""
-    write_version(pages, f"{out}/pages/batch={batch_id}")
+    write_version(pages, f"{out}/pages/batch={batch_id}", partition_by=["snapshot_day"])
     touched = [r[0] for r in pages.select("snapshot_day").distinct().collect()]
     if not touched:
         return
     staged = spark.read.schema(SCHEMAS["snapshot_pages"]).parquet(f"{out}/pages")
     staged = staged.drop("batch") if "batch" in staged.columns else staged
     ledger = _latest_ledger(spark, out, batch_id)
-    applied = sorted(r[0] for r in ledger.collect()) if ledger is not None else []
-    folders = {r[0]: r[1] for r in ledger.collect()} if ledger is not None else {}
-    earliest = min(touched)
-    keep = [d for d in applied if d < earliest]
-    mirrors = _mirrors_at(spark, folders[keep[-1]]) if keep else dict(initial_mirrors)
+    applied = {r["snapshot_day"]: r for r in ledger.collect()} if ledger is not None else {}
+    earliest = min(touched + [day for day, r in applied.items() if not r["complete"]])
+    keep = sorted(day for day in applied if day < earliest)
+    mirrors = _mirrors_at(spark, applied[keep[-1]]["folder"]) if keep else dict(initial_mirrors)
     all_days = sorted(r[0] for r in staged.select("snapshot_day").distinct().collect())
-    new_folders = {d: folders[d] for d in keep}
+    rows = [tuple(applied[day]) for day in keep]
     for day in [d for d in all_days if d >= earliest]:
         folder = f"{out}/days/day={day.isoformat()}/batch={batch_id}"
         result = sync_plan.master_sync(spark, staged, mirrors, day, run_ts, out=folder)
         mirrors = result.mirrors
-        new_folders[day] = folder
-    rows = [(d, f) for d, f in sorted(new_folders.items())]
+        rows.append((day, folder, not result.errors))
     write_version(spark.createDataFrame(rows, LEDGER_SCHEMA), f"{out}/ledger/batch={batch_id}")
 
 
@@ -92,7 +81,7 @@ def summary(spark: SparkSession, out: str) -> DataFrame:
     if ledger is None:
         return spark.createDataFrame([], "snapshot_day date, " + sync_plan.SUMMARY_SCHEMA)
     parts = []
-    for day, folder in sorted(ledger.collect()):
+    for day, folder, _ in sorted(ledger.collect()):
         parts.append(spark.read.schema(sync_plan.SUMMARY_SCHEMA).parquet(f"{folder}/_summary")
                      .select(F.lit(day).alias("snapshot_day"), "*"))
     result = parts[0]

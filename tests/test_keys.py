@@ -79,3 +79,10 @@ def test_value_buckets_split_large_keys(spark):
     df = spark.createDataFrame([("a", k) for k in [0, 1, 4095, 4096, 9000, 10 ** 12]], "g string, k bigint")
     got = sorted((r["k"], r["n"]) for r in running_count(df, ["g"], ["k"], "n", value_bucket("k")).collect())
     assert got == [(0, 1), (1, 2), (4095, 3), (4096, 4), (9000, 5), (10 ** 12, 6)]
+
+
+def test_totals_summed_in_levels(spark):
+    seqs = [0, 1, 63, 64, 300_000, 300_001, 10 ** 7, 10 ** 9]
+    df = spark.createDataFrame([(s,) for s in seqs], "seq bigint")
+    got = {r["seq"]: r["n"] for r in running_count(df, [], ["seq"], "n", arrival_bucket(), levels=2).collect()}
+    assert got == {s: i + 1 for i, s in enumerate(seqs)}

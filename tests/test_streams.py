@@ -53,12 +53,34 @@ def test_stream_master_sync_equals_batch_and_survives_restart(spark, sf001, tmp_
                       + [(day2, *tuple(r)) for r in second.summary.collect()])
         assert got == want
     ledger = stream_sync._latest_ledger(spark, out, 1 << 62)
-    last_folder = dict(ledger.collect())[day2]
+    last_folder = dict(ledger.select("snapshot_day", "folder").collect())[day2]
     for entity, table in MIRROR_TABLE.items():
         stored = spark.read.schema(SCHEMAS[table]).parquet(f"{last_folder}/{table}")
         assert sorted(stored.collect()) == sorted(second.mirrors[entity].collect()), entity
 
 
+def test_failed_entity_catches_up_with_the_next_day(spark, sf001, tmp_path, monkeypatch):
+    pages, out = read_table(spark, sf001, "snapshot_pages"), str(tmp_path / "stream")
+    day1, day2 = date(2024, 1, 29), date(2024, 1, 30)
+    apply_entity = sync_plan.apply_entity
+
+    def failing(target, records, spec, run_ts):
+        if spec.name == "crews":
+            raise OSError("crews are out of reach")
+        return apply_entity(target, records, spec, run_ts)
+
+    monkeypatch.setattr(sync_plan, "apply_entity", failing)
+    stream_sync.apply_batch(spark, pages.filter(F.col("snapshot_day") == day1), 0, out, _mirrors(spark, sf001), RUN)
+    folder = stream_sync._latest_ledger(spark, out, 1).first()["folder"]
+    assert spark.read.parquet(f"{folder}/crew_mirror").count() == read_table(spark, sf001, "crew_mirror").count()
+    assert spark.read.parquet(f"{folder}/audit_log").filter("message like '%crews%out of reach%'").count() == 1
+
+    monkeypatch.setattr(sync_plan, "apply_entity", apply_entity)
+    stream_sync.apply_batch(spark, pages.filter(F.col("snapshot_day") == day2), 1, out, _mirrors(spark, sf001), RUN)
+    got = {(r["snapshot_day"], r["failed"]) for r in stream_sync.summary(spark, out).filter("entity = 'crews'").collect()}
+    assert got == {(day1, False), (day2, False)}
+
+
 def test_stream_assignments_once_across_overlapping_polls(spark, sf001, tmp_path):
     replies = read_table(spark, sf001, "order_replies")
     landing = str(tmp_path / "landing")
