@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -123,8 +124,8 @@ class Forest:
                 root[:] = root[root]
 
 
-def colliding(table: pa.Table) -> np.ndarray:
-    """Rows of each cell connected by pairs with at least MATCHES equal signature coordinates."""
+def colliding(table: pa.Table, matches: int = MATCHES) -> np.ndarray:
+    """Rows of each cell connected by pairs with at least ``matches`` equal signature coordinates."""
     cell = table.column("cell").to_numpy()
     values = table.column("signature").chunk(0).flatten() if table.num_rows else pa.array([], pa.int32())
     signature = values.to_numpy().reshape(-1, COORDINATES)
@@ -137,7 +138,7 @@ def colliding(table: pa.Table) -> np.ndarray:
         # Rows already connected need no count.
         open_rows = rows[forest.root[rows] != forest.root[rows + gap]]
         for part in np.array_split(open_rows, len(open_rows) // 50_000 + 1):
-            same = (signature[part] == signature[part + gap]).sum(1) >= MATCHES
+            same = (signature[part] == signature[part + gap]).sum(1) >= matches
             forest.unite(part[same], part[same] + gap)
     return forest.root
 
@@ -171,19 +172,19 @@ def confirmed(percent: int) -> Callable[[pa.Table], np.ndarray]:
     return join
 
 
-def candidate_groups(classes: DataFrame) -> DataFrame:
-    """Classes (id, signature) connected by enough collisions: node, root."""
+def candidate_groups(classes: DataFrame, matches: int = MATCHES) -> DataFrame:
+    """Classes (id, signature) connected by at least ``matches`` collisions: node, root."""
     postings = classes.select("id", F.posexplode("signature").alias("coordinate", "value"))
     shared = postings.groupBy("coordinate", "value").agg(F.count("*").alias("size")).where("size > 1")
     # A class's unshared coordinates are its rarest; what they leave of the prefix is taken from the shared ones.
-    prefix = F.greatest(F.lit(0), COORDINATES - MATCHES + 1 - (COORDINATES - F.size("pairs")))
+    prefix = F.greatest(F.lit(0), COORDINATES - matches + 1 - (COORDINATES - F.size("pairs")))
     posted = (postings.join(shared, ["coordinate", "value"])
               .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("size", "coordinate", "value"))).alias("pairs"))
               .select("id", F.explode(F.slice("pairs", F.lit(1), prefix)).alias("pair"))
               .select("id", "pair.size", F.xxhash64("pair.coordinate", "pair.value").alias("posting")))
     kept = posted.groupBy("posting").agg(F.count("*").alias("members")).where("members > 1")
     members = posted.join(kept, "posting").join(classes, "id").select("id", "posting", "members", "signature")
-    return connected_components(joined_up(dealt(members, "posting", F.col("members")).drop("members", "half"), colliding))
+    return connected_components(joined_up(dealt(members, "posting", F.col("members")).drop("members", "half"), partial(colliding, matches=matches)))
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -50,6 +50,17 @@ def test_lines_on_many_sites_go_and_copies_stay(spark):
     assert remove_shared_lines(docs.limit(0)).count() == 0
 
 
+def test_fixed_passages_go_whatever_their_neighbours_and_copies(spark):
+    # Made-up rows: a footer of three lines on twelve sites, and 200 copies of one text that ends with it.
+    footer = "Terms of use apply.\nAll rights reserved.\nContact the editor."
+    own = {i: f"Story {i} tells of number {i} and how {i} went to town {i} with friend {i} on day {i} of year {i}." for i in range(36)}
+    copied = "A long tale that many sites took over word for word, of a miller and his seven sons.\nIt ends well for all of them but one."
+    rows = [(i, f"{text}\n{footer}", f"s{i % 12}") for i, text in own.items()]
+    rows += [(100 + i, f"{copied}\n{footer}", f"s{i % 12}") for i in range(200)]
+    got = {r.doc_id: r.text for r in remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == own | {100 + i: copied for i in range(200)}
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 60), st.floats(0.05, 10)), min_size=1, max_size=8))
 def test_no_source_strays_by_a_block(sources):
