@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from crewbrief.llm.language import UNKNOWN, identify_language, learn_languages
-from crewbrief.llm.mixing import in_training_order, mix_sources
+from crewbrief.llm.mixing import in_training_order, mix_sources, with_position
 from crewbrief.llm.near_copies import keep_one_of_each
 from crewbrief.llm.site_lines import remove_shared_lines
 from crewbrief.llm.token_codec import encode_documents
@@ -41,8 +41,11 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of each document, in training order, with the text that they decode to."""
-    return encode_documents(docs, word_bpe_path())
+    """Token ids of each document, with the text that they decode to and its position in the training order.
+
+    Files are not read back in the order of their rows, so the order is kept as a column.
+    """
+    return encode_documents(with_position(docs), word_bpe_path(), also=("position",))
 
 
 STAGES = [

@@ -14,7 +14,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 
 def fair_slots(blocks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,3 +90,17 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, fla
 def in_training_order(mixed: DataFrame, key: str = "doc_id") -> DataFrame:
     """Sort mixed documents by slot, and within a block by a hash of ``key``; drops block and slot."""
     return mixed.orderBy("slot", F.xxhash64(key)).drop("block", "slot")
+
+
+def with_position(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` with position: each row's place, from 0 on, in the order that in_training_order gives.
+
+    The schedule depends only on the rows, so it is the same whatever order they are read in.
+    """
+    mixed = mix_sources(docs)
+    # One row for each block comes together here.
+    sizes = mixed.groupBy("slot").count()
+    starts = sizes.select(F.col("slot").alias("_slot"), (F.sum("count").over(Window.orderBy("slot")) - F.col("count")).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("slot").orderBy(F.xxhash64(key)))
+    return (mixed.withColumn("_within", within).join(starts, F.col("slot") == F.col("_slot"))
+            .withColumn("position", F.col("_start") + F.col("_within") - 1).drop("block", "slot", "_slot", "_start", "_within"))

@@ -106,8 +106,8 @@ class TokenCodec:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-def encode_documents(docs: DataFrame, path: str, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per document: key, ids (token ids) and decoded (the text that the ids stand for).
+def encode_documents(docs: DataFrame, path: str, text: str = "text", key: str = "doc_id", also: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: key, the columns named in ``also``, ids (token ids) and decoded (the text that the ids stand for).
 
     A null or empty text has no ids and decodes to ''; repeated rows give repeated
     results and other columns are left out. Decoding keeps special tokens. ``path``
@@ -118,9 +118,9 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text", key: str =
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             ids = codec.value.encode(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_pydict({key: batch.column("key"), "ids": pa.array(ids, pa.list_(pa.int32())),
+            yield pa.RecordBatch.from_pydict({key: batch.column("key"), **{c: batch.column(c) for c in also}, "ids": pa.array(ids, pa.list_(pa.int32())),
                                               "decoded": pa.array(map(codec.value.decode, ids), pa.string())})
 
-    kind = docs.schema[key].dataType.simpleString()
-    columns = in_small_batches(docs).select(docs[key].alias("key"), docs[text].alias("text"))
-    return columns.mapInArrow(encode, f"`{key}` {kind}, ids array<int>, decoded string")
+    kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in (key, *also))
+    columns = in_small_batches(docs).select(docs[key].alias("key"), docs[text].alias("text"), *also)
+    return columns.mapInArrow(encode, f"{kinds}, ids array<int>, decoded string")
