@@ -34,6 +34,8 @@ DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search di
 DROPPED_NAMES = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus
 footer header login masthead menu nav navbar navigation newsletter notice paywall popup promo promoted related respond share sharing
 sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split())
+#: Classes of reader comments, which HTML marks as articles too.
+COMMENT_NAMES = frozenset({"comment", "comment-body"})
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\b(hidden)\b""", re.I)
 #: Elements that end an open one of the same kind, as their end tags may be left out.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -45,17 +47,20 @@ HOST_PARTS = 64
 
 @dataclass
 class Element:
-    """An element of a page; ``parts`` holds text, elements, and None where a block begins or ends."""
+    """An element of a page; ``parts`` holds text, elements, and None where a block begins or ends.
+
+    ``dropped`` says what makes it no part of the article: "kind" (tag, role or hidden), "name" (class or id) or nothing.
+    """
 
     tag: str
-    dropped: bool = False
+    dropped: str = ""
     parts: list = field(default_factory=list)
 
 
 def parse(page: str) -> Element:
     """The element tree of a page. Unclosed elements end with their parent; stray end tags are ignored."""
     root = Element("html")
-    stack, at = [root], 0
+    stack, at, marked = [root], 0, False
     for match in MARKUP.finditer(page):
         if match.start() > at:
             stack[-1].parts.append(page[at:match.start()])
@@ -84,25 +89,36 @@ def parse(page: str) -> Element:
             if stack[-1].tag in CLOSES.get(tag, ()):
                 stack.pop()
             element = Element(tag, unwanted(tag, match[4], stack))
+            if tag in ARTICLE and not ((marked or any(e.dropped for e in stack)) and is_comment(match[4])):
+                # Names tell nothing against an article and what holds it: "has-sidebar", "comments-open".
+                marked = True
+                for e in (*stack, element):
+                    e.dropped = e.dropped.replace("name", "")
             stack[-1].parts.append(element)
             stack.append(element)
     stack[-1].parts.append(page[at:])
     return root
 
 
-def unwanted(tag: str, attributes: str, above: list[Element]) -> bool:
-    """Whether an element's own tag, role, class or id says that it is no part of the article."""
+def unwanted(tag: str, attributes: str, above: list[Element]) -> str:
+    """What says that an element is no part of the article: "kind" (its tag, role or hidden), "name" (its class or id) or nothing."""
     if tag in DROPPED_TAGS or tag == "header" and not any(e.tag in ARTICLE for e in above):
-        return True
+        return "kind"
     if not attributes or tag in ("html", "body"):
-        return False
+        return ""
+    found = ""
     for name, *values, hidden in ATTRIBUTE.findall(attributes):
         value = "".join(values).lower()
         if hidden or name.lower() == "role" and value in DROPPED_ROLES:
-            return True
+            return "kind"
         if name.lower() != "role" and not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+            found = "name"
+    return found
+
+
+def is_comment(attributes: str) -> bool:
+    """Whether an article's class or id is that of a reader comment; it is one when it follows an article or is in a dropped element."""
+    return any(not COMMENT_NAMES.isdisjoint("".join(values).lower().split()) for _, *values, _ in ATTRIBUTE.findall(attributes or ""))
 
 
 def content(element: Element, templates: frozenset[int], out: list[str]) -> None:

@@ -54,6 +54,10 @@ def test_scores_equal_those_counted_by_hand(spark):
     ('<body><div class="cookie notice">c</div><div id=comments><p>no</div><div title="a > b">yes</div><form><p>f</form> end', "yes end"),
     ("<p>open <b>bold<p>next<ul><li>1<li>2</ul><!-- <p>gone -->\n\t tail <", "open bold next 1 2 tail <"),
     ("<article>1 < 2<p> x y</article><article class=comment>c</article>", "1 < 2 x y"),
+    ('<div class="layout has-sidebar"><div class=sidebar>s</div><article>a</article></div>', "a"),
+    ('<article class="post comments-open">a</article><div id=comments><article class=comment>c</article></div>', "a"),
+    ('<div id="header-social"><main class="share"><p>a</main></div><article class="comment-free">b</article>', "a b"),
+    ('<p>a<div id=comments><article class=comment>c</article></div>', "a"), ("<article class=comment>a</article>", "a"),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
