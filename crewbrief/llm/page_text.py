@@ -1,7 +1,7 @@
 """Main text of web pages, with site templates removed.
 
-Page elements are hashed with all they hold, and Spark counts on how many pages of a
-host each hash occurs. Elements that recur on many pages belong to the site's
+Page elements are hashed with all they hold, and Spark counts on how many different
+pages of a host each hash occurs. Elements that recur on many pages belong to the site's
 template and go, besides those whose tag, role or class says that they are no part of
 the article.
 """
@@ -41,10 +41,6 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-#: Parts that each host's pages are dealt to.
-HOST_PARTS = 64
-
-
 @dataclass
 class Element:
     """An element of a page; ``parts`` holds text, elements, and None where a block begins or ends.
@@ -147,9 +143,9 @@ def elements(element: Element, inside: bool = False) -> Iterator[tuple[Element,
             yield from elements(part, inside or part.tag in ARTICLE)
 
 
-def template_candidates(page: str) -> set[int]:
-    """Hashes of the elements that may be a site's template: blocks, and within an article only boxes around text."""
-    return {subtree_hash(e) for e, inside in elements(parse(page))
+def template_candidates(root: Element) -> set[int]:
+    """Hashes of a page's elements that may be a site's template: blocks, and within an article only boxes around text."""
+    return {subtree_hash(e) for e, inside in elements(root)
             if e.tag not in INLINE and e.tag not in ARTICLE and e.tag != "body" and not (inside and e.tag in PROSE)}
 
 
@@ -164,29 +160,34 @@ def main_text(page: str, templates: frozenset[int] = frozenset()) -> str:
     return " ".join(html.unescape("".join(pieces)).split())
 
 
-def extract_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.2, key: str = "page_id", url: str = "url",
+def extract_text(pages: DataFrame, min_pages: int = 10, key: str = "page_id", url: str = "url",
                  page: str = "html") -> DataFrame:
     """One row per page: key, url, text (main text, '' if none), n_chars.
 
-    An element is a template when it occurs on at least ``min_pages`` pages of its host
-    and on ``min_share`` of them. Null or empty pages give ''. Pages without a host
-    count as one site. Other columns are left out.
+    An element is a template when it occurs on at least ``min_pages`` pages of its host,
+    pages with the same text counted once, so that a page under many addresses keeps
+    its text. Null or empty pages give ''. Pages without a host count as one site.
+    Other columns are left out.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    rows = in_small_batches(pages).select(pages[key].alias("key"), pages[url].alias("url"), host.alias("host"), pages[page].alias("text"))
+    rows = in_small_batches(pages).select(pages[key].alias("key"), pages[url].alias("url"), F.xxhash64(host).alias("host"),
+                                          F.xxhash64(host, page, key).alias("row"), pages[page].alias("text"))
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = [(host, h) for host, text in zip(batch.column("host").to_pylist(), batch.column("text").to_pylist())
-                     for h in template_candidates(text)]
-            yield pa.RecordBatch.from_pydict({"host": pa.array([f[0] for f in found], pa.string()),
-                                              "element": pa.array([f[1] for f in found], pa.int64())})
-
-    counted = rows.select("host", "text").mapInArrow(candidates, "host string, element long").groupBy("host", "element").count()
-    sizes = rows.groupBy("host").agg(F.count("*").alias("pages"))
-    # At most (elements per page / min_share) hashes recur on a host, however many pages it has.
-    templates = (counted.where(F.col("count") >= min_pages).join(sizes, "host").where(F.col("count") >= min_share * F.col("pages"))
-                 .groupBy("host").agg(F.collect_list("element").alias("templates")))
+            found = []
+            for host, row, text in zip(*(batch.column(c).to_pylist() for c in ("host", "row", "text"))):
+                root = parse(text)
+                whole = subtree_hash(root)
+                found += [(host, row, whole, h) for h in template_candidates(root)]
+            yield pa.RecordBatch.from_pydict({name: pa.array([f[i] for f in found], pa.int64())
+                                              for i, name in enumerate(("host", "row", "whole", "element"))})
+
+    held = rows.select("host", "row", "text").mapInArrow(candidates, "host long, row long, whole long, element long")
+    templates = (held.groupBy("host", "element").agg(F.count_distinct("whole").alias("pages"))
+                 .where(F.col("pages") >= min_pages).select("host", "element"))
+    # Each page gets only the templates that it holds, however many its host has.
+    own = held.join(templates, ["host", "element"]).groupBy("row").agg(F.collect_set("element").alias("templates"))
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -196,8 +197,5 @@ def extract_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.2,
                                               "n_chars": pa.array(map(len, texts), pa.int64())})
 
     kind = pages.schema[key].dataType.simpleString()
-    # The pages of a large host are spread over many tasks, each with a copy of its templates.
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(HOST_PARTS)))
-    templates = templates.withColumn("part", F.explode(F.expr(f"sequence(0L, {HOST_PARTS - 1}L)")))
-    return (rows.join(templates, ["host", "part"], "left").select("key", "url", "text", "templates")
+    return (rows.join(own, "row", "left").select("key", "url", "text", "templates")
             .mapInArrow(extract, f"key {kind}, url string, text string, n_chars long").withColumnsRenamed({"key": key, "url": url}))

@@ -71,6 +71,13 @@ def test_templates_of_a_host_go(spark):
     assert got == {**{i: f"text {i}" for i in range(30)}, 100: "", 101: "", 102: "Follow us"}
 
 
+def test_templates_of_one_section_go_and_repeated_pages_stay(spark):
+    rows = [(i, f"http://a.example/{i}", f"<div>text {i}</div>" + "<div>Our offers</div>" * (i < 12)) for i in range(100)]
+    rows += [(100 + i, f"http://a.example/same?{i}", "<div>One page, many addresses</div>") for i in range(12)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"text {i}" for i in range(100)}, **{100 + i: "One page, many addresses" for i in range(12)}}
+
+
 def test_articles_of_sf001_are_whole(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     got = extract_text(pages).collect()
