@@ -9,12 +9,15 @@ from crewbrief.llm.language import identify_language, learn_languages
 from crewbrief.llm.mixing import mix_sources
 from crewbrief.llm.near_copies import near_copies
 from crewbrief.llm.page_text import extract_text
+from crewbrief.llm.simhash import fingerprint_groups
 from crewbrief.llm.site_lines import remove_shared_lines
 from crewbrief.llm.token_codec import encode_documents
 from crewbrief.llm.token_counts import count_tokens
+from crewbrief.llm.vector_codes import encode_vectors, learn_codebooks
 from crewbrief.llm.vector_search import top_scores
 from crewbrief.llm.versions import fingerprint_edits
 from crewbrief.llm.word_bpe import word_bpe_path
+from crewbrief.session import cut_lineage
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -77,3 +80,18 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def cleaned_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that ten or more sites share."""
     return remove_shared_lines(table(spark, root, "documents").select("doc_id", "source", "text"))
+
+
+def fingerprint_families(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the group that close fingerprints put it in."""
+    return fingerprint_groups(table(spark, root, "documents"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A 16-byte code for every vector, its error, the error of all vectors of its label, and the codebooks' digest."""
+    vectors = table(spark, root, "embeddings")
+    books = learn_codebooks(vectors)
+    coded = cut_lineage(encode_vectors(vectors, books, also=("label",)))
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
