@@ -189,8 +189,7 @@ per_reply AS (
            count(*) FILTER (WHERE reject_reason IS NOT NULL) AS failed
     FROM orders_decoded GROUP BY seq)
 SELECT r.dor_kod, o.req_date,
-       count(DISTINCT CASE WHEN o.pred_id IS NOT NULL AND o.podr_id IS NOT NULL THEN (o.pred_id, o.podr_id) END)
-           AS crews,
+       count(DISTINCT (o.pred_id, o.podr_id)) AS crews,
        count(*) AS replies, CAST(coalesce(sum(p.orders), 0) AS BIGINT) AS orders,
        CAST(coalesce(sum(p.failed), 0) AS BIGINT) AS failed
 FROM order_replies o LEFT JOIN per_reply p USING (seq) LEFT JOIN railway r USING (pred_id)

@@ -1,8 +1,8 @@
 """Decoding of landed work-order service replies (SOAP XML bodies).
 
-Bodies are parsed with ``from_xml`` against a declared schema with namespace
-prefixes ignored; unknown elements are skipped by the schema and text keeps
-its surrounding spaces. Unparseable bodies land in ``_corrupt_record``.
+Bodies are parsed once against a declared schema with namespace prefixes
+ignored; unknown elements are skipped by the schema and text keeps its
+surrounding spaces. The same parse tells whether a body is well-formed.
 """
 
 from __future__ import annotations
@@ -11,41 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewbrief.functions.text import strict_long
+from crewbrief.sources.xml import parse_document, well_formed
 
 JPI_FIELDS = ["jpinstructionsid", "targstartdate", "jpnum", "personid", "pred", "podr",
               "tpperson", "displayname", "comments"]
 _JPI = "struct<" + ", ".join(f"{f}: string" for f in JPI_FIELDS) + ">"
-REPLY_SCHEMA = (
-    f"Body struct<GetJpiResponse: struct<JPI: array<{_JPI}>, code: string, description: string>, "
-    "SetJpiStatusResponse: struct<code: string, description: string>, "
-    "Fault: struct<faultcode: string, faultstring: string>>, _corrupt_record string"
+# The content of a reply's root element, Envelope.
+ENVELOPE = (
+    f"struct<Body: struct<GetJpiResponse: struct<JPI: array<{_JPI}>, code: string, description: string>, "
+    "SetJpiStatusResponse: struct<code: string, description: string>>>"
 )
-XML_OPTIONS = {
-    "ignoreNamespace": "true",
-    "ignoreSurroundingSpaces": "false",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-}
 
 FAULT, MALFORMED = "fault", "malformed"
 
 ORDER_COLUMNS = ["seq", "pos", "received_ts", "pred_id", "podr_id", "req_date", *JPI_FIELDS, "reject_reason"]
 
 
-# What may hold markup that does not count as such, a Fault element at any depth,
-# and text that follows the last tag.
+# What may hold markup that does not count as such, and a Fault element at any depth.
 _UNPARSED = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
 _FAULT_TAG = r"<([^\s<>/:]+:)?Fault[\s/>]"
-_TEXT_AFTER_ROOT = r"[^\s>][^>]*\z"
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
-    """Replies with their parsed body in ``x`` and ``reject_reason`` for faults and bad XML."""
-    parsed = replies.withColumn("x", F.from_xml("body", REPLY_SCHEMA, XML_OPTIONS))
-    markup = F.regexp_replace("body", _UNPARSED, "")
-    malformed = F.col("x._corrupt_record").isNotNull() | F.col("x").isNull() | markup.rlike(_TEXT_AFTER_ROOT)
-    reason = F.when(malformed, F.lit(MALFORMED)).when(markup.rlike(_FAULT_TAG), F.lit(FAULT))
-    return parsed.withColumn("reject_reason", reason)
+    """Replies with their parsed envelope in ``x`` and ``reject_reason`` for faults and bad XML."""
+    parsed = replies.withColumn("_document", parse_document(F.col("body"), "Envelope", ENVELOPE, {"ignoreNamespace": "true"}))
+    fault = F.contains("body", F.lit("Fault")) & F.regexp_replace("body", _UNPARSED, "").rlike(_FAULT_TAG)
+    reason = F.when(~well_formed(F.col("_document"), "Envelope"), F.lit(MALFORMED)).when(fault, F.lit(FAULT))
+    return parsed.withColumn("reject_reason", reason).withColumn("x", F.try_element_at("_document.Envelope", F.lit(1))).drop("_document")
 
 
 def work_orders_decode(replies: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Versioned XML settings documents: values by path, polling routes, section changes.
 
-Documents are screened once with ``from_xml`` (a corrupt-record column marks
-malformed ones) so that path extraction only ever sees well-formed XML.
+Documents are screened once by a strict check, so that path extraction only ever
+sees well-formed XML.
 """
 
 from __future__ import annotations
@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from crewbrief.functions.text import strict_long
 from crewbrief.sources.tables import decoded
+from crewbrief.sources.xml import XML_OPTIONS, parse_document, well_formed, without_prolog
 
 SECTIONS = ("assh2", "ekasui", "sdo")
-_SCREEN_SCHEMA = ", ".join(f"{s} array<string>" for s in SECTIONS) + ", _corrupt_record string"
+_SECTION_SCHEMA = ", ".join(f"{s} array<string>" for s in SECTIONS)
 # ``xs_any`` takes the inner XML of every child element, whatever its name.
 _GROUPS_SCHEMA = "ekasui array<struct<groups: array<struct<xs_any: array<string>>>>>"
 _GROUP_SCHEMA = "enabled array<string>, time_zone array<string>, dor array<struct<xs_any: array<string>>>"
-XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE",
-               "columnNameOfCorruptRecord": "_corrupt_record"}
 
 # Paths read from every settings version.
 SETTINGS_PATHS = ("assh2/enabled", "ekasui/enabled", "sdo/enabled", "sdo/server", "sdo/measure_group")
@@ -30,10 +29,10 @@ def screen(docs: DataFrame) -> DataFrame:
     A document that is not valid UTF-8 has no text and is not well-formed."""
     text = docs.select("doc_id", "version", F.try_validate_utf8(F.col("body").cast("string")).alias("xml")).dropDuplicates(
         ["doc_id", "version"])
-    parsed = text.withColumn("x", F.from_xml("xml", _SCREEN_SCHEMA, XML_OPTIONS))
-    well_formed = F.col("x").isNotNull() & F.col("x._corrupt_record").isNull()
-    return decoded(parsed.select("doc_id", "version", "xml", well_formed.alias("well_formed"),
-                                 *[F.element_at(f"x.{s}", 1).alias(s) for s in SECTIONS]))
+    checked = decoded(text.select("doc_id", "version", without_prolog(F.col("xml")).alias("xml"),
+                                  well_formed(parse_document(F.col("xml"))).alias("well_formed")))
+    parsed = checked.withColumn("x", F.when(F.col("well_formed"), F.from_xml("xml", _SECTION_SCHEMA, XML_OPTIONS)))
+    return decoded(parsed.select("doc_id", "version", "xml", "well_formed", *[F.element_at(f"x.{s}", 1).alias(s) for s in SECTIONS]))
 
 
 def _first_child_path(path: str) -> str:

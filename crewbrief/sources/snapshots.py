@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from crewbrief.functions.text import strict_long
 from crewbrief.specs import DELETE_MARK, EntitySpec
 
+# VARIANT values are limited to 128 MB and can take some three times their text. Larger pages are split as text.
+LARGE_PAGE_BYTES = 32 * 2**20
+
 
 def _fields_of(element: Column) -> Column:
     """Members of a record element as a text map, or NULL if it is no object.
@@ -25,6 +28,36 @@ def _fields_of(element: Column) -> Column:
     return F.map_filter(as_map, lambda k, v: v.isNotNull())
 
 
+def _page_records(body: Column) -> Column:
+    """Elements of the array in a page's greatest-named member, as VARIANTs; NULL where there is none.
+
+    The body is parsed as the only element of an array, so that text after its object is an error.
+    """
+    document = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    members = F.when(F.size(document) == 1, F.try_variant_get(F.try_element_at(document, F.lit(1)), "$", "map<string,variant>"))
+    return F.try_variant_get(F.element_at(members, F.array_max(F.map_keys(members))), "$", "array<variant>")
+
+
+def _large_page_records(body: Column) -> Column:
+    """The same for a page of any size: its array is cut into the texts of its elements, and each is parsed alone.
+
+    Elements that are no objects, nor strings holding one, come out as NULL.
+    """
+    document = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>")
+    members = F.when(F.size(document) == 1, F.try_element_at(document, F.lit(1)))
+    name = F.array_max(F.map_keys(members))
+    text = F.element_at(F.filter(F.map_entries(members), lambda member: member["key"] == name), -1)["value"]
+    # A string member can look like an array; only a real one has elements to a path. Names with a quote fit in no path.
+    elements = F.call_function("get_json_object", body, F.concat(F.lit("$['"), name, F.lit("'][*]")))
+    is_array = text.startswith("[") & (name.contains("'") | elements.isNotNull())
+
+    def record(element: Column) -> Column:
+        parsed = F.try_parse_json(element)
+        return F.when(F.try_variant_get(parsed, "$", "map<string,variant>").isNotNull(), parsed)
+
+    return F.when(is_array, F.transform(F.from_json(text, "array<string>"), record))
+
+
 def snapshot_decode(pages: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per record of every page: seq, form_id, snapshot_day, pos, fields.
 
@@ -33,21 +66,13 @@ def snapshot_decode(pages: DataFrame, distinct: bool = True) -> DataFrame:
     are already free of repeats). A body that is not a JSON object, or
     whose greatest-named member is not an array, gives no rows. A record that
     is neither an object nor a string holding object text gives an empty map.
+    Pages may be of any size that fits a row.
     """
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = (
-        (pages.dropDuplicates() if distinct else pages)
-        .select("seq", "form_id", "snapshot_day",
-                F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>").alias("members"))
-    )
-    arrays = parsed.select(
-        "seq", "form_id", "snapshot_day",
-        F.try_variant_get(
-            F.element_at("members", F.array_max(F.map_keys("members"))), "$", "array<variant>"
-        ).alias("records"),
-    )
-    exploded = arrays.select("seq", "form_id", "snapshot_day",
-                             F.posexplode("records").alias("pos", "record"))
+    body = F.col("body")
+    records = F.when(F.octet_length(body) > LARGE_PAGE_BYTES, _large_page_records(body)).otherwise(_page_records(body))
+    exploded = (pages.dropDuplicates() if distinct else pages).select(
+        "seq", "form_id", "snapshot_day", F.posexplode(records).alias("pos", "record"))
     inner_text = F.try_variant_get("record", "$", "string")
     fields = F.coalesce(
         _fields_of(F.col("record")),

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from time import monotonic
 
 from pyspark.sql import functions as F
 
+from crewbrief.sources import snapshots
 from crewbrief.sources.lms import lms_result_decode
 from crewbrief.sources.orders import work_orders_decode
-from crewbrief.sources.settings import group_routes, malformed_documents
+from crewbrief.sources.settings import group_routes, malformed_documents, section_changes, xml_extract
 from crewbrief.sources.snapshots import snapshot_decode
 from crewbrief.sources.tables import SCHEMAS, read_table
 from crewbrief.streaming.sources import landed_stream
@@ -31,6 +33,58 @@ def test_repeated_member_names_keep_their_page(spark):
     assert [r.fields for r in snapshot_decode(pages).orderBy("pos").collect()] == [{"a": "2"}, {"b": "3"}]
 
 
+ODD_PAGES = ['{"d": [{"a": 1, "b": null, "c": true, "e": " x "}, "{\\"a\\": \\"2\\"}", null, 5, "text", [1], {"a": {"b": 1}}]}', '{"d": "[{}]"}',
+             '{"a": 5, "d": [{"a": 1}], "b": {"x": 1}}', '{"z": 5, "d": [{"a": 1}]}', '{"d": [{"a": 1}]} rest', '{"d": [{"a": 1}]', '[{"a": 1}]',
+             '{"d": [{"a": 1}]}, {"d": [{"a": 2}]}', '{"d": [{"a": 1}], "d": [{"a": 2}]}', '{"d\'s": [{"a": 1}]}', '{"d": []}', "", "null",
+             '{"d": ["\\"{}\\"", 12345678901234567890, "{\\"a\\": 12345678901234567890}"]}', '{"Ж ключ": [{"имя": "Ким \\\\ А"}]}']
+
+
+def pages_of(spark, bodies):
+    return spark.createDataFrame([(i, 21530903, date(2024, 1, 30), TS, b) for i, b in enumerate(bodies)], SCHEMAS["snapshot_pages"])
+
+
+def test_large_pages_are_decoded_like_small_ones(spark, sf001, monkeypatch):
+    for pages in (pages_of(spark, ODD_PAGES), read_table(spark, sf001, "snapshot_pages")):
+        found = []
+        for limit in (snapshots.LARGE_PAGE_BYTES, -1):
+            monkeypatch.setattr(snapshots, "LARGE_PAGE_BYTES", limit)
+            found.append(sorted((r.seq, r.pos, sorted(r.fields.items())) for r in snapshot_decode(pages).collect()))
+            monkeypatch.undo()
+        assert found[0] and found[0] == found[1]
+    small = {(r.seq, r.pos): r.fields for r in snapshot_decode(pages_of(spark, ODD_PAGES)).collect()}
+    assert small[0, 0] == {"a": "1", "c": "true", "e": " x "} and small[0, 1] == {"a": "2"} and small[0, 2] == {}
+    assert {seq for seq, _ in small} == {0, 2, 8, 9, 13, 14}
+
+
+def test_a_page_beyond_the_variant_limit_gives_all_its_records(spark, tmp_path):
+    record = '{"dor_kod": "7", "Name": "' + "x" * 100_000 + '"}'
+    (tmp_path / "page.json").write_text('{"d": [' + ",".join([record] * 1400) + "]}")
+    page = spark.read.text(str(tmp_path / "page.json"), wholetext=True).selectExpr(
+        "1L AS seq", "21530903 AS form_id", "DATE'2024-01-30' AS snapshot_day", "value AS body")
+    rows = snapshot_decode(page, distinct=False).select(F.count("*"), F.max("pos"), F.min(F.length(F.col("fields")["Name"])))
+    assert tuple(rows.first()) == (1400, 1399, 100_000)
+
+
+def test_text_and_elements_after_the_root_are_malformed(spark):
+    good = "<settings><assh2><enabled>true</enabled></assh2></settings>"
+    bodies = [good, good + " rest", good + good, good + "<!-- note -->\n", "rest " + good, "\ufeff<?xml version='1.0'?>" + good, " <?xml version='1.0'?>" + good,
+              good[:-5], good.replace("true", "&none;"), "", good.replace("<assh2>", "<assh2 a=1>"), "<a/></landed-xml-document><landed-xml-document>"]
+    docs = spark.createDataFrame([(1, i, b.encode()) for i, b in enumerate(bodies)], "doc_id long, version int, body binary")
+    values = {(r.version, r.value) for r in xml_extract(docs).collect() if r.path == "assh2/enabled"}
+    assert values == {(0, "true"), (3, "true"), (5, "true")}
+    assert sorted(r.version for r in malformed_documents(docs).collect()) == [1, 2, 4, 6, 7, 8, 9, 10, 11]
+    assert group_routes(docs).count() == 0 and {r.version for r in section_changes(docs).collect()} == {3, 5}
+
+
+def test_assignment_survives_malformed_settings(spark, sf001):
+    from crewbrief.plans.assignment import latest_routes, measure_group
+
+    docs = read_table(spark, sf001, "settings_docs")
+    bad = docs.selectExpr("doc_id", "version + 1000 AS version", "encode(concat(decode(body, 'utf-8'), '<more/>'), 'utf-8') AS body")
+    assert sorted(latest_routes(docs.union(bad)).collect()) == sorted(latest_routes(docs).collect())
+    assert measure_group(docs.union(bad)) == measure_group(docs)
+
+
 def test_order_replies_with_faults_anywhere(spark):
     order = "<JPI><jpinstructionsid>5</jpinstructionsid><comments>a &lt;Fault&gt; b</comments></JPI>"
     envelope = "<s:Envelope xmlns:s='x'><s:Body>{}</s:Body></s:Envelope>".format
@@ -45,6 +99,15 @@ def test_order_replies_with_faults_anywhere(spark):
     assert got == {0: (5, None), 1: (None, "fault"), 2: (None, "fault"), 3: (None, "malformed"), 4: (5, None)}
 
 
+def test_a_long_comment_takes_time_in_proportion(spark):
+    order = "<Envelope><Body><GetJpiResponse><JPI><comments>{}</comments></JPI></GetJpiResponse></Body></Envelope>"
+    replies = spark.createDataFrame([(1, TS, "orders", 1, 2, date(2024, 1, 30), None, order.format("a b " * 250_000))], SCHEMAS["order_replies"])
+    work_orders_decode(replies).collect()
+    start = monotonic()
+    assert [len(r.comments) for r in work_orders_decode(replies).collect()] == [1_000_000]
+    assert monotonic() - start < 10
+
+
 def test_settings_with_bad_bytes_and_other_names(spark):
     good = ("<settings><ekasui><groups><north a='1'><enabled>true</enabled><time_zone>3</time_zone>"
             "<dor><code>4</code><kod>5</kod></dor></north></groups></ekasui></settings>").encode()

@@ -33,5 +33,6 @@ def test_replayed_micro_batch_writes_the_same_state(spark, sf001, tmp_path):
     stream_sync.apply_batch(spark, pages, 0, out, mirrors, RUN)   # the same batch again, as after a failure
     assert sorted(tuple(r) for r in stream_sync.summary(spark, out).collect()) == first
     assert sorted(stream_sync._latest_ledger(spark, out, 1).collect()) == ledger
-    staff = spark.read.parquet(f"{dict(ledger)[max(dict(ledger))]}/staff_mirror")
+    latest = max(ledger, key=lambda day: day["snapshot_day"])
+    staff = spark.read.parquet(f"{latest['folder']}/staff_mirror")
     assert staff.count() == staff.select("pred_id", "sotr_id").distinct().count()
