@@ -8,6 +8,8 @@ looks like an array is not an array) and runs in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,20 @@ def _fields_of(element: Column) -> Column:
     return F.map_filter(as_map, lambda k, v: v.isNotNull())
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly ``value`` worked out once however often it is used."""
+    return F.try_element_at(F.transform(F.array(value), use), F.lit(1))
+
+
 def _page_records(body: Column) -> Column:
     """Elements of the array in a page's greatest-named member, as VARIANTs; NULL where there is none.
 
     The body is parsed as the only element of an array, so that text after its object is an error.
     """
     document = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
-    members = F.when(F.size(document) == 1, F.try_variant_get(F.try_element_at(document, F.lit(1)), "$", "map<string,variant>"))
-    return F.try_variant_get(F.element_at(members, F.array_max(F.map_keys(members))), "$", "array<variant>")
+    page = _with(document, lambda d: F.when(F.size(d) == 1, F.try_variant_get(F.try_element_at(d, F.lit(1)), "$", "map<string,variant>")))
+    return _with(page, lambda members: F.try_variant_get(
+        F.element_at(members, F.array_max(F.map_keys(members))), "$", "array<variant>"))
 
 
 def _large_page_records(body: Column) -> Column:
@@ -43,19 +51,21 @@ def _large_page_records(body: Column) -> Column:
 
     Elements that are no objects, nor strings holding one, come out as NULL.
     """
-    document = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>")
-    members = F.when(F.size(document) == 1, F.try_element_at(document, F.lit(1)))
-    name = F.array_max(F.map_keys(members))
-    text = F.element_at(F.filter(F.map_entries(members), lambda member: member["key"] == name), -1)["value"]
-    # A string member can look like an array; only a real one has elements to a path. Names with a quote fit in no path.
-    elements = F.call_function("get_json_object", body, F.concat(F.lit("$['"), name, F.lit("'][*]")))
-    is_array = text.startswith("[") & (name.contains("'") | elements.isNotNull())
+    def last_member(members: Column) -> Column:
+        name = F.array_max(F.map_keys(members))
+        return F.element_at(F.filter(F.map_entries(members), lambda member: member["key"] == name), -1)
+
+    def is_array(member: Column) -> Column:
+        # A string member can look like an array; only a real one has elements to a path. Names with a quote fit in no path.
+        elements = F.call_function("get_json_object", body, F.concat(F.lit("$['"), member["key"], F.lit("'][*]")))
+        return member["value"].startswith("[") & (member["key"].contains("'") | elements.isNotNull())
 
     def record(element: Column) -> Column:
-        parsed = F.try_parse_json(element)
-        return F.when(F.try_variant_get(parsed, "$", "map<string,variant>").isNotNull(), parsed)
+        return _with(F.try_parse_json(element), lambda v: F.when(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), v))
 
-    return F.when(is_array, F.transform(F.from_json(text, "array<string>"), record))
+    document = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>")
+    page = _with(document, lambda d: F.when(F.size(d) == 1, last_member(F.try_element_at(d, F.lit(1)))))
+    return _with(page, lambda member: F.when(is_array(member), F.transform(F.from_json(member["value"], "array<string>"), record)))
 
 
 def snapshot_decode(pages: DataFrame, distinct: bool = True) -> DataFrame:
