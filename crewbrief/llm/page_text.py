@@ -19,15 +19,19 @@ from pyspark.sql import DataFrame, functions as F
 
 from crewbrief.llm.batches import in_small_batches, text_slices
 
-#: Comments, raw-text elements with their content, and tags (whose quoted values may hold '>').
+#: Comments, drawings closed at once, raw-text elements with their content, and tags (whose quoted values may hold '>').
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])[^>]*/>|<(script|style|noscript|template|textarea|iframe|svg|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|</?[a-zA-Z][^>]*>""", re.S | re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Flowing text: never a template by itself when inside an article.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li ol ul dl dt dd blockquote pre table tbody thead tr td th figure figcaption".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset({"article", "main"})
+NEVER_TEMPLATES = INLINE | ARTICLE | HEADINGS | {"body"}
+#: Parts of a whole page: a form that holds one was put around the page, as some publishing systems do.
+PAGE_PARTS = ARTICLE | {"nav", "header", "footer"}
 DROPPED_TAGS = frozenset("nav footer aside form button select head menu dialog".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu form".split())
 #: Words in a class or id that mark menus, page heads and feet, side bars, notices, adverts and reader comments.
@@ -36,7 +40,7 @@ footer header login masthead menu nav navbar navigation newsletter notice paywal
 sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split())
 #: Classes of reader comments, which HTML marks as articles too.
 COMMENT_NAMES = frozenset({"comment", "comment-body"})
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\b(hidden)\b""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 #: Elements that end an open one of the same kind, as their end tags may be left out.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -45,11 +49,14 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 class Element:
     """An element of a page; ``parts`` holds text, elements, and None where a block begins or ends.
 
-    ``dropped`` says what makes it no part of the article: "kind" (tag, role or hidden), "name" (class or id) or nothing.
+    ``dropped`` says what makes it no part of the article: "form", "kind" (another tag, role or hidden), "name" (class or
+    id) or nothing; ``inside`` whether it is part of an article. ``hash`` stands for its tag and all it holds.
     """
 
     tag: str
     dropped: str = ""
+    inside: bool = False
+    hash: int = 0
     parts: list = field(default_factory=list)
 
 
@@ -84,7 +91,11 @@ def parse(page: str) -> Element:
                 stack.pop()
             if stack[-1].tag in CLOSES.get(tag, ()):
                 stack.pop()
-            element = Element(tag, unwanted(tag, match[4], stack))
+            inside = stack[-1].inside or stack[-1].tag in ARTICLE
+            element = Element(tag, unwanted(tag, match[4], inside), inside)
+            if tag in PAGE_PARTS:
+                for e in stack:
+                    e.dropped = e.dropped.replace("form", "")
             if tag in ARTICLE and not ((marked or any(e.dropped for e in stack)) and is_comment(match[4])):
                 # Names tell nothing against an article and what holds it: "has-sidebar", "comments-open".
                 marked = True
@@ -96,63 +107,77 @@ def parse(page: str) -> Element:
     return root
 
 
-def unwanted(tag: str, attributes: str, above: list[Element]) -> str:
-    """What says that an element is no part of the article: "kind" (its tag, role or hidden), "name" (its class or id) or nothing."""
-    if tag in DROPPED_TAGS or tag == "header" and not any(e.tag in ARTICLE for e in above):
-        return "kind"
+def attributes_of(tag_text: str | None) -> Iterator[tuple[str, str]]:
+    """Names and values of a tag's attributes, in small letters."""
+    for name, *values in ATTRIBUTE.findall(tag_text or ""):
+        yield name.lower(), "".join(values).lower()
+
+
+def unwanted(tag: str, attributes: str, inside: bool) -> str:
+    """What says that an element is no part of the article (see Element.dropped), given whether it is ``inside`` one."""
+    if tag in DROPPED_TAGS or tag == "header" and not inside:
+        return "form" if tag == "form" else "kind"
     if not attributes or tag in ("html", "body"):
         return ""
     found = ""
-    for name, *values, hidden in ATTRIBUTE.findall(attributes):
-        value = "".join(values).lower()
-        if hidden or name.lower() == "role" and value in DROPPED_ROLES:
+    for name, value in attributes_of(attributes):
+        if name == "hidden" or name == "role" and value in DROPPED_ROLES:
             return "kind"
-        if name.lower() != "role" and not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
+        # Inside an article an id names a section to link to, so only one that is such a word alone counts.
+        words = {value} - ({value} if tag in HEADINGS else set()) if inside and name == "id" else re.split(r"[^a-z]+", value)
+        if name in ("class", "id") and not DROPPED_NAMES.isdisjoint(words):
             found = "name"
     return found
 
 
 def is_comment(attributes: str) -> bool:
     """Whether an article's class or id is that of a reader comment; it is one when it follows an article or is in a dropped element."""
-    return any(not COMMENT_NAMES.isdisjoint("".join(values).lower().split()) for _, *values, _ in ATTRIBUTE.findall(attributes or ""))
+    return any(name in ("class", "id") and not COMMENT_NAMES.isdisjoint(value.split()) for name, value in attributes_of(attributes))
 
 
 def content(element: Element, templates: frozenset[int], out: list[str]) -> None:
     """Collect the text pieces of an element without dropped elements and templates; blocks are set apart by a space."""
-    for part in element.parts:
+    rest = [element]
+    while rest:
+        part = rest.pop()
         if part is None:
             out.append(" ")
         elif isinstance(part, str):
             out.append(part)
-        elif not part.dropped and not (templates and subtree_hash(part) in templates):
-            content(part, templates, out)
+        elif part is element or not part.dropped and part.hash not in templates:
+            rest += reversed(part.parts)
 
 
-def subtree_hash(element: Element) -> int:
-    """A signed 64-bit hash of an element's tag and text."""
-    pieces: list[str] = []
-    content(element, frozenset(), pieces)
-    return xxhash.xxh64_intdigest(f"{element.tag} {' '.join(''.join(pieces).split())}") - 2**63
+def elements(root: Element) -> Iterator[Element]:
+    """All elements below the root that are not dropped, in page order."""
+    rest = [root]
+    while rest:
+        element = rest.pop()
+        if element is not root:
+            yield element
+        rest += [part for part in reversed(element.parts) if isinstance(part, Element) and not part.dropped]
 
 
-def elements(element: Element, inside: bool = False) -> Iterator[tuple[Element, bool]]:
-    """All elements that are not dropped, and whether each is inside an article."""
-    for part in element.parts:
-        if isinstance(part, Element) and not part.dropped:
-            yield part, inside
-            yield from elements(part, inside or part.tag in ARTICLE)
+def hash_elements(root: Element) -> None:
+    """Hash every element that is not dropped: its tag, its words and the hashes of the elements in it."""
+    for element in reversed([root, *elements(root)]):
+        held = [str(p.hash) if isinstance(p, Element) else " ".join(p.split()) for p in element.parts
+                if isinstance(p, str) or isinstance(p, Element) and not p.dropped]
+        element.hash = xxhash.xxh64_intdigest(" ".join([element.tag, *filter(None, held)])) - 2**63
 
 
 def template_candidates(root: Element) -> set[int]:
-    """Hashes of a page's elements that may be a site's template: blocks, and within an article only boxes around text."""
-    return {subtree_hash(e) for e, inside in elements(root)
-            if e.tag not in INLINE and e.tag not in ARTICLE and e.tag != "body" and not (inside and e.tag in PROSE)}
+    """Hashes of a page's elements that may be a site's template: blocks other than headings, and within an article only boxes around text."""
+    return {e.hash for e in elements(root)
+            if e.tag not in NEVER_TEMPLATES and not (e.inside and e.tag in PROSE)}
 
 
 def main_text(page: str, templates: frozenset[int] = frozenset()) -> str:
     """The page's article: its article or main elements, or the whole body when it marks none."""
     root = parse(page)
-    marked = [e for e, inside in elements(root) if e.tag in ARTICLE and not inside]
+    if templates:
+        hash_elements(root)
+    marked = [e for e in elements(root) if e.tag in ARTICLE and not e.inside]
     pieces: list[str] = []
     for element in marked or [root]:
         content(element, templates, pieces)
@@ -178,8 +203,8 @@ def extract_text(pages: DataFrame, min_pages: int = 10, key: str = "page_id", ur
             found = []
             for host, row, text in zip(*(batch.column(c).to_pylist() for c in ("host", "row", "text"))):
                 root = parse(text)
-                whole = subtree_hash(root)
-                found += [(host, row, whole, h) for h in template_candidates(root)]
+                hash_elements(root)
+                found += [(host, row, root.hash, h) for h in template_candidates(root)]
             yield pa.RecordBatch.from_pydict({name: pa.array([f[i] for f in found], pa.int64())
                                               for i, name in enumerate(("host", "row", "whole", "element"))})
 

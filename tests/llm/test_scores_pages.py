@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from html.parser import HTMLParser
 
 import pytest
 
@@ -58,6 +59,11 @@ def test_scores_equal_those_counted_by_hand(spark):
     ('<article class="post comments-open">a</article><div id=comments><article class=comment>c</article></div>', "a"),
     ('<div id="header-social"><main class="share"><p>a</main></div><article class="comment-free">b</article>', "a b"),
     ('<p>a<div id=comments><article class=comment>c</article></div>', "a"), ("<article class=comment>a</article>", "a"),
+    ('<div style="overflow:hidden"><article>a</article></div>', "a"), ('<div aria-hidden="false"><article>a</article></div>', "a"),
+    ("<p>a<p hidden>b<div hidden=''>c</div>", "a"), ("<form id=page><nav>n</nav><article>a<form>f</form></article></form>", "a"),
+    ("<form id=page><header>h</header><p>a</p><form><p>f</form></form>", "a"), ("<article>a<svg-icon></svg-icon> b<svg class=x/> c<svg><title>t</title></svg> d</article>", "a b c d"),
+    ('<article>a<section id="related-work">b</section><h2 id="social-effects">c</h2><h3 id=related>d</h3><div id=related>e</div><div class=ad>f</div></article>', "a b c d"),
+    ("<div>" * 50_000 + "deep" + "</div>" * 50_000, "deep"),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
@@ -78,11 +84,44 @@ def test_templates_of_one_section_go_and_repeated_pages_stay(spark):
     assert got == {**{i: f"text {i}" for i in range(100)}, **{100 + i: "One page, many addresses" for i in range(12)}}
 
 
-def test_articles_of_sf001_are_whole(spark, sf001):
+def test_headings_stay_and_deep_pages_have_templates(spark):
+    deep = "<div>" * 3000 + "Follow us" + "</div>" * 3000
+    rows = [(i, f"http://a.example/{i}", f"<h2>Introduction</h2><p>text {i}</p>{deep}") for i in range(12)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Introduction text {i}" for i in range(12)}
+
+
+class ArticleReader(HTMLParser):
+    """Another way to an article's text: the standard library's parser, for pages that mark all that does not belong."""
+
+    SKIPPED = {"nav", "header", "footer", "aside", "form", "script", "style"}
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.open, self.text = [], []
+
+    def handle_starttag(self, tag, attrs):
+        if tag not in ("br", "img", "hr", "meta", "link", "input"):
+            self.open.append((tag, tag in self.SKIPPED or "ad" in (dict(attrs).get("class") or "").split()))
+        self.handle_data(" " if tag in ("p", "div", "li", "br", "h1", "h2", "h3", "tr", "td", "ul", "table", "section") else "")
+
+    def handle_endtag(self, tag):
+        while any(t == tag for t, _ in self.open) and self.open.pop()[0] != tag:
+            pass
+        self.handle_data("" if tag in ("a", "b", "i", "em", "strong", "span") else " ")
+
+    def handle_data(self, data):
+        if any(t == "article" for t, _ in self.open) and not any(skipped for _, skipped in self.open):
+            self.text.append(data)
+
+
+def test_pages_like_the_standard_parser(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
-    got = extract_text(pages).collect()
-    assert len(got) == pages.count() and all(r.n_chars == len(r.text) > 0 for r in got)
     source = {r.page_id: r.html for r in pages.collect()}
+    got = extract_text(pages).collect()
+    assert len(got) == len(source) and all(r.n_chars == len(r.text) > 0 for r in got)
     for r in got:
-        article = source[r.page_id].split("<article>")[1].split("</article>")[0]
-        assert r.text == main_text(f"<p>{article}")
+        reader = ArticleReader()
+        reader.feed(source[r.page_id])
+        reader.close()
+        assert r.text == " ".join("".join(reader.text).split())
