@@ -9,18 +9,21 @@ codes the whole text in the fewest bits is the prediction.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from crewbrief.llm.batches import in_small_batches, text_slices
+from crewbrief.session import cut_lineage
 
 LETTER = regex.compile(r"\p{L}").search
 UNKNOWN = "und"
+#: Languages whose trees are held in memory together. More of them take a pass over the texts for each further group.
+GROUP = 32
 
 
 def byte_symbols(data: np.ndarray) -> np.ndarray:
@@ -42,10 +45,9 @@ def padded(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 class ContextTrees:
     """Code lengths of each language: a row per context, a column per symbol."""
 
-    def __init__(self, languages: list[str], grams: list[tuple[np.ndarray, np.ndarray]]):
-        """``grams``: for each language the four-byte codes seen in it and their counts."""
+    def __init__(self, languages: list[str], grams: list[tuple[np.ndarray, np.ndarray]], seen: np.ndarray):
+        """``grams``: for each language the four-byte codes seen in it and their counts; ``seen``: the symbols of all languages, sorted."""
         self.languages = languages
-        seen = np.unique(np.concatenate([(g[0][:, None] >> np.array([24, 16, 8, 0])).ravel() & 255 for g in grams] or [[0]]))
         #: Symbols never seen in training share one class, after those seen.
         self.classes = np.full(256, len(seen), np.int64)
         self.classes[seen.astype(np.int64)] = np.arange(len(seen))
@@ -90,19 +92,16 @@ def blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(total > 0, counts / np.maximum(total + kinds, 1) + escaped, shorter)
 
 
-def learn_languages(docs: DataFrame, per_language: int = 1500, most: int = 256) -> ContextTrees:
+def learn_languages(docs: DataFrame, per_language: int = 1500) -> list[ContextTrees]:
     """Fit context trees on labelled documents (columns doc_id, text, lang; nulls are left out).
 
-    Each language is learned from about ``per_language`` whole documents, picked by
-    a hash of doc_id; the ``most`` frequent labels are learned.
+    Every label is learned, from about ``per_language`` whole documents picked by a hash of
+    doc_id. The trees come in groups of GROUP languages.
     """
     labelled = in_small_batches(docs).where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most).collect()
-    names = sorted(r["lang"] for r in sizes)
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], per_language / r["count"])]) if sizes else None
-    if not sizes:
-        return ContextTrees([], [])
-    picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    sizes = labelled.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_n"))
+    picked = labelled.join(sizes, F.col("lang") == F.col("_lang")).where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < per_language / F.col("_n") * 1_000_000)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, list[np.ndarray]] = {}
@@ -116,35 +115,63 @@ def learn_languages(docs: DataFrame, per_language: int = 1500, most: int = 256)
             counts = np.bincount(at, np.concatenate([f[1] for f in found])).astype(np.int64)
             yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(codes)), "code": codes, "n": counts})
 
-    grams = (picked.select("text", "lang").mapInArrow(count, "lang string, code long, n long")
-             .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas())
-    by = {lang: part for lang, part in grams.groupby("lang")}
-    names = [n for n in names if n in by]
-    return ContextTrees(names, [(by[n]["code"].to_numpy(), by[n]["n"].to_numpy()) for n in names])
+    grams = cut_lineage(picked.select("text", "lang").mapInArrow(count, "lang string, code long, n long")
+                        .groupBy("lang", "code").agg(F.sum("n").alias("n")))
+    symbols = F.explode(F.array(*[F.shiftright("code", k).bitwiseAND(F.lit(255)) for k in (24, 16, 8, 0)]))
+    seen = np.array(sorted(r[0] for r in grams.select(symbols.alias("symbol")).distinct().collect()), np.int64)
+    names = sorted(r["lang"] for r in grams.select("lang").distinct().collect())
+    groups = []
+    for at in range(0, len(names), GROUP):
+        group = names[at:at + GROUP]
+        by = {lang: part for lang, part in grams.where(F.col("lang").isin(group)).toPandas().groupby("lang")}
+        groups.append(ContextTrees(group, [(by[n]["code"].to_numpy(), by[n]["n"].to_numpy()) for n in group], seen))
+    return groups
 
 
-def identify_language(docs: DataFrame, trees: ContextTrees, text: str = "text") -> DataFrame:
+def identify_language(docs: DataFrame, groups: list[ContextTrees], text: str = "text") -> DataFrame:
     """``docs`` with lang_pred and score (the language's share of the probability, 0 to 1).
 
     A text that is null or has no letter gives 'und' and 0, as does every text when
     nothing was learned. Only the text decides; existing columns of these two names
     are replaced, all others stay.
     """
-    model = docs.sparkSession.sparkContext.broadcast(trees)
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    if not groups:
+        return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    found = in_small_batches(docs).select(*kept, F.lit(None).cast(BEST).alias("_best"))
+    for number, trees in enumerate(groups):
+        # Each group's trees are dropped from memory before the next ones are sent out.
+        found = (cut_lineage(found) if number else found).select(*kept, better_language(trees)(F.col(text), F.col("_best")).alias("_best"))
+    known = F.col("_best.lang").isNotNull()
+    return found.select(*kept, F.when(known, F.col("_best.lang")).otherwise(UNKNOWN).alias("lang_pred"),
+                        F.when(known, 1 / F.col("_best.total")).otherwise(0.0).alias("score"))
+
+
+#: The language that codes a text in the fewest bits so far, these bits, and the probability of all languages so far in units of its own.
+BEST = "struct<lang: string, bits: double, total: double>"
+
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(column: pd.Series) -> pd.DataFrame:
+def better_language(trees: ContextTrees) -> Callable[[Column, Column], Column]:
+    """A function of texts and their BEST so far that also weighs up the languages of ``trees``."""
+    model = SparkSession.active().sparkContext.broadcast(trees)
+
+    @F.pandas_udf(BEST)
+    def weigh(column: pd.Series, before: pd.DataFrame) -> pd.DataFrame:
         table = pa.RecordBatch.from_pydict({"text": pa.array(column, pa.string())})
-        names, scores = [], []
+        names, least, totals = [], [], []
         for batch in text_slices([table]):
             texts = batch.column("text").to_pylist()
-            known = np.array([bool(model.value.languages and LETTER(t)) for t in texts])
+            known = np.array([bool(LETTER(t)) for t in texts])
             bits = model.value.lengths(texts) if known.any() else np.zeros((len(texts), 1))
-            best = bits.argmin(1)
-            share = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
-            names += [model.value.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
-            scores += np.where(known, share, 0.0).tolist()
-        return pd.DataFrame({"lang_pred": names, "score": scores})
-
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return in_small_batches(docs).select(*kept, predict(F.col(text)).alias("_guess")).select(*kept, "_guess.lang_pred", "_guess.score")
+            names += [model.value.languages[b] if k else None for b, k in zip(bits.argmin(1), known)]
+            least.append(bits.min(1))
+            totals.append(np.exp2(np.maximum(least[-1][:, None] - bits, -1000)).sum(1))
+        own = pd.DataFrame({"lang": pd.Series(names, dtype=object), "bits": np.concatenate([[], *least]), "total": np.concatenate([[], *totals])})
+        first = before["bits"].isna().to_numpy() | own["lang"].isna().to_numpy()
+        gap = np.where(first, 0, own["bits"] - before["bits"])
+        better = first | (gap < 0)
+        share = np.exp2(np.maximum(-np.abs(gap), -1000))
+        return pd.DataFrame({"lang": np.where(better, own["lang"], before["lang"]), "bits": np.where(better, own["bits"], before["bits"]),
+                             "total": np.where(first, own["total"], np.where(better, own["total"] + before["total"] * share, before["total"] + own["total"] * share))})
+
+    return weigh

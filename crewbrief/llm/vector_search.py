@@ -15,10 +15,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
+from crewbrief.llm.vector_codes import SMALL, usable, whole_numbers
+
 #: Rows and queries that meet in a task at most; binary digits of an attribute that are left out of its slices.
 BLOCK_ROWS, BLOCK_QUERIES, DROPPED_BITS = 4096, 4096, 2
-#: Larger components would overflow a score.
-LARGEST = 2**26
+#: The largest score that fits its column; greater ones are ranked by their full size but given as this.
+LARGEST_SCORE = 2**63 - 1
 
 
 class BitSlices:
@@ -103,23 +105,48 @@ def at_least(total: np.ndarray, bound: int) -> np.ndarray:
     return above | equal
 
 
+def beyond(score: int) -> float:
+    """The size of a score that does not fit a long, else 0."""
+    if abs(score) <= LARGEST_SCORE:
+        return 0.0
+    return float(score) if abs(score) < 2**1023 else float("inf") * (1 if score > 0 else -1)
+
+
+class Rows:
+    """A block's rows: an index of those whose scores fit 64 bits, and the others as they are."""
+
+    def __init__(self, vectors: np.ndarray, scale: int):
+        small = (np.abs(vectors) < SMALL / scale).all(1)
+        self.small, self.large = np.flatnonzero(small), np.flatnonzero(~small)
+        self.index = BitSlices(whole_numbers(vectors[small], scale))
+        self.others = whole_numbers(vectors[~small], scale).astype(object)
+
+    def top(self, query: np.ndarray, k: int) -> tuple[np.ndarray, list[int]]:
+        """Rows that can be among the k best for a query of whole numbers, and their exact scores."""
+        if query.dtype == object:
+            at, scores = self.small, self.index.rows.astype(object) @ query
+        else:
+            at, scores = self.index.top(query, k)
+            at = self.small[at]
+        return np.concatenate([at, self.large]), [*scores.tolist(), *(self.others @ query.astype(object)).tolist()]
+
+
 def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, key: str = "vec_id",
                vector: str = "embedding") -> DataFrame:
     """The k best rows of ``vectors`` for each row of ``queries``: query_id, rank, vec_id, score.
 
     Components become floor(scale * x); the score is the inner product of these whole
     numbers. Ties go to the smaller key, and a row is never its own result. Vectors that are
-    null, empty, or hold null, non-finite or too large components (beyond LARGEST after
-    scaling), and rows without key take no part; vectors meet only those of their length.
-    Every block of queries meets every block of rows once.
+    null, empty, or hold null or non-finite components, and rows without key take no part;
+    vectors meet only those of their length. Every block of queries meets every block of
+    rows once. Scores beyond a long are ranked exactly as far as a double tells them apart,
+    and given as the nearest long.
     """
-    def usable(df: DataFrame, name: str) -> DataFrame:
-        whole = F.transform(F.col(vector).cast("array<double>"), lambda x: F.floor(x * scale))
-        fits = F.forall(F.col(vector).cast("array<double>"),
-                        lambda x: F.coalesce(~F.isnan(x) & (F.abs(x * scale) < LARGEST), F.lit(False)))
-        return df.where(F.col(key).isNotNull() & (F.size(vector) > 0) & fits).select(F.col(key).cast("long").alias(name), whole.alias("x"))
+    def taken(df: DataFrame) -> DataFrame:
+        return df.where(F.col(key).isNotNull() & usable(df, vector)).select(
+            F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("x"))
 
-    rows, asked = usable(vectors, "id"), usable(queries, "id")
+    rows, asked = taken(vectors), taken(queries)
     high, wide = (max(1, -(-df.count() // n)) for df, n in ((rows, BLOCK_ROWS), (asked, BLOCK_QUERIES)))
 
     def cells(df: DataFrame, own: int, other: int, query: bool) -> DataFrame:
@@ -130,19 +157,18 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int =
         return df.select("id", "x", "length", F.col(row).alias("row"), F.col(column).alias("column"))
 
     def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found: list[tuple[int, int, int]] = []
+        found: list[tuple[int, int, int, float]] = []
         if len(block) and len(asked):
             ids = block["id"].to_numpy()
-            index = BitSlices(np.stack(block["x"].to_numpy()).astype(np.int64))
+            rows = Rows(np.stack(block["x"].to_numpy()), scale)
             for query, x in zip(asked["id"], asked["x"]):
-                at, scores = index.top(np.asarray(x, np.int64), k + 1)
-                best = np.lexsort((ids[at], -scores))
-                best = best[ids[at][best] != query][:k]
-                found += zip([query] * len(best), ids[at][best].tolist(), scores[best].tolist())
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+                at, scores = rows.top(whole_numbers(np.asarray(x), scale), k + 1)
+                best = sorted((-score, i) for score, i in zip(scores, ids[at].tolist()) if i != query)[:k]
+                found += [(query, i, max(-LARGEST_SCORE, min(LARGEST_SCORE, -score)), beyond(-score)) for score, i in best]
+        return pd.DataFrame(found, columns=["query_id", "vec_id", "score", "beyond"])
 
     place = ["length", "row", "column"]
     near = (cells(rows, high, wide, False).groupBy(place).cogroup(cells(asked, wide, high, True).groupBy(place))
-            .applyInPandas(search, "query_id long, vec_id long, score long"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+            .applyInPandas(search, "query_id long, vec_id long, score long, beyond double"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("beyond"), "vec_id")
     return near.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

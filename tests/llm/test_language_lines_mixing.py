@@ -6,6 +6,7 @@ import numpy as np
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
+from crewbrief.llm import language
 from crewbrief.llm.language import ContextTrees, identify_language, learn_languages
 from crewbrief.llm.mixing import fair_slots, in_training_order, mix_sources
 from crewbrief.llm.site_lines import remove_shared_lines
@@ -22,10 +23,55 @@ def test_held_out_language_accuracy(spark, sf001):
 
 def test_code_lengths_are_probabilities_in_every_context():
     codes = np.array([0x61626364, 0x61626365, 0x00616263, 0x62636465])
-    trees = ContextTrees(["x"], [(codes, np.array([3, 1, 2, 1]))])
+    trees = ContextTrees(["x"], [(codes, np.array([3, 1, 2, 1]))], np.array([0, *range(0x61, 0x67)]))
     assert np.allclose(np.exp2(-trees.bits[:, 0]).reshape(-1, trees.size).sum(1), 1, atol=1e-5)
 
 
+def code_length(text, training):
+    """Bits of a text by prediction by partial matching, worked out byte by byte from the training texts."""
+    symbols = lambda t: [0, 0, 0, *(b + 32 if 65 <= b <= 90 else b if b > 127 or 97 <= b <= 122 else 0 for b in t.encode()), 0, 0, 0]
+    seen = sorted({s for t in [x for texts in training.values() for x in texts] for s in symbols(t)})
+    alphabet = [*seen, "other"]
+
+    def bits(texts):
+        counts = {}
+        for s in map(symbols, texts):
+            for i in range(3, len(s)):
+                for n in range(4):
+                    counts.setdefault(tuple(s[i - n:i]), {}).setdefault(s[i], 0)
+                    counts[tuple(s[i - n:i])][s[i]] += 1
+
+        def chances(context):
+            shorter = dict.fromkeys(alphabet, 1 / len(alphabet)) if context is None else chances(context[1:] if context else None)
+            here = counts.get(context, {})
+            left = sum(p for s, p in shorter.items() if s not in here)
+            total, kinds = sum(here.values()), len(here) if left > 0 else 0
+            return {s: here[s] / (total + kinds) if s in here else kinds / (total + kinds) * p / left for s, p in shorter.items()} if here else shorter
+
+        s = [x if x in seen else "other" for x in symbols(text)]
+        return -sum(math.log2(chances(tuple(s[i - 3:i]))[s[i]]) for i in range(3, len(s)))
+
+    return {lang: bits(texts) for lang, texts in training.items()}
+
+
+def test_languages_by_code_lengths_worked_out_by_hand(spark, monkeypatch):
+    monkeypatch.setattr(language, "GROUP", 2)  # two passes over the texts
+    training = {"en": ["The thing that they thought", "this"], "de": ["Der Hund und die Katze", "dies"], "fr": ["le chien et le chat où"]}
+    rows = [(i, t, lang) for i, (lang, t) in enumerate((lang, t) for lang, texts in training.items() for t in texts)]
+    rows += [(10 + i, t, None) for i, t in enumerate(["the hat", "die Zange", "où est le chat?", "x", "жук", "l" * 50])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for r in identify_language(docs, learn_languages(docs)).collect():
+        bits = code_length(r.text, training)
+        assert r.lang_pred == min(bits, key=bits.get)
+        assert math.isclose(r.score, 1 / sum(2 ** (min(bits.values()) - b) for b in bits.values()), rel_tol=1e-3)
+
+
+def test_every_label_is_learned(spark):
+    rows = [(i, f"{chr(97 + i % 26) * 3}{chr(97 + i // 26) * 4} " * 5, f"l{i:03}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert identify_language(docs, learn_languages(docs)).where("lang_pred <> lang").count() == 0
+
+
 def test_language_of_odd_texts(spark):
     rows = [(1, None, "en", "a"), (2, "", "en", "a"), (3, "123 !! ½", None, "a"), (4, "the thing", "en", "b"), (4, "le chien", "fr", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string")

@@ -60,9 +60,10 @@ def test_bit_slices_find_the_best_rows(n, width, seed, k, spread):
 
 def test_top_scores_like_all_pairs(spark, sf001):
     vectors = spark.read.parquet(f"{sf001}/embeddings.parquet").select("vec_id", "embedding")
-    odd = spark.createDataFrame([(1000, None), (1100, []), (1200, [None] * 64), (1300, [float("nan")] * 64), (1400, [1e30] * 64), (1500, [0.0] * 64), (1600, [1.0, 2.0])], vectors.schema)
+    odd = spark.createDataFrame([(1000, None), (1100, []), (1200, [None] * 64), (1300, [float("nan")] * 64), (1400, [100_000.0] + [0.5] * 63), (1401, [-70_000.0] * 64), (1500, [0.0] * 64), (1600, [1.0, 2.0])], vectors.schema)
     vectors = vectors.unionByName(odd)
-    good = {r.vec_id: np.floor(1024 * np.array(r.embedding, float)).astype(int) for r in vectors.collect() if r.vec_id < 1000 or r.vec_id == 1500}
+    good = {r.vec_id: np.floor(1024 * np.array(r.embedding, float)).astype(int) for r in vectors.collect()
+            if r.vec_id < 1000 or r.vec_id in (1400, 1401, 1500)}
     ids = np.array(sorted(good))
     matrix = np.stack([good[i] for i in ids])
     expected = set()
@@ -73,3 +74,11 @@ def test_top_scores_like_all_pairs(spark, sf001):
     found = top_scores(vectors, vectors.where(F.col("vec_id") % 100 == 0))
     assert set(map(tuple, found.collect())) == expected
     assert top_scores(vectors.limit(0), vectors).count() == 0
+
+
+def test_scores_beyond_a_long_are_ranked(spark):
+    rows = [(0, [1e20, 0.0]), (1, [1e25, 1.0]), (2, [1e22, 1.0]), (3, [-1e30, 1.0]), (4, [1e-3, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "1 as beyond", "2 as x")
+    found = sorted(map(tuple, top_scores(vectors, vectors.where("vec_id = 0")).collect()))
+    assert [(rank, i) for _, rank, i, _ in found] == [(1, 1), (2, 2), (3, 4), (4, 3)]
+    assert [score for *_, score in found] == [2**63 - 1, 2**63 - 1, 2**63 - 1, 1 - 2**63]
