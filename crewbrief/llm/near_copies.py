@@ -223,7 +223,16 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without the near-copies of a document that stays (see near_copies, whose options apply)."""
-    key = options.get("key", "doc_id")
-    gone = near_copies(docs, **options).where(~F.col("kept")).select(F.col(key).alias("_gone")).distinct()
-    return docs.join(gone, docs[key] == F.col("_gone"), "left_anti")
+    """``docs`` without the near-copies of a document that stays (see near_copies, whose options apply).
+
+    Of rows that share a key, or have none, one stays for each text.
+    """
+    key, text = options.get("key", "doc_id"), options.get("text", "text")
+    found = cut_lineage(near_copies(docs, **options).select(F.col(key).alias("_key"), "kept"))
+    gone = found.where(~F.col("kept")).select("_key").distinct()
+    left = docs.join(gone, docs[key] == F.col("_key"), "left_anti")
+    repeated = found.groupBy("_key").agg(F.count("*").alias("_n")).where("_n > 1").select("_key")
+    if repeated.isEmpty():
+        return left
+    same = docs[key].eqNullSafe(F.col("_key"))
+    return left.join(repeated, same, "left_anti").unionByName(left.join(repeated, same, "left_semi").dropDuplicates([key, text]))
