@@ -25,6 +25,7 @@ from crewbrief.plans import grading as grading_plan
 from crewbrief.plans import master_sync as sync_plan
 from crewbrief.plans import nightly
 from crewbrief.plans.replay import replay_personnel_days
+from crewbrief.plans.sites import site_evening_runs as run_sites
 from crewbrief.session import workspace
 from crewbrief.streaming import assignments as stream_assign
 from crewbrief.streaming import deadlines
@@ -422,21 +423,33 @@ def catch_up_assignments(spark: SparkSession, root: str) -> DataFrame:
     The new workers, plans, briefings and first status rows, and the late enrolment ids, are written to the workspace.
     """
     t = {name: read_table(spark, root, name) for name in ("worker_registry", "job_plans", "briefings", "status_history")}
-    found = nightly.catch_up_assignments(t, read_payloads(spark, root, "order_replies"), read_payloads(spark, root, "lms_replies"),
-                                         RUN_TS, workspace(spark, "catch_up_assignments"))
+    replies, out = read_payloads(spark, root, "lms_replies"), workspace(spark, "catch_up_assignments")
+    found = nightly.catch_up_assignments(t, write_version(_orders_decoded(spark, root), f"{out}/orders"), lms.lms_ack_decode(replies),
+                                         lms.lms_person_decode(replies), RUN_TS, out)
     columns = ["jp_instructions_id", "jp_id", "personal_id", "date"]
     enrolled = t["briefings"].select(columns).join(found.enrolled, "jp_instructions_id")
     return (found.briefings.select(*columns, "sdo_mmember_id", F.lit(True).alias("added"))
             .unionByName(enrolled.select(*columns, "sdo_mmember_id", F.lit(False).alias("added"))))
 
 
-def nightly_runs(spark: SparkSession, root: str, nights: tuple[datetime, ...] = (RUN_TS - timedelta(days=1), RUN_TS)) -> DataFrame:
-    """The whole evening cycle on successive days; per run and table, how many rows were added and changed."""
+def _evening_inputs(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Landed tables, and where the stored ones are."""
     landed = {"snapshot_pages": _pages(spark, root)} | {
         name: read_payloads(spark, root, name) for name in ("order_replies", "lms_replies")}
-    stored = [name for name in INPUT_TABLES if name not in landed]
-    return nightly.nightly_runs(spark, landed, {name: table_path(root, name) for name in stored}, list(nights),
-                                workspace(spark, "nightly_runs"))
+    return landed, {name: table_path(root, name) for name in INPUT_TABLES if name not in landed}
+
+
+def nightly_runs(spark: SparkSession, root: str, nights: tuple[datetime, ...] = (RUN_TS - timedelta(days=1), RUN_TS)) -> DataFrame:
+    """The whole evening cycle on successive days; per run and table, how many rows were added and changed."""
+    landed, stored = _evening_inputs(spark, root)
+    return nightly.nightly_runs(spark, landed, stored, list(nights), workspace(spark, "nightly_runs"))
+
+
+def site_evening_runs(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """The evening of every site by its own settings; per site and stage, whether it ran and what it changed and sent."""
+    landed, stored = _evening_inputs(spark, root)
+    out = workspace(spark, "site_evening_runs")
+    return run_sites(spark, read_table(spark, root, "site_settings"), nightly.CurrentTables(spark, f"{out}/shared", stored), landed, run_ts, out)
 
 
 def insert_assignments(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crewbrief.operators import grade as g
 from crewbrief.operators.history import append_rows, append_status_history
 from crewbrief.sources.outbox import status_message_encode
-from crewbrief.sources.tables import write_version
+from crewbrief.sources.tables import write_days, write_version
 from crewbrief.specs import LOG_CODE_LMS, LOG_MODULE, WORK_EXECUTED
 
 TRANSITION_COLUMNS = ["jp_instructions_id", "old_status", "new_status", "report", "store"]
@@ -48,28 +48,43 @@ class GradingResult:
     new_history: DataFrame
     outbox: DataFrame
     log: DataFrame
+    #: With ``out``: the folder of each work date that the run changed, by its name.
+    days: dict[str, str] = field(default_factory=dict)
 
 
 def grade_briefings(briefings: DataFrame, plans: DataFrame, results: DataFrame, history: DataFrame,
-                    run_ts: datetime, out: str | None = None) -> GradingResult:
-    """Grade all open briefings; with ``out``, write the next briefings version,
-    the added history rows, the status message outbox and a log row."""
+                    run_ts: datetime, out: str | None = None, send: bool = True) -> GradingResult:
+    """Grade all open briefings; with ``out``, write the changed briefings, the added
+    history rows, the status message outbox and a log row.
+
+    Only the work dates with stored outcomes are written anew, a folder for each. Without
+    ``send`` no messages are queued.
+    """
     changes = transitions(briefings, plans, results, run_ts)
-    if out is not None:
+    days = {}
+    if out is None:
+        next_briefings = g.apply_results(briefings, changes)
+    else:
         changes = write_version(changes, f"{out}/_transitions")
-    next_briefings = g.apply_results(briefings, changes)
+        # There are as many dates as days with open briefings, a short list.
+        dates = [r[0] for r in changes.filter("store").select("date").distinct().collect()]
+        touched = F.col("date").isin(dates) if dates else F.lit(False)
+        days = write_days(g.apply_results(briefings.filter(touched), changes), f"{out}/briefings", F.col("date"))
+        next_briefings = briefings.filter(~touched)
+        if days:
+            next_briefings = next_briefings.unionByName(
+                briefings.sparkSession.read.schema(briefings.schema).parquet(*days.values()))
     new_history = append_status_history(history, changes.filter("store"), run_ts)
-    outbox = outcome_messages(changes, run_ts)
+    outbox = outcome_messages(changes.filter(F.lit(send)), run_ts)
     ts = F.lit(run_ts).cast("timestamp_ntz")
     log = changes.agg(F.count("*").alias("n"), F.count_if("store").alias("s"), F.count_if("report").alias("r")) \
         .select(ts.alias("time"), F.lit(LOG_MODULE).alias("module_id"), F.lit(LOG_CODE_LMS).alias("code"),
                 F.format_string("grading: %d changed, %d stored, %d reported", "n", "s", "r").alias("message"))
     if out is not None:
-        next_briefings = write_version(next_briefings, f"{out}/briefings")
         new_history = write_version(new_history, f"{out}/status_history_added")
         outbox = write_version(outbox, f"{out}/status_outbox")
-        log = write_version(log, f"{out}/audit_log", mode="append")
-    return GradingResult(changes.select(*TRANSITION_COLUMNS), next_briefings, append_rows(history, new_history), new_history, outbox, log)
+        log = write_version(log, f"{out}/audit_log")
+    return GradingResult(changes.select(*TRANSITION_COLUMNS), next_briefings, append_rows(history, new_history), new_history, outbox, log, days)
 
 
 POLL_SECONDS = 600

@@ -166,7 +166,7 @@ def master_sync(spark: SparkSession, pages: DataFrame, mirrors: dict[str, DataFr
     next_mirrors = {spec.name: mirror for spec, (_, mirror) in zip(ENTITIES, results)}
     summary = write_version(spark.createDataFrame(rows, SUMMARY_SCHEMA), f"{out}/_summary")
     rejects = write_version(rejected_records(records), f"{out}/_rejects")
-    audit = write_version(audit_rows(rejects, summary, run_ts, errors), f"{out}/audit_log", mode="append")
+    audit = write_version(audit_rows(rejects, summary, run_ts, errors), f"{out}/audit_log")
     return SyncResult(summary, next_mirrors, rejects, audit, errors)
 
 

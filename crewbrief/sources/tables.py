@@ -7,7 +7,7 @@ Writes never replace a table in place: each run writes a new version folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCHEMAS: dict[str, str] = {
@@ -61,6 +61,8 @@ SCHEMAS: dict[str, str] = {
     "lms_replies": "seq bigint, received_ts timestamp_ntz, kind string, ref string, body string",
     # Versioned XML settings documents.
     "settings_docs": "doc_id bigint, version int, body binary",
+    # Versioned XML settings of each site, valid from a time on.
+    "site_settings": "site_id bigint, version int, valid_from timestamp_ntz, body binary",
     # Append-only run log.
     "audit_log": "time timestamp_ntz, module_id int, code int, message string",
 }
@@ -131,6 +133,23 @@ def write_version(df: DataFrame, location: str, mode: str = "overwrite",
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+def write_days(df: DataFrame, location: str, day: Column) -> dict[str, str]:
+    """Write ``df`` in one folder for each ``day``; returns each day's folder by its name, ``day=<date>``.
+
+    The day's rows hold all columns of ``df``, so that folders can be read alone. Large days are
+    written by several tasks.
+    """
+    df.withColumn("day", day).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(location)
+    return {name: f"{location}/{name}" for name in _folders(df.sparkSession, location) if name.startswith("day=")}
+
+
+def _folders(spark: SparkSession, location: str) -> list[str]:
+    """Names of the entries of a folder, none if it does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+
+
 def complete_versions(spark: SparkSession, location: str) -> list[int]:
     """Numbers of the completely written version folders (``<name>=<number>``) at ``location``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
