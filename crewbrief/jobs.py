@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crewbrief.functions.text import login_base as login_base_expr
 from crewbrief.functions.text import transliterate as transliterate_expr
-from crewbrief.operators import assign, dedupe, grade, merge, reports
+from crewbrief.operators import assign, audits, dedupe, grade, merge, reports
 from crewbrief.operators import history as history_ops
 from crewbrief.operators.personnel import new_person_logins, upsert_personnel_with_actions
 from crewbrief.plans import assignment as assignment_plan
@@ -586,6 +586,23 @@ def hierarchy_compliance(spark: SparkSession, root: str) -> DataFrame:
                                         read_table(spark, root, "worker_registry"))
 
 
+def overlapping_briefings(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of briefings that one worker is recorded as taking at the same time."""
+    return audits.overlapping_briefings(read_table(spark, root, "briefings"))
+
+
+def enrolment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """LMS enrolments that no briefing holds, several hold, or the wrong one holds."""
+    acks = lms.lms_ack_decode(read_payloads(spark, root, "lms_replies"))
+    return audits.enrolment_reconciliation(acks, read_table(spark, root, "briefings"), _matches(spark, root))
+
+
+def absent_from_source(spark: SparkSession, root: str) -> DataFrame:
+    """Live enterprises, crews and people that the latest full snapshot no longer names."""
+    pages = _pages(spark, root).unionByName(read_table(spark, root, "late_pages"))
+    return audits.absent_from_source(pages, {t: read_table(spark, root, t) for t in ("enterprise_mirror", "crew_mirror", "staff_mirror")})
+
+
 # ------------------------------------------------------------------- streaming
 
 def stream_master_sync(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:

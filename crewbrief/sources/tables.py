@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 SCHEMAS: dict[str, str] = {
     # Landed pages of the daily master-data snapshots (one JSON body per page).
     "snapshot_pages": "seq bigint, form_id int, snapshot_day date, received_ts timestamp_ntz, body string",
+    # Further pages that landed when their day's evening run had begun.
+    "late_pages": "seq bigint, form_id int, snapshot_day date, received_ts timestamp_ntz, body string",
     # Mirror tables kept in step with the master-data source.
     "enterprise_mirror": (
         "pred_id bigint, dor_kod bigint, vd_id int, name string, sname string, vname string, "
