@@ -24,6 +24,8 @@ LETTER = regex.compile(r"\p{L}").search
 UNKNOWN = "und"
 #: Languages whose trees are held in memory together. More of them take a pass over the texts for each further group.
 GROUP = 32
+#: Labels that are sent to every executor, a few megabytes at most.
+SHORT_LIST = 50_000
 
 
 def byte_symbols(data: np.ndarray) -> np.ndarray:
@@ -99,7 +101,9 @@ def learn_languages(docs: DataFrame, per_language: int = 1500) -> list[ContextTr
     doc_id. The trees come in groups of GROUP languages.
     """
     labelled = in_small_batches(docs).where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    sizes = labelled.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_n"))
+    sizes = cut_lineage(labelled.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_n")))
+    # Texts stay where they are as long as the list of labels is a short one.
+    sizes = F.broadcast(sizes) if sizes.count() <= SHORT_LIST else sizes
     picked = labelled.join(sizes, F.col("lang") == F.col("_lang")).where(
         F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < per_language / F.col("_n") * 1_000_000)
 

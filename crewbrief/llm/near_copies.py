@@ -228,10 +228,9 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     Of rows that share a key, or have none, one stays for each text.
     """
     key, text = options.get("key", "doc_id"), options.get("text", "text")
-    found = cut_lineage(near_copies(docs, **options).select(F.col(key).alias("_key"), "kept"))
-    gone = found.where(~F.col("kept")).select("_key").distinct()
+    gone = near_copies(docs, **options).where(~F.col("kept")).select(F.col(key).alias("_key")).distinct()
     left = docs.join(gone, docs[key] == F.col("_key"), "left_anti")
-    repeated = found.groupBy("_key").agg(F.count("*").alias("_n")).where("_n > 1").select("_key")
+    repeated = docs.groupBy(docs[key].alias("_key")).agg(F.count("*").alias("_n")).where("_n > 1").select("_key")
     if repeated.isEmpty():
         return left
     same = docs[key].eqNullSafe(F.col("_key"))
