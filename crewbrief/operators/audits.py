@@ -70,8 +70,7 @@ def absent_from_source(pages: DataFrame, mirrors: dict[str, DataFrame]) -> DataF
         own = pages.filter(F.col("form_id") == spec.form_id)
         sources = {column: source for source, column, _ in spec.int_fields}
         ids = [strict_long(field_text(sources[c])).alias(f"id{k}") for k, c in enumerate(spec.key, 1)]
-        named = snapshot_decode(own, distinct=False).select("seq", "snapshot_day", *ids).join(
-            latest.filter(F.col("form_id") == spec.form_id).select("latest"), F.col("snapshot_day") <= F.col("latest"))
+        named = snapshot_decode(own, distinct=False).select("form_id", "seq", "snapshot_day", *ids).join(latest, "form_id")
         keys = [f"id{k}" for k in range(1, len(spec.key) + 1)]
         by_key = named.groupBy(*keys).agg(F.max("snapshot_day").alias("last_named"), F.max("latest").alias("latest"))
         today = F.col("snapshot_day") == F.col("latest")
