@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Lets a frame drop its shuffle files when its job ends; Spark reads it as the frame is made.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_settings = threading.Lock()
+
 
 def build_session(master: str | None = None, app_name: str = "crewbrief",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -60,6 +65,17 @@ def workspace(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the checkpoint folder and return the reloaded frame."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` into the checkpoint folder and return the reloaded frame.
+
+    The shuffle files behind it go at once, so jobs of many steps hold those of one step on disk.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    with _settings:
+        before = spark.conf.get(_DROP_SHUFFLES)
+        spark.conf.set(_DROP_SHUFFLES, "true")
+        try:
+            own = df.select("*")
+        finally:
+            spark.conf.set(_DROP_SHUFFLES, before)
+    return own.checkpoint(eager=True)
