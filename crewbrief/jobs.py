@@ -10,7 +10,7 @@ bundled data: runs happen at 20:30 on 2024-01-30, the last landed snapshot day.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from crewbrief.plans import assignment as assignment_plan
 from crewbrief.plans import grading as grading_plan
 from crewbrief.plans import master_sync as sync_plan
 from crewbrief.plans import nightly
+from crewbrief.plans.repair import landed_records, merge_on_time, repair_mirrors, staff_versions
 from crewbrief.plans.replay import replay_personnel_days
 from crewbrief.plans.sites import site_evening_runs as run_sites
 from crewbrief.session import workspace
@@ -33,7 +34,7 @@ from crewbrief.streaming import master_sync as stream_sync
 from crewbrief.streaming.sources import landed_stream
 from crewbrief.sources import lms, orders, outbox, settings, snapshots
 from crewbrief.sources.tables import INPUT_TABLES, read_payloads, read_table, table_path, write_version
-from crewbrief.specs import CREWS, ENTERPRISES, LINKS, PERSONNEL, RAILWAYS
+from crewbrief.specs import CREWS, ENTERPRISES, ENTITIES, LINKS, PERSONNEL, RAILWAYS
 
 RUN_TS = datetime(2024, 1, 30, 20, 30, 0)
 DAY = date(2024, 1, 30)
@@ -187,6 +188,31 @@ def replay_snapshot_days(spark: SparkSession, root: str, run_ts: datetime = RUN_
                                  run_ts, out=workspace(spark, "replay_snapshot_days"))
 
 
+def _landed_records(spark: SparkSession, root: str, forms: tuple[int, ...], merged_at: time, out: str) -> DataFrame:
+    on_forms = F.col("form_id").isin(*forms)
+    return landed_records(_pages(spark, root).filter(on_forms),
+                          read_table(spark, root, "late_pages").filter(on_forms), merged_at, out)
+
+
+def late_page_repair(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Mirror rows that change when pages that landed after their day's run are taken in.
+
+    The mirrors are first brought to where the evening runs left them, each at the time of
+    day of ``run_ts``. Repaired versions of the changed tables and unusable records are
+    written to the job's workspace.
+    """
+    out = workspace(spark, "late_page_repair")
+    records = _landed_records(spark, root, tuple(spec.form_id for spec in ENTITIES), run_ts.time(), out)
+    merged = merge_on_time(spark, records, _mirrors(spark, root), run_ts, f"{out}/merged")
+    return repair_mirrors(records, merged, run_ts, f"{out}/repaired")
+
+
+def staff_history(spark: SparkSession, root: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Every version of each personnel row with the days it held, over all landed pages."""
+    records = _landed_records(spark, root, (PERSONNEL.form_id,), run_ts.time(), workspace(spark, "staff_history"))
+    return staff_versions(read_table(spark, root, "staff_mirror"), records)
+
+
 def login_uniqueness_audit(spark: SparkSession, root: str) -> DataFrame:
     """Logins held by several personnel rows, exactly or differing only in case."""
     return reports.login_clashes(read_table(spark, root, "staff_mirror"))

@@ -43,8 +43,11 @@ def accepted_last(projected: DataFrame, spec: EntitySpec) -> DataFrame:
 def apply_entity(target: DataFrame, records: DataFrame, spec: EntitySpec,
                  run_ts: datetime) -> DataFrame:
     """Next mirror rows of one entity with an ``action`` column."""
-    projected = snapshot_project(records, spec)
-    latest = accepted_last(projected, spec)
+    return merge_latest(target, accepted_last(snapshot_project(records, spec), spec), spec, run_ts)
+
+
+def merge_latest(target: DataFrame, latest: DataFrame, spec: EntitySpec, run_ts: datetime) -> DataFrame:
+    """Merge one typed record per key into the mirror of its entity; ``action`` tells what became of each row."""
     if spec is LINKS:
         return merge_links_with_actions(target, latest)
     if spec is PERSONNEL:

@@ -68,7 +68,7 @@ def _large_page_records(body: Column) -> Column:
     return _with(page, lambda member: F.when(is_array(member), F.transform(F.from_json(member["value"], "array<string>"), record)))
 
 
-def snapshot_decode(pages: DataFrame, distinct: bool = True) -> DataFrame:
+def snapshot_decode(pages: DataFrame, distinct: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per record of every page: seq, form_id, snapshot_day, pos, fields.
 
     A member name that an object repeats counts with its last value.
@@ -76,20 +76,21 @@ def snapshot_decode(pages: DataFrame, distinct: bool = True) -> DataFrame:
     are already free of repeats). A body that is not a JSON object, or
     whose greatest-named member is not an array, gives no rows. A record that
     is neither an object nor a string holding object text gives an empty map.
-    Pages may be of any size that fits a row.
+    Pages may be of any size that fits a row. ``carry`` names further page columns
+    to keep after ``snapshot_day``.
     """
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
     records = F.when(F.octet_length(body) > LARGE_PAGE_BYTES, _large_page_records(body)).otherwise(_page_records(body))
     exploded = (pages.dropDuplicates() if distinct else pages).select(
-        "seq", "form_id", "snapshot_day", F.posexplode(records).alias("pos", "record"))
+        "seq", "form_id", "snapshot_day", *carry, F.posexplode(records).alias("pos", "record"))
     inner_text = F.try_variant_get("record", "$", "string")
     fields = F.coalesce(
         _fields_of(F.col("record")),
         _fields_of(F.try_parse_json(inner_text)),
         F.create_map().cast("map<string,string>"),
     )
-    return exploded.select("seq", "form_id", "snapshot_day", F.col("pos").cast("int").alias("pos"),
+    return exploded.select("seq", "form_id", "snapshot_day", *carry, F.col("pos").cast("int").alias("pos"),
                            fields.alias("fields"))
 
 
