@@ -148,7 +148,7 @@ def closed_outcome_audit(briefings: DataFrame, plans: DataFrame, results: DataFr
     return (closed.join(final, "sdo_mmember_id").join(designers, "jp_id", "left")
             .select("jp_instructions_id", "personal_id", "date",
                     F.coalesce(F.col("sdo_status_id") == LMS_PASSED, F.lit(False)).alias("stored_passed"),
-                    ((F.col("status") == LMS_PASSED) & mark).alias("lms_passed"), "percent", "received_ts")
+                    ((F.col("status") == LMS_PASSED) & F.coalesce(mark, F.lit(False))).alias("lms_passed"), "percent", "received_ts")
             .filter("stored_passed <> lms_passed"))
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from crewbrief.functions.sql_fragments import RUN_TS_SQL
+from crewbrief.operators.grade_sql import GRADE_RESULTS_SQL
+from crewbrief.sources.lms_sql import LMS_RESULT_DECODE_SQL
+
 ORG_SCOPE_FILTER_SQL = """
 SELECT pred_id, dor_kod, vd_id, gr_id, name FROM enterprise_mirror
 WHERE (vd_id BETWEEN 900 AND 999 AND gr_id IN (7, 70)) OR (vd_id = 0 AND gr_id = 10)
@@ -65,3 +69,40 @@ SELECT w.personal_id, w.person_id, w.pred_id AS registry_pred_id, w.podr_id AS r
 FROM worker_registry w JOIN current c USING (person_id)
 WHERE w.pred_id IS DISTINCT FROM c.pred_id OR w.podr_id IS DISTINCT FROM c.podr_id
 """
+
+# Reads the decoded work orders as view ``orders_decoded`` next to the stored tables.
+SHIFT_CLEARANCE_FROM_DECODED_SQL = f"""
+WITH wanted AS (
+    SELECT * FROM orders_decoded
+    WHERE req_date IN (DATE '2024-01-30', DATE '2024-01-31') AND jpinstructionsid IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY jpinstructionsid ORDER BY seq, pos) = 1),
+states AS (
+    SELECT CAST(o.jpinstructionsid AS BIGINT) AS jp_instructions_id, CAST(o.req_date AS DATE) AS req_date,
+           o.pred_id, o.podr_id, o.personid, o.displayname,
+           CASE WHEN b.jp_instructions_id IS NULL THEN 'not assigned'
+                WHEN coalesce(g.new_status, b.sdo_status_id) = 1 THEN 'passed'
+                WHEN coalesce(b.sdo_mmember_id, 0) = 0 THEN 'not enrolled'
+                WHEN coalesce(g.new_status, b.sdo_status_id) = 0 THEN 'failed'
+                WHEN coalesce(g.new_status, b.sdo_status_id, 4) = 4 THEN 'not started'
+                ELSE 'in progress' END AS state
+    FROM wanted o
+    LEFT JOIN briefings b ON b.jp_instructions_id = o.jpinstructionsid
+    LEFT JOIN ({GRADE_RESULTS_SQL}) g ON g.jp_instructions_id = b.jp_instructions_id)
+SELECT * FROM states WHERE state <> 'passed'
+"""
+
+CLOSED_OUTCOME_AUDIT_SQL = f"""
+WITH final AS (
+    SELECT * FROM ({LMS_RESULT_DECODE_SQL})
+    WHERE received_ts <= {RUN_TS_SQL} AND mmid = member_id AND status IN (0, 1)
+    QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY received_ts DESC, seq DESC) = 1),
+outcomes AS (
+    SELECT b.jp_instructions_id, b.personal_id, b.date, b.sdo_status_id IS NOT DISTINCT FROM 1 AS stored_passed,
+           f.status = 1 AND CASE p.sdo_content_designer WHEN 1 THEN coalesce(f.percent, 0) >= 90
+                                 WHEN 2 THEN coalesce(f.percent, 0) = 100 ELSE true END AS lms_passed,
+           f.percent, f.received_ts
+    FROM briefings b JOIN final f ON f.member_id = b.sdo_mmember_id
+    LEFT JOIN job_plans p ON p.jp_id = b.jp_id
+    WHERE b.sdo_evaluation IS NOT NULL AND b.sdo_mmember_id <> 0)
+SELECT * FROM outcomes WHERE stored_passed <> lms_passed
+"""
