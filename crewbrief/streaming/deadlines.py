@@ -7,7 +7,8 @@ first. Results are gone through in order of arrival: a deadline that passed befo
 a result settles the briefing without it. An event-time timeout at the next
 deadline settles briefings that no further result reaches. So the closures don't
 depend on how events are spread over micro-batches. Briefings carry no event time
-and are never dropped as late.
+and are never dropped as late. Results without an open briefing wait ``RESULTS_KEPT``
+for one to land, and then go.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from crewbrief.specs import (BRIEFING_TIME_LIMIT_S, DESIGNER_AT_LEAST, DESIGNER_EXACT, LMS_PASSED,
                              PASS_AT_LEAST, PASS_EXACT)
 
+# Event time for which results wait for a briefing that lands after them.
+RESULTS_KEPT = timedelta(days=30)
+
 # Briefings by id and results in order of arrival, as JSON.
 STATE_SCHEMA = "briefings string, results string"
 OUTPUT_SCHEMA = ("jp_instructions_id bigint, closed_at timestamp, old_status int, new_status int, "
@@ -123,12 +127,15 @@ def close_briefings(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
         closed.append({"jp_instructions_id": briefing["jp_instructions_id"], "closed_at": pd.Timestamp(at),
                        "old_status": briefing["old_status"], "new_status": status, "report": status in (0, 1),
                        "store": True, "reason": reason})
-    if closed and not briefings:
-        state.remove()
-    else:
+    if not briefings and results and not closed:
+        deadlines.append(_epoch_ms(datetime.fromisoformat(results[-1]["received"]) + RESULTS_KEPT))
+    ahead = [d for d in deadlines if d > passed]
+    if briefings or ahead:
         state.update((json.dumps(briefings), json.dumps(results)))
-        if ahead := [d for d in deadlines if d > passed]:
+        if ahead:
             state.setTimeoutTimestamp(min(ahead))
+    elif state.exists:
+        state.remove()
     if closed:
         yield pd.DataFrame(closed)
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -72,6 +74,33 @@ def test_deadline_before_a_late_pass_settles_the_briefing():
     assert settle(briefing, [begun], datetime(2024, 1, 30, 10, 10)) == datetime(2024, 1, 30, 10, 20, 1)
 
 
+class State:
+    """The state of one enrolment at a watermark, as the stream hands it to the state function."""
+
+    def __init__(self, watermark: datetime, value: tuple | None = None, timed_out: bool = False):
+        self.watermark, self.get, self.hasTimedOut, self.timeout = deadlines._epoch_ms(watermark), value, timed_out, None
+
+    exists = property(lambda self: self.get is not None)
+    getCurrentWatermarkMs = lambda self: self.watermark
+    setTimeoutTimestamp = lambda self, at: setattr(self, "timeout", at)
+    update = lambda self, value: setattr(self, "get", value)
+    remove = lambda self: setattr(self, "get", None)
+
+
+def test_results_without_a_briefing_go_after_their_time():
+    landed, briefing = datetime(2024, 1, 30, 14), {"jp_instructions_id": 1, "date": "2024-01-30", "old_status": 4, "designer": 1, "begin_server": None}
+    result = {"received": landed.isoformat(), "seq": 1, "found": True, "status": 1, "percent": 95, "start": None}
+    event = lambda **texts: iter([pd.DataFrame([{"briefing": None, "result": None} | {k: json.dumps(v) for k, v in texts.items()}])])
+    waiting = State(landed)
+    assert not list(deadlines.close_briefings((1,), event(result=result), waiting)) and waiting.exists
+    assert waiting.timeout == deadlines._epoch_ms(landed + deadlines.RESULTS_KEPT)
+    met = State(datetime(2024, 2, 20), waiting.get)       # the briefing lands three weeks later
+    closed, = deadlines.close_briefings((1,), event(briefing=briefing), met)
+    assert list(closed["reason"]) == ["result"] and not met.exists
+    over = State(landed + deadlines.RESULTS_KEPT, waiting.get, timed_out=True)
+    assert not list(deadlines.close_briefings((1,), iter([]), over)) and not over.exists
+
+
 def test_closures_do_not_depend_on_batches(spark, sf001, tmp_path):
     plans = read_table(spark, sf001, "job_plans")
     tables = {"briefings": read_table(spark, sf001, "briefings").filter("sdo_evaluation is null"),
