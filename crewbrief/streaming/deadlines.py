@@ -1,14 +1,18 @@
 """Streaming deadlines: close each open briefing on its result, twenty minutes
 after its start, or at midnight of its work date.
 
-Two streams are unioned and keyed by enrolment: open briefings and decoded LMS
-results. A key's state keeps its open briefings and results, whichever lands
+Two streams are unioned and matched by enrolment: open briefings and decoded LMS
+results. The state keeps each enrolment's open briefings and results, whichever lands
 first. Results are gone through in order of arrival: a deadline that passed before
 a result settles the briefing without it. An event-time timeout at the next
 deadline settles briefings that no further result reaches. So the closures don't
 depend on how events are spread over micro-batches. Briefings carry no event time
 and are never dropped as late. Results without an open briefing wait ``RESULTS_KEPT``
 for one to land, and then go.
+
+Spark hands state to Python key by key, which takes far longer than settling an
+enrolment. So enrolments share ``GROUPS`` keys by their hash, and one call settles all
+that is due in a group.
 """
 
 from __future__ import annotations
@@ -31,8 +35,11 @@ from crewbrief.specs import (BRIEFING_TIME_LIMIT_S, DESIGNER_AT_LEAST, DESIGNER_
 # Event time for which results wait for a briefing that lands after them.
 RESULTS_KEPT = timedelta(days=30)
 
-# Briefings by id and results in order of arrival, as JSON.
-STATE_SCHEMA = "briefings string, results string"
+# Keys that the enrolments are spread over. A checkpoint holds for one number of groups.
+GROUPS = 4096
+
+# Per enrolment, as JSON: briefings by id, results in order of arrival and the next deadline (epoch milliseconds).
+STATE_SCHEMA = "enrolments string"
 OUTPUT_SCHEMA = ("jp_instructions_id bigint, closed_at timestamp, old_status int, new_status int, "
                  "report boolean, store boolean, reason string")
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
@@ -105,16 +112,26 @@ def settle(briefing: dict, results: list[dict], now: datetime) -> tuple[datetime
     return expired(now) or _next_deadline(st)
 
 
-def close_briefings(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function of one enrolment: take in events, close what is settled, wait for the next deadline."""
-    briefings, results = map(json.loads, state.get) if state.exists else ({}, [])
-    if not state.hasTimedOut:
-        events = pd.concat(list(batches))
-        for briefing in map(json.loads, events["briefing"].dropna()):
-            briefings[str(briefing["jp_instructions_id"])] = briefing
-        known = {json.dumps(r): r for r in [*results, *map(json.loads, events["result"].dropna())]}
-        results = sorted(known.values(), key=lambda r: (r["received"], r["seq"]))
-    passed = state.getCurrentWatermarkMs()
+def _take_in(enrolments: dict, key: tuple, events: pd.DataFrame) -> set[str]:
+    """Add events to their enrolments; the enrolments they reached."""
+    members = events["member_id"] if "member_id" in events else [key[0]] * len(events)
+    reached = set()
+    for member, briefing, result in zip(map(str, members), events["briefing"], events["result"]):
+        enrolment = enrolments.setdefault(member, {"briefings": {}, "results": [], "deadline": None})
+        if isinstance(briefing, str):
+            briefing = json.loads(briefing)
+            enrolment["briefings"][str(briefing["jp_instructions_id"])] = briefing
+        if isinstance(result, str):
+            enrolment["results"].append(json.loads(result))
+        reached.add(member)
+    return reached
+
+
+def _close_due(enrolment: dict, passed: int) -> list[dict]:
+    """Close the briefings of one enrolment that are settled at the watermark ``passed``; set its next deadline."""
+    briefings = enrolment["briefings"]
+    known = {tuple(r.values()): r for r in enrolment["results"]}
+    results = enrolment["results"] = sorted(known.values(), key=lambda r: (r["received"], r["seq"]))
     now = datetime.fromtimestamp(max(0, passed) / 1000, timezone.utc).replace(tzinfo=None)
     closed, deadlines = [], []
     for name, briefing in list(briefings.items()):
@@ -129,9 +146,30 @@ def close_briefings(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
                        "store": True, "reason": reason})
     if not briefings and results and not closed:
         deadlines.append(_epoch_ms(datetime.fromisoformat(results[-1]["received"]) + RESULTS_KEPT))
-    ahead = [d for d in deadlines if d > passed]
-    if briefings or ahead:
-        state.update((json.dumps(briefings), json.dumps(results)))
+    enrolment["deadline"] = min((d for d in deadlines if d > passed), default=None)
+    return closed
+
+
+def close_briefings(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """State function of a group of enrolments: take in events, close what is settled, wait for the next deadline.
+
+    Events without a column ``member_id`` belong to the enrolment that the key names.
+    """
+    enrolments = json.loads(state.get[0]) if state.exists else {}
+    passed = state.getCurrentWatermarkMs()
+    due = {m for m, e in enrolments.items() if e["deadline"] is not None and e["deadline"] <= passed}
+    if not state.hasTimedOut:
+        for events in batches:
+            due |= _take_in(enrolments, key, events)
+    closed = []
+    for member in due:
+        enrolment = enrolments[member]
+        closed += _close_due(enrolment, passed)
+        if not enrolment["briefings"] and enrolment["deadline"] is None:
+            del enrolments[member]
+    if enrolments:
+        state.update((json.dumps(enrolments),))
+        ahead = [e["deadline"] for e in enrolments.values() if e["deadline"] is not None]
         if ahead:
             state.setTimeoutTimestamp(min(ahead))
     elif state.exists:
@@ -153,7 +191,8 @@ def closures(events: DataFrame, delay: str = "1 hour") -> DataFrame:
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return (events.withWatermark("event_ts", delay)
-            .groupBy("member_id")
+            .withColumn("enrolments", F.pmod(F.hash("member_id"), F.lit(GROUPS)))
+            .groupBy("enrolments")
             .applyInPandasWithState(close_briefings, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 

@@ -101,6 +101,35 @@ def test_results_without_a_briefing_go_after_their_time():
     assert not list(deadlines.close_briefings((1,), iter([]), over)) and not over.exists
 
 
+def test_enrolments_of_a_group_keep_apart():
+    briefing = {"date": "2024-01-30", "old_status": 4, "designer": 1, "begin_server": None}
+    begun = {"received": "2024-01-30T10:05:00", "seq": 1, "found": True, "status": 3, "percent": 0, "start": "2024-01-30T10:00:00"}
+    passed = {"received": "2024-01-30T10:10:00", "seq": 2, "found": True, "status": 1, "percent": 95, "start": "2024-01-30T10:00:00"}
+    events = pd.DataFrame([(member, json.dumps({"jp_instructions_id": member} | briefing), None) for member in (101, 102, 103)]
+                          + [(101, None, json.dumps(begun)), (102, None, json.dumps(passed))],
+                          columns=["member_id", "briefing", "result"])
+    group = State(datetime(2024, 1, 30, 10, 10))
+    closed, = deadlines.close_briefings((7,), iter([events[:3], events[3:]]), group)
+    assert [*closed[["jp_instructions_id", "reason"]].itertuples(index=False, name=None)] == [(102, "result")]
+    for clock, wanted in ((datetime(2024, 1, 30, 10, 20, 1), (101, "time limit")), (datetime(2024, 1, 31), (103, "midnight"))):
+        assert group.timeout == deadlines._epoch_ms(clock)
+        group = State(clock, group.get, timed_out=True)
+        closed, = deadlines.close_briefings((7,), iter([]), group)
+        assert [*closed[["jp_instructions_id", "reason", "closed_at"]].itertuples(index=False, name=None)] == [(*wanted, clock)]
+    assert not group.exists
+
+
+def test_keys_of_the_state_do_not_grow_with_enrolments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deadlines, "GROUPS", 3)
+    pending = spark.range(100).selectExpr("id as jp_instructions_id", "id as sdo_mmember_id", "date'2024-01-30' as date", "4 as old_status",
+                                          "1 as designer", "cast(null as timestamp_ntz) as sdo_time_begin_server")
+    events = deadlines.open_events(pending)
+    events.write.parquet(f"{tmp_path}/in")
+    query = deadlines.run(deadlines.closures(spark.readStream.schema(events.schema).parquet(f"{tmp_path}/in")), f"{tmp_path}/out")
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+
+
 def test_closures_do_not_depend_on_batches(spark, sf001, tmp_path):
     plans = read_table(spark, sf001, "job_plans")
     tables = {"briefings": read_table(spark, sf001, "briefings").filter("sdo_evaluation is null"),
